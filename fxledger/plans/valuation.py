@@ -133,7 +133,9 @@ def latest_rates_at(rates: DataFrame, moments: list[datetime]) -> DataFrame:
     carried = grid.join(per_bucket, ["symbol", "k"], "left").select(
         "symbol",
         "k",
-        F.last(F.struct("date", "rate"), ignorenulls=True).over(w).alias("q"),
+        F.last(F.when(F.col("date").isNotNull(), F.struct("date", "rate")), ignorenulls=True)
+        .over(w)
+        .alias("q"),
     )
     return carried.where(F.col("q").isNotNull()).select(
         "k", "symbol", F.col("q.date").alias("date"), F.col("q.rate").alias("rate")
