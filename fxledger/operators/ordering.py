@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, order_by: str, name: str = "row_no", partitions: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame, order_by: str | list[str], name: str = "row_no", partitions: int | None = None
+) -> DataFrame:
     """Add 1-based consecutive numbers to ``df`` in ascending ``order_by`` order.
 
     A global ``row_number()`` would pull every row into one task.  Instead the
@@ -16,9 +18,10 @@ def number_rows(df: DataFrame, order_by: str, name: str = "row_no", partitions:
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_by)).withColumn("_part", F.spark_partition_id())
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_by))
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*keys))
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -216,3 +216,25 @@ def snapshot_tables(result: Valuation, as_of: datetime | str, created_at: dateti
     )
     details = lines.select(F.col("id").alias("position_valuation_id"), "current_rate")
     return header, rows, details
+
+
+def value_and_store(
+    investor: DataFrame,
+    lots: DataFrame,
+    rates: DataFrame,
+    store,
+    as_of: datetime | str,
+    max_age_hours: float = 24,
+) -> Valuation:
+    """Value every book and store the run (details, lot rows, then headers).
+
+    The load id is derived from ``as_of``, so a rerun at the same time
+    replaces its own rows and, finding the same ids stored, adds nothing.
+    """
+    from fxledger.plans.storage import save_valuation
+
+    result = value_portfolios(investor, lots, rates, as_of, max_age_hours)
+    header, rows, details = snapshot_tables(result, as_of)
+    load_id = "valuation-" + as_utc(as_of).strftime("%Y%m%dT%H%M%S")
+    save_valuation(header, rows, details, store, load_id)
+    return result
