@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF, so executors need not have the
 # package installed.
@@ -27,7 +28,7 @@ def tidy(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).split()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _tidy_batch(names: pd.Series) -> pd.Series:
     return names.map(tidy, na_action="ignore")
 
