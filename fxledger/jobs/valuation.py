@@ -73,8 +73,7 @@ def pnl_report(
     spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME, max_age_hours=D.MAX_AGE_HOURS
 ) -> DataFrame:
     """One line per lot of fully valued books, P&L as a share of value."""
-    t, run = _run(spark, tables_dir, as_of, max_age_hours)
-    return V.pnl_report(t.lots(), run.valued)
+    return V.pnl_report(_run(spark, tables_dir, as_of, max_age_hours)[1].valued)
 
 
 def top_investors_by_value(

@@ -136,7 +136,7 @@ def value_positions(priced: DataFrame, by: list[str] | None = None) -> DataFrame
     )
 
 
-def market_issues(
+def assess_lots(
     lots: DataFrame,
     latest: DataFrame,
     usd: DataFrame,
@@ -144,10 +144,14 @@ def market_issues(
     max_age_hours: float = 24,
     by: list[str] | None = None,
 ) -> DataFrame:
-    """Every reason a book cannot be valued: ``(by..., investor_id, priority, offender)``.
-
-    Priorities follow :data:`STATUS_ORDER` (1 = missing rate ... 4 = stale
-    conversion).
+    """Every lot with its market data, the issues that stop its valuation, and its value.
+
+    One pass over the lots: left joins to the (broadcast) latest quotes by
+    exact symbol and dollar rates by quote currency.  ``rate_issue`` is 1
+    (missing quote) or 2 (stale quote); ``conversion_issue`` is 3 (no dollar
+    quote) or 4 (stale dollar quote); both are null when fine.  Value, P&L and
+    the rounded ``current_rate`` are filled for every lot with both rates,
+    whatever the investor's status.
     """
     by = list(by or [])
     now = as_of_column(as_of)
@@ -156,93 +160,107 @@ def market_issues(
     def too_old(d: Column) -> Column:
         return F.timestamp_diff("MICROSECOND", d, now) > limit
 
-    held = lots.select(*by, "investor_id", "symbol").distinct()
-    sym = held.join(latest.select(*by, "symbol", F.col("date").alias("quote_date")), [*by, "symbol"], "left")
-    sym = sym.select(
-        *by,
-        "investor_id",
-        F.when(F.col("quote_date").isNull(), F.lit(1))
-        .when(too_old(F.col("quote_date")), F.lit(2))
-        .alias("priority"),
-        F.col("symbol").alias("offender"),
-    )
-    needs = (
-        lots.where(F.col("quote_currency") != "USD")
-        .select(*by, "investor_id", F.col("quote_currency").alias("currency"))
-        .distinct()
+    rate = latest.select(*by, "symbol", F.col("date").alias("rate_date"), F.col("rate").alias("rate"))
+    conv = usd.select(
+        *by, F.col("currency").alias("quote_currency"), "usd_rate", F.col("date").alias("usd_date")
     )
-    conv = usd.select(*by, "currency", F.lit(True).alias("known"), F.col("date").alias("quote_date"))
-    cur = needs.join(conv, [*by, "currency"], "left").select(
+    joined = lots.join(rate, [*by, "symbol"], "left").join(conv, [*by, "quote_currency"], "left")
+    priced = F.col("rate").isNotNull() & F.col("usd_rate").isNotNull()
+    amount, entry = F.col("position_amount"), F.col("entry_rate")
+    return joined.select(
         *by,
+        "id",
         "investor_id",
-        F.when(F.col("known").isNull(), F.lit(3))
-        .when(too_old(F.col("quote_date")), F.lit(4))
-        .alias("priority"),
-        F.col("currency").alias("offender"),
+        "symbol",
+        "quote_currency",
+        "position_amount",
+        "entry_rate",
+        F.when(F.col("rate_date").isNull(), F.lit(1))
+        .when(too_old(F.col("rate_date")), F.lit(2))
+        .alias("rate_issue"),
+        F.when(F.col("quote_currency") == "USD", F.lit(None).cast("int"))
+        .when(F.col("usd_rate").isNull(), F.lit(3))
+        .when(too_old(F.col("usd_date")), F.lit(4))
+        .alias("conversion_issue"),
+        priced.alias("priced"),
+        F.col("rate").alias("rate_double"),
+        "usd_rate",
+        F.when(priced, money.round_money(money.exact_rate(F.col("rate")))).alias("current_rate"),
+        F.when(priced, money.lot_value(amount, F.col("rate"), F.col("usd_rate"))).alias("market_value_usd"),
+        F.when(priced, money.lot_pnl(amount, F.col("rate"), entry, F.col("usd_rate"))).alias(
+            "unrealized_pnl_usd"
+        ),
     )
-    return sym.unionByName(cur).where(F.col("priority").isNotNull())
 
 
-def valuation_status(
-    investors: DataFrame,
-    lots: DataFrame,
-    latest: DataFrame,
-    usd: DataFrame,
-    as_of: datetime | str | Column,
-    max_age_hours: float = 24,
-    by: list[str] | None = None,
-) -> DataFrame:
-    """Per investor: status, offending symbols or currencies, and lot count.
+def book_status(investors: DataFrame, assessed: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per investor: status, offenders, lot count and totals (null unless ``ok``).
 
-    ``investors`` has ``investor_id`` (and the ``by`` columns).  The first
-    failing check names the status; ``offenders`` lists, sorted by code point,
-    the symbols or currencies failing that check.  Lots of investors missing
-    from ``investors`` are ignored.
+    One aggregation per investor over the assessed lots, with map-side
+    combining, so an investor holding a large share of all lots costs no more
+    than a few partial rows per task.  The first failing check names the
+    status; offenders are that check's symbols or currencies, sorted by code
+    point.  Lots of investors missing from ``investors`` are ignored.
     """
     by = list(by or [])
-    issues = market_issues(lots, latest, usd, as_of, max_age_hours, by)
-    worst = (
-        issues.groupBy(*by, "investor_id")
-        .agg(
-            F.min("priority").alias("priority"),
-            F.collect_set(F.struct("priority", "offender")).alias("all_issues"),
-        )
-        .select(
-            *by,
-            "investor_id",
-            "priority",
-            F.array_sort(
-                F.transform(
-                    F.filter("all_issues", lambda x: x["priority"] == F.col("priority")),
-                    lambda x: x["offender"],
-                )
-            ).alias("offenders"),
-        )
+    rate_issue = F.when(
+        F.col("rate_issue").isNotNull(), F.struct(F.col("rate_issue").alias("p"), F.col("symbol").alias("o"))
+    )
+    conv_issue = F.when(
+        F.col("conversion_issue").isNotNull(),
+        F.struct(F.col("conversion_issue").alias("p"), F.col("quote_currency").alias("o")),
+    )
+    per_investor = assessed.groupBy(*by, "investor_id").agg(
+        F.count(F.lit(1)).alias("position_count"),
+        F.min(F.least("rate_issue", "conversion_issue")).alias("priority"),
+        F.array_union(F.collect_set(rate_issue), F.collect_set(conv_issue)).alias("issues"),
+        F.sum("market_value_usd").cast(money.TOTAL).alias("total_value_usd"),
+        F.sum("unrealized_pnl_usd").cast(money.TOTAL).alias("total_pnl_usd"),
     )
-    counts = lots.groupBy(*by, "investor_id").agg(F.count(F.lit(1)).alias("position_count"))
     names = F.array(*[F.lit(s) for s in STATUS_ORDER])
+    has_lots = F.col("position_count").isNotNull()
+    failing = F.col("priority").isNotNull()
+    offenders = F.array_sort(
+        F.array_distinct(
+            F.transform(F.filter("issues", lambda x: x["p"] == F.col("priority")), lambda x: x["o"])
+        )
+    )
+    ok = has_lots & ~failing
     return (
         investors.select(*by, "investor_id")
-        .join(counts, [*by, "investor_id"], "left")
-        .join(worst, [*by, "investor_id"], "left")
+        .join(per_investor, [*by, "investor_id"], "left")
         .select(
             *by,
             "investor_id",
-            F.when(F.col("position_count").isNull(), F.lit(NO_POSITIONS))
-            .when(F.col("priority").isNotNull(), F.element_at(names, F.col("priority")))
+            F.when(~has_lots, F.lit(NO_POSITIONS))
+            .when(failing, F.element_at(names, F.col("priority")))
             .otherwise(F.lit(OK))
             .alias("status"),
-            F.when(
-                F.col("position_count").isNotNull() & F.col("priority").isNotNull(),
-                F.col("offenders"),
-            )
-            .otherwise(F.array().cast("array<string>"))
-            .alias("offenders"),
+            F.when(has_lots & failing, offenders).otherwise(F.array().cast("array<string>")).alias("offenders"),
             F.coalesce("position_count", F.lit(0)).alias("position_count"),
+            F.when(ok, F.col("total_value_usd")).alias("total_value_usd"),
+            F.when(ok, F.col("total_pnl_usd")).alias("total_pnl_usd"),
         )
     )
 
 
+def valuation_status(
+    investors: DataFrame,
+    lots: DataFrame,
+    latest: DataFrame,
+    usd: DataFrame,
+    as_of: datetime | str | Column,
+    max_age_hours: float = 24,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """Per investor: status, offending symbols or currencies, lot count and totals.
+
+    ``investors`` has ``investor_id`` (and the ``by`` columns).  See
+    :func:`assess_lots` and :func:`book_status`.
+    """
+    return book_status(investors, assess_lots(lots, latest, usd, as_of, max_age_hours, by), by)
+
+
 def portfolio_totals(valued: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per investor: lot count, exact sums of the rounded lot values, and P&L %."""
     by = list(by or [])
@@ -262,11 +280,13 @@ def percent(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, part.cast("double") / whole.cast("double") * F.lit(100.0))
 
 
-def pnl_report(lots: DataFrame, valued: DataFrame) -> DataFrame:
-    """One line per valued lot, with P&L as a share of market value (not of cost)."""
-    return lots.select("id", "symbol", "position_amount", "entry_rate").join(
-        valued, "id"
-    ).select(
+def pnl_report(valued: DataFrame) -> DataFrame:
+    """One line per valued lot, with P&L as a share of market value (not of cost).
+
+    ``valued`` holds the lot's own columns and its values (see
+    :func:`assess_lots`).
+    """
+    return valued.select(
         "id",
         "investor_id",
         "symbol",

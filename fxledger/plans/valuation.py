@@ -60,23 +60,46 @@ def value_books(
     as_of: datetime | str | Column,
     max_age_hours: float = 24,
     by: list[str] | None = None,
+    reuse_lots: bool = False,
 ) -> Valuation:
-    """Value all books against ``market``; only ``ok`` investors are valued, wholly."""
+    """Value all books against ``market``; only ``ok`` investors are valued, wholly.
+
+    The lots are assessed in one pass (broadcast joins to market data) and
+    aggregated once per investor.  ``reuse_lots`` writes the assessed lots
+    out first, for callers that need both the summary and the lot lines, so
+    the position tables are scanned and joined only once.
+    """
     by = list(by or [])
-    status = V.valuation_status(investors, lots, market.latest, market.usd, as_of, max_age_hours, by)
-    priced = V.value_positions(V.price_positions(lots, market.latest, market.usd, by), by)
-    ok = status.where(F.col("status") == V.OK).select(*by, "investor_id")
+    assessed = V.assess_lots(lots, market.latest, market.usd, as_of, max_age_hours, by)
+    if reuse_lots:
+        assessed = materialize(assessed)
+    summary = V.book_status(investors, assessed, by)
+    status = summary.select(*by, "investor_id", "status", "offenders", "position_count")
+    lot_cols = [
+        *by, "id", "investor_id", "symbol", "position_amount", "entry_rate",
+        "current_rate", "market_value_usd", "unrealized_pnl_usd",
+    ]
+    priced = assessed.where(F.col("priced")).select(*lot_cols)
+    ok = summary.where(F.col("status") == V.OK).select(*by, "investor_id")
     valued = priced.join(ok, [*by, "investor_id"], "left_semi")
-    totals = V.portfolio_totals(valued, by)
-    summary = status.join(totals, [*by, "investor_id"], "left").select(
-        *by,
-        "investor_id",
-        "status",
-        "position_count",
-        "total_value_usd",
-        "total_pnl_usd",
+    totals = (
+        summary.where(F.col("status") == V.OK)
+        .select(
+            *by,
+            "investor_id",
+            F.col("position_count").alias("lot_count"),
+            "total_value_usd",
+            "total_pnl_usd",
+        )
+        .withColumn("pnl_pct", V.percent(F.col("total_pnl_usd"), F.col("total_value_usd")))
+    )
+    return Valuation(
+        status,
+        priced,
+        valued,
+        totals,
+        summary.select(*by, "investor_id", "status", "position_count", "total_value_usd", "total_pnl_usd"),
     )
-    return Valuation(status, priced, valued, totals, summary)
 
 
 def value_portfolios(
@@ -233,7 +256,9 @@ def value_and_store(
     """
     from fxledger.plans.storage import save_valuation
 
-    result = value_portfolios(investor, lots, rates, as_of, max_age_hours)
+    market = market_data(rates, as_of)
+    investors = investor.select(F.col("id").alias("investor_id")).distinct()
+    result = value_books(investors, lots, market, as_of, max_age_hours, reuse_lots=True)
     header, rows, details = snapshot_tables(result, as_of)
     load_id = "valuation-" + as_utc(as_of).strftime("%Y%m%dT%H%M%S")
     save_valuation(header, rows, details, store, load_id)
