@@ -150,8 +150,8 @@ def assess_lots(
     exact symbol and dollar rates by quote currency.  ``rate_issue`` is 1
     (missing quote) or 2 (stale quote); ``conversion_issue`` is 3 (no dollar
     quote) or 4 (stale dollar quote); both are null when fine.  Value, P&L and
-    the rounded ``current_rate`` are filled for every lot with both rates,
-    whatever the investor's status.
+    the rounded ``current_rate`` are filled for every lot with both rates
+    (``priced``), whatever the investor's status.
     """
     by = list(by or [])
     now = as_of_column(as_of)
@@ -185,11 +185,12 @@ def assess_lots(
         priced.alias("priced"),
         F.col("rate").alias("rate_double"),
         "usd_rate",
-        F.when(priced, money.round_money(money.exact_rate(F.col("rate")))).alias("current_rate"),
-        F.when(priced, money.lot_value(amount, F.col("rate"), F.col("usd_rate"))).alias("market_value_usd"),
-        F.when(priced, money.lot_pnl(amount, F.col("rate"), entry, F.col("usd_rate"))).alias(
-            "unrealized_pnl_usd"
-        ),
+        # Null rates give null values; no CASE around the money expressions,
+        # so Spark can share their common parts (conditional branches are
+        # excluded from common-subexpression elimination).
+        money.round_money(money.exact_rate(F.col("rate"))).alias("current_rate"),
+        money.lot_value(amount, F.col("rate"), F.col("usd_rate")).alias("market_value_usd"),
+        money.lot_pnl(amount, F.col("rate"), entry, F.col("usd_rate")).alias("unrealized_pnl_usd"),
     )
 
 
