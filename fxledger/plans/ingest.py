@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators import quotes as Q
-from fxledger.session import materialize
 from fxledger.sources.raw_files import list_quote_files, read_raw_quotes
 from fxledger.sources.store import LOAD_ID, TableStore
 
@@ -33,8 +32,9 @@ def new_quote_batch(raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataF
     """``(batch of new quotes, rejected raw rows)`` for raw quote text.
 
     The stored side of the novelty check is limited to dates at or after the
-    oldest quote of the batch; Parquet row-group statistics then skip the
-    older history instead of shuffling it.
+    oldest valid quote of the batch (one small aggregate finds it); Parquet
+    row-group statistics then skip the older history instead of shuffling
+    it.
     """
     typed = Q.typed_quotes(raw)
     rejected = Q.rejected_quotes(typed).select(
@@ -44,8 +44,9 @@ def new_quote_batch(raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataF
         F.col("raw_rate").alias("rate"),
         "reject_reason",
     )
-    batch = materialize(Q.dedupe_quotes(Q.valid_quotes(typed)))
-    oldest = batch.agg(F.min("date")).first()[0]
+    valid = Q.valid_quotes(typed)
+    batch = Q.dedupe_quotes(valid)
+    oldest = valid.agg(F.min("date")).first()[0]
     if oldest is None:
         return batch, rejected
     recent = stored.where(F.col("date") >= F.lit(oldest))
@@ -55,12 +56,12 @@ def new_quote_batch(raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataF
 def load_quotes(raw: DataFrame, store: TableStore, load_id: str) -> LoadReport:
     """Load raw quote text into ``store`` as load ``load_id``; return what was inserted.
 
-    Rejected rows are quarantined with their reason.  The inserted rows are
-    read back from the store, so the count is of the rows actually written.
+    Rejected rows are quarantined with their reason.  The novelty check reads
+    every load but this one, so the write may replace this load's partition
+    while reading the others.  The inserted rows are read back from the
+    store, so the count is of the rows actually written.
     """
-    stored = _stored_without(store, load_id)
-    batch, rejected = new_quote_batch(raw, stored)
-    batch = materialize(batch)
+    batch, rejected = new_quote_batch(raw, _stored_without(store, load_id))
     store.write_load(rejected, REJECTS, load_id)
     store.write_load(batch, RATES, load_id)
     inserted = store.load(RATES, load_id)
