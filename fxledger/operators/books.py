@@ -259,7 +259,8 @@ def open_positions(allocations: DataFrame, rates: DataFrame, n: int = 3) -> Data
 
     Entry rate and date come from the quote (rate rounded half away from zero
     to 8 places); symbols without quotes open nothing.  The top-``n`` table
-    holds at most ``n`` rows per symbol, so it is broadcast.
+    holds at most ``n`` rows per symbol; AQE broadcasts it when its runtime
+    size is under the broadcast threshold.
     """
     w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     newest = (
@@ -270,7 +271,7 @@ def open_positions(allocations: DataFrame, rates: DataFrame, n: int = 3) -> Data
         .drop("k")
     )
     wanted = allocations.where(F.col("amount").isNotNull()).distinct()
-    return wanted.join(F.broadcast(newest), "symbol").select(
+    return wanted.join(newest, "symbol").select(
         "investor_id",
         "symbol",
         F.col("date").alias("position_date"),

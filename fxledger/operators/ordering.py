@@ -30,6 +30,7 @@ def number_rows(
         .alias("_offset"),
     )
     return (
+        # One row per partition: a bounded table to broadcast.
         local.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col("_local"))
         .drop("_part", "_local", "_offset")

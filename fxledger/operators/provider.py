@@ -8,8 +8,9 @@ quote time is the fetch time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from fxledger.functions.parsing import is_finite, parse_rate, quote_file_name
 
@@ -20,32 +21,40 @@ OUTCOMES = ["http_error", "parse_error", "ok", "api_error", "unexpected"]
 
 
 def parse_provider_payloads(responses: DataFrame) -> DataFrame:
-    """One row per response: outcome, and the quote (ok) or message (api_error)."""
-    body = F.col("body")
-    keys = F.json_object_keys(body)
+    """One row per response: outcome, and the quote (ok) or message (api_error).
 
-    def has(k: str):
-        return F.coalesce(F.array_contains(keys, k), F.lit(False))
+    The body is parsed once, as a map of its top-level keys to their raw
+    values (a nested object stays JSON text); only the small quote object is
+    parsed again for its rate.  A body that is not a JSON object gives a null
+    map.
+    """
+    fields = F.from_json(F.col("body"), MapType(StringType(), StringType()))
+    typed = responses.select(
+        F.col("pair").alias("symbol"), "fetched_at", "http_status", fields.alias("fields")
+    )
 
-    rate_text = F.get_json_object(body, f"$['{QUOTE_KEY}']['{RATE_KEY}']")
-    rate = parse_rate(rate_text)
-    rate_ok = rate.isNotNull() & is_finite(rate)
+    def has(k: str) -> Column:
+        return F.coalesce(F.map_contains_key("fields", k), F.lit(False))
+
+    quote = F.element_at("fields", F.lit(QUOTE_KEY))
+    rate = parse_rate(F.get_json_object(quote, f"$['{RATE_KEY}']"))
+    rate_ok = F.coalesce(rate.isNotNull() & is_finite(rate), F.lit(False))
     outcome = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(keys.isNull(), F.lit("parse_error"))
-        .when(has(QUOTE_KEY) & ~F.coalesce(rate_ok, F.lit(False)), F.lit("parse_error"))
+        .when(F.col("fields").isNull(), F.lit("parse_error"))
+        .when(has(QUOTE_KEY) & ~rate_ok, F.lit("parse_error"))
         .when(has(QUOTE_KEY), F.lit("ok"))
         .when(has("Note") | has("Information"), F.lit("api_error"))
         .otherwise(F.lit("unexpected"))
     )
-    message = F.when(has("Note"), F.get_json_object(body, "$['Note']")).otherwise(
-        F.get_json_object(body, "$['Information']")
+    message = F.when(has("Note"), F.element_at("fields", F.lit("Note"))).otherwise(
+        F.element_at("fields", F.lit("Information"))
     )
-    typed = responses.select(
-        F.col("pair").alias("symbol"), "fetched_at", outcome.alias("outcome"), rate.alias("_rate"), message.alias("_message")
+    classified = typed.select(
+        "symbol", "fetched_at", outcome.alias("outcome"), rate.alias("_rate"), message.alias("_message")
     )
     is_ok = F.col("outcome") == "ok"
-    return typed.select(
+    return classified.select(
         "symbol",
         "fetched_at",
         "outcome",

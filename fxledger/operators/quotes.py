@@ -110,8 +110,8 @@ def unprocessed_files(files: DataFrame, marks: DataFrame) -> DataFrame:
     A feed file ``KEY_<20 digits>.json`` is kept when its key has no mark or
     its first 17 stamp digits are at or past the mark; names of any other
     form are always kept.  Repeats at the mark are left to :func:`new_quotes`.
-    ``marks`` holds one row per symbol, so it is small enough to broadcast.
-    Keys of different symbols can collide (``A/B_C`` and ``A_B/C``); the
+    ``marks`` holds one row per symbol; AQE broadcasts it when its runtime
+    size is under the broadcast threshold.  Keys of different symbols can collide (``A/B_C`` and ``A_B/C``); the
     oldest mark of a key then applies, so no file is skipped wrongly.
     """
     key, stamp = feed_file_parts(F.col("file_name"))
@@ -121,7 +121,7 @@ def unprocessed_files(files: DataFrame, marks: DataFrame) -> DataFrame:
     mark = marks.groupBy(F.col("symbol_key").alias("key")).agg(
         F.min("last_processed").alias("mark")
     )
-    joined = names.join(F.broadcast(mark), "key", "left")
+    joined = names.join(mark, "key", "left")
     keep = F.col("key").isNull() | F.col("mark").isNull() | (F.col("stamp") >= F.col("mark"))
     return joined.where(keep).select("file_name")
 

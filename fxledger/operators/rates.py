@@ -229,7 +229,7 @@ def compound_returns(returns: DataFrame, base_rates: DataFrame) -> DataFrame:
         .agg(F.max(F.coalesce("daily_return", F.lit(0.0))).alias("r"))
     )
     w = Window.partitionBy("symbol").orderBy("date")
-    with_base = daily.join(F.broadcast(base_rates.select("symbol", "base_rate")), "symbol", "left")
+    with_base = daily.join(base_rates.select("symbol", "base_rate"), "symbol", "left")
     first = F.row_number().over(w) == 1
     step = F.when(
         first, F.coalesce("base_rate", F.lit(1.0)) * (F.lit(1.0) + F.col("r"))
