@@ -48,7 +48,13 @@ class Valuation:
 
 def market_data(rates: DataFrame, as_of: datetime | str) -> MarketData:
     """Latest usable quotes at ``as_of`` and the dollar rates derived from them."""
-    latest = materialize(R.latest_rates(rates, as_of))
+    return market_from_latest(R.latest_rates(rates, as_of))
+
+
+def market_from_latest(latest: DataFrame) -> MarketData:
+    """Market data from a latest-quote table ``(symbol, date, rate)``: written out
+    once, then size-checked and broadcast with its dollar rates."""
+    latest = materialize(latest)
     usd = materialize(R.usd_conversion_rates(latest))
     return MarketData(bounded_broadcast(latest), bounded_broadcast(usd))
 

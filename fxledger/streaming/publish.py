@@ -28,3 +28,13 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
     versions = spark.read.parquet(out)
     newest = versions.agg(F.max(BATCH)).first()[0]
     return versions.where(F.col(BATCH) == newest).drop(BATCH)
+
+
+def read_published_or_none(spark: SparkSession, out: str) -> DataFrame | None:
+    """The newest published version, or ``None`` before the first one."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return read_published(spark, out)
+    except AnalysisException:
+        return None
