@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 # A quote time as landed: date, a space or 'T', time, and 1 to 6 fraction digits.
 QUOTE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-# A plain or scientific decimal number, optionally padded with white space.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# A plain or scientific decimal number, or the words NaN / Infinity / Inf in
+# any case, optionally padded with white space.
+NUMBER_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|[+-]?inf|[+-]?infinity))\s*$"
 # A submitted amount or rate: optional '-', 1 to 12 digits, optional 1 to 8 decimals.
 PLAIN_DECIMAL_PATTERN = r"^-?\d{1,12}(\.\d{1,8})?$"
 # A file name written by the feed: KEY (one '_'), '_', 20 digits, '.json'.
@@ -31,10 +32,11 @@ def parse_quote_time(text: Column) -> Column:
 
 
 def parse_rate(text: Column) -> Column:
-    """The double a rate text spells, or null; ``NaN``/``Infinity`` words are not numbers.
+    """The double a rate text spells, or null when it spells no number.
 
-    Overflowing numbers such as ``1e400`` parse to infinity, which callers
-    reject as not finite.
+    ``NaN`` and ``Infinity`` parse to themselves and overflowing numbers such
+    as ``1e400`` to infinity; callers reject them as not finite.  Commas,
+    type suffixes (``1.5d``) and other words do not parse.
     """
     stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(text.rlike(NUMBER_PATTERN), stripped.try_cast("double"))

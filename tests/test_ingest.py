@@ -29,6 +29,7 @@ RAW = [
     ("h.json", "GBP/USD", "2024-01-10 09:00:00", "NaN", "bad_rate"),
     ("i.json", "GBP/USD", "2024-01-10 09:00:00", "Infinity", "bad_rate"),
     ("j.json", "GBP/USD", "2024-01-10 09:00:00", "1e400", "bad_rate"),
+    ("q.json", "GBP/USD", "2024-01-10 09:00:00", " -inf ", "bad_rate"),
     ("k.json", "GBP/USD", "2024-01-10 09:00:00", "", "bad_rate"),
     ("l.json", "GBP/USD", "2024-01-10 09:00:00", "1.5d", "bad_rate"),
     ("m.json", "GBP/USD", "2024-01-10 09:00:00", "0", "non_positive_rate"),
@@ -44,8 +45,11 @@ def raw_df(spark):
 
 
 def test_reject_reasons(spark):
-    got = [r.reject_reason for r in Q.normalize_quotes(raw_df(spark)).collect()]
-    assert got == [r[4] for r in RAW]
+    rows = Q.normalize_quotes(raw_df(spark)).collect()
+    assert [r.reject_reason for r in rows] == [r[4] for r in RAW]
+    words = {r.file_name: r.rate for r in rows if r.file_name in ("h.json", "i.json", "j.json", "q.json", "l.json")}
+    assert str(words["h.json"]) == "nan" and words["i.json"] == float("inf") and words["j.json"] == float("inf")
+    assert words["q.json"] == float("-inf") and words["l.json"] is None
 
 
 def _store(spark):
