@@ -89,3 +89,30 @@ def test_upsert_keeps_creation_time(spark):
     changes = spark.createDataFrame([(1, "A"), (2, "b"), (3, "c")], "id long, full_name string")
     got = {r.id: tuple(r)[1:] for r in B.upsert_investors(investors, changes, AS_OF).collect()}
     assert got == {1: ("A", t0, AS_OF), 2: ("b", t0, t1), 3: ("c", AS_OF, AS_OF)}
+
+
+def test_compound_returns_matches_stepping(spark):
+    from fxledger.operators.rates import compound_returns
+
+    # Made-up returns with a repeat, a conflicting pair and a null.
+    rows = [
+        ("EUR/USD", "2024-01-05 09:00:00", 0.005),
+        ("EUR/USD", "2024-01-05 09:00:00", 0.005),
+        ("EUR/USD", "2024-01-08 09:00:00", -0.002),
+        ("EUR/USD", "2024-01-09 09:00:00", 0.001),
+        ("XAU/USD", "2024-01-05 09:00:00", None),
+        ("XAU/USD", "2024-01-08 09:00:00", 0.01),
+        ("XAU/USD", "2024-01-08 09:00:00", 0.02),
+    ]
+    returns = spark.createDataFrame(rows, "symbol string, date string, daily_return double").select(
+        "symbol", F.col("date").cast("timestamp_ntz").alias("date"), "daily_return"
+    )
+    base = spark.createDataFrame([("EUR/USD", 1.1)], "symbol string, base_rate double")
+    got = {(r.symbol, str(r.date)): r.rate for r in compound_returns(returns, base).collect()}
+    assert got == {
+        ("EUR/USD", "2024-01-05 09:00:00"): 1.1055,
+        ("EUR/USD", "2024-01-08 09:00:00"): 1.103289,
+        ("EUR/USD", "2024-01-09 09:00:00"): 1.104392,
+        ("XAU/USD", "2024-01-05 09:00:00"): 1.0,
+        ("XAU/USD", "2024-01-08 09:00:00"): 1.02,
+    }
