@@ -129,3 +129,8 @@ def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_provider_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome, and quote or message, of every provider response."""
     return P.parse_provider_payloads(Tables(spark, tables_dir).provider_responses)
+
+
+def daily_rate_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-on-day change of every symbol's closing quote."""
+    return R.daily_rate_moves(Tables(spark, tables_dir).spot_rates)

@@ -110,3 +110,10 @@ def end_of_day_valuations(
     """Status and totals of every book at each weekday close (22:00 UTC)."""
     t = Tables(spark, tables_dir)
     return PV.end_of_day_valuations(t.investor, t.lots(), t.spot_rates, since, until)
+
+
+def currency_exposure(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME) -> DataFrame:
+    """Net and gross dollar exposure per currency over all priced lots."""
+    t, m = _market(spark, tables_dir, as_of)
+    assessed = V.assess_lots(t.lots(), m.latest, m.usd, as_of)
+    return V.currency_exposure(assessed.where("priced"))

@@ -239,3 +239,25 @@ def compound_returns(returns: DataFrame, base_rates: DataFrame) -> DataFrame:
         F.product("step").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     return path.select("symbol", "date", F.bround("rate", 6).alias("rate"))
+
+
+def daily_rate_moves(rates: DataFrame) -> DataFrame:
+    """Day-on-day move of each symbol's closing quote.
+
+    Closes are :func:`daily_closing_rates`; each is compared with the
+    symbol's previous close (the previous day that has one).  ``change`` is
+    the difference and ``change_pct`` the move as a percentage of the
+    previous close; both are null on a symbol's first day.  The window holds
+    one row per symbol and day, never the raw quotes.
+    """
+    closes = daily_closing_rates(rates)
+    w = Window.partitionBy("symbol").orderBy("day")
+    prev = F.lag("rate").over(w)
+    return closes.select(
+        "symbol",
+        "day",
+        F.col("rate").alias("close"),
+        prev.alias("previous_close"),
+        (F.col("rate") - prev).alias("change"),
+        ((F.col("rate") - prev) / prev * F.lit(100.0)).alias("change_pct"),
+    )

@@ -172,6 +172,7 @@ def assess_lots(
         "id",
         "investor_id",
         "symbol",
+        "base_currency",
         "quote_currency",
         "position_amount",
         "entry_rate",
@@ -369,3 +370,27 @@ def approx_pnl_quantiles(
         F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in ps]).alias("p"), F.col("qs").alias("pnl_usd"))).alias("z"),
         "lots",
     ).select(F.col("z.p").alias("p"), F.col("z.pnl_usd").alias("pnl_usd"), "lots")
+
+
+def currency_exposure(priced: DataFrame) -> DataFrame:
+    """Net dollar exposure per currency over priced lots.
+
+    A lot of ``amount`` in ``BASE/QUOTE`` is long ``amount`` of the base
+    currency and short ``amount x rate`` of the quote currency; in dollars the
+    two legs are ``+market_value_usd`` and ``-market_value_usd``.  Each lot
+    contributes both legs with ``explode`` (no join), and the legs are summed
+    exactly per currency, together with the number of lots touching it.
+    """
+    legs = priced.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("base_currency").alias("currency"), F.col("market_value_usd").alias("usd")),
+                F.struct(F.col("quote_currency").alias("currency"), (-F.col("market_value_usd")).alias("usd")),
+            )
+        ).alias("leg")
+    )
+    return legs.groupBy(F.col("leg.currency").alias("currency")).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.sum("leg.usd").cast(money.TOTAL).alias("net_usd"),
+        F.sum(F.abs("leg.usd")).cast(money.TOTAL).alias("gross_usd"),
+    )

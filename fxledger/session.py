@@ -12,6 +12,30 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+def large_cluster_conf(executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Suggested session settings for running the jobs on a large cluster.
+
+    AQE re-plans joins from runtime sizes (turning a small side into a
+    broadcast, splitting skewed partitions of sort-merge joins) and coalesces
+    small shuffle partitions; the initial shuffle partition count starts at a
+    few waves of the cluster's cores so that partitions of the largest
+    aggregations stay far below executor memory.
+    """
+    cores = executors * cores_per_executor
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(cores * 3),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.filterPushdown": "true",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     sc_dir = spark.sparkContext.getCheckpointDir()

@@ -105,3 +105,16 @@ def test_end_of_day_valuations(spark, tables_dir):
         expected += [(inv, t.date(), s, v, p) for inv, (s, n, v, p) in summary.items()]
     got = [tuple(r) for r in jobs.end_of_day_valuations(spark, tables_dir).collect()]
     assert_same_rows(got, expected, "end_of_day_valuations")
+
+
+@DIRS
+def test_currency_exposure(spark, tables_dir):
+    _, priced, _ = M.valuation(tables_dir, AS_OF)
+    legs: dict = {}
+    for lot, rate, usd in priced.values():
+        _, v, _ = M.value_lot(lot, rate, usd)
+        for cur, x in ((lot["base_currency"], v), (lot["quote_currency"], -v)):
+            n, net, gross = legs.get(cur, (0, 0, 0))
+            legs[cur] = (n + 1, net + x, gross + abs(x))
+    got = [tuple(r) for r in jobs.currency_exposure(spark, tables_dir).collect()]
+    assert_same_rows(got, [(c, n, net, gross) for c, (n, net, gross) in legs.items()], "currency_exposure")
