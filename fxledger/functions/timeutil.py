@@ -46,6 +46,11 @@ def wall_micros(wall: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), wall)
 
 
+def to_instant(wall: Column) -> Column:
+    """The ``timestamp`` instant of a UTC wall time (``timestamp_ntz``)."""
+    return F.timestamp_micros(wall_micros(wall))
+
+
 def to_wall(ts: Column) -> Column:
     """The UTC wall time (``timestamp_ntz``) of a ``timestamp`` instant."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())

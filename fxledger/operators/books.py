@@ -12,11 +12,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from fxledger.functions import money
 from fxledger.functions.names import tidy_name
 from fxledger.functions.parsing import base_currency, parse_plain_decimal, quote_currency
-from fxledger.functions.timeutil import instant
+from fxledger.functions.timeutil import instant, to_instant
 from fxledger.operators.ordering import number_rows
 from fxledger.operators.rates import usable
 
@@ -169,14 +170,21 @@ def append_positions(
 
 
 def position_rows(lots: DataFrame, as_of: datetime | str) -> tuple[DataFrame, DataFrame]:
-    """Split flat lots into the generic position row and its FX row."""
+    """Split flat lots into the generic position row and its FX row.
+
+    A position date given as a UTC wall time (``timestamp_ntz``, as quotes
+    carry it) is stored as that instant, whatever the session time zone.
+    """
     now = instant(as_of)
+    when = F.col("position_date")
+    if isinstance(lots.schema["position_date"].dataType, TimestampNTZType):
+        when = to_instant(when)
     generic = lots.select(
         "id",
         "investor_id",
         F.lit(FX_SPOT).alias("asset_type"),
         "symbol",
-        F.col("position_date").cast("timestamp").alias("position_date"),
+        when.alias("position_date"),
         now.alias("created_at"),
         now.alias("updated_at"),
     )

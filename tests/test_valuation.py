@@ -118,3 +118,24 @@ def test_currency_exposure(spark, tables_dir):
             legs[cur] = (n + 1, net + x, gross + abs(x))
     got = [tuple(r) for r in jobs.currency_exposure(spark, tables_dir).collect()]
     assert_same_rows(got, [(c, n, net, gross) for c, (n, net, gross) in legs.items()], "currency_exposure")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from fxledger.jobs import market
+
+    d = table_dirs()[0]
+
+    def snapshot():
+        return (
+            sorted(tuple(r) for r in jobs.value_portfolios(spark, d).collect()),
+            sorted(tuple(r) for r in jobs.end_of_day_valuations(spark, d).collect()),
+            sorted(tuple(r) for r in market.stale_rates(spark, d).collect()),
+        )
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
