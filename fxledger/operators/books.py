@@ -235,30 +235,50 @@ def delete_positions(
     return report, kept_positions, kept_fx
 
 
-def upsert_investors(investors: DataFrame, changes: DataFrame, as_of: datetime | str) -> DataFrame:
-    """Apply ``(id, full_name)`` changes by id.
+def apply_updates(
+    table: DataFrame,
+    changes: DataFrame,
+    key: str,
+    as_of: datetime | str,
+    created: str = "created_at",
+    updated: str = "updated_at",
+) -> DataFrame:
+    """Apply changed and new rows of ``table`` by ``key``, stamping audit times.
 
-    An updated row keeps ``created_at`` and gets ``updated_at = as_of``; a
-    change equal to the stored row leaves it untouched; a new id gets both
-    times set to ``as_of``.
+    ``changes`` carries the key and the value columns.  A stored row whose
+    values differ keeps ``created`` and gets ``updated = as_of``; a change
+    equal to the stored row leaves it untouched; a new key gets both times
+    set to ``as_of``; rows without a change are unchanged.  One full outer
+    join on the key.
     """
     now = instant(as_of)
-    old = investors.select(
-        "id",
-        F.col("full_name").alias("old_name"),
-        F.col("created_at").alias("old_created"),
-        F.col("updated_at").alias("old_updated"),
-        F.lit(True).alias("stored"),
+    values = [c for c in changes.columns if c != key]
+    old = table.select(
+        key,
+        *[F.col(c).alias(f"_old_{c}") for c in values],
+        F.col(created).alias("_old_created"),
+        F.col(updated).alias("_old_updated"),
+        F.lit(True).alias("_stored"),
     )
-    new = changes.select("id", F.col("full_name").alias("new_name"), F.lit(True).alias("changed"))
-    j = old.join(new, "id", "full_outer")
-    is_new = F.col("stored").isNull()
-    differs = F.col("changed") & ~F.col("old_name").eqNullSafe(F.col("new_name"))
+    new = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in values], F.lit(True).alias("_changed"))
+    j = old.join(new, key, "full_outer")
+    is_new = F.col("_stored").isNull()
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}"))
+    take_new = is_new | (F.col("_changed").isNotNull() & ~same)
     return j.select(
-        "id",
-        F.when(is_new | differs, F.col("new_name")).otherwise(F.col("old_name")).alias("full_name"),
-        F.when(is_new, now).otherwise(F.col("old_created")).alias("created_at"),
-        F.when(is_new | differs, now).otherwise(F.col("old_updated")).alias("updated_at"),
+        key,
+        *[F.when(take_new, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in values],
+        F.when(is_new, now).otherwise(F.col("_old_created")).alias(created),
+        F.when(take_new, now).otherwise(F.col("_old_updated")).alias(updated),
+    )
+
+
+def upsert_investors(investors: DataFrame, changes: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Apply ``(id, full_name)`` changes to investors by id (see :func:`apply_updates`)."""
+    return apply_updates(investors, changes.select("id", "full_name"), "id", as_of).select(
+        "id", "full_name", "created_at", "updated_at"
     )
 
 

@@ -63,9 +63,18 @@ def load_quotes(raw: DataFrame, store: TableStore, load_id: str) -> LoadReport:
     """
     batch, rejected = new_quote_batch(raw, _stored_without(store, load_id))
     store.write_load(rejected, REJECTS, load_id)
-    store.write_load(batch, RATES, load_id)
-    inserted = store.load(RATES, load_id)
-    return LoadReport(inserted, store.load(REJECTS, load_id), inserted.count())
+    count = append_rates(batch, store, load_id)
+    return LoadReport(store.load(RATES, load_id), store.load(REJECTS, load_id), count)
+
+
+def append_rates(new: DataFrame, store: TableStore, load_id: str) -> int:
+    """Append a batch of new quotes ``(symbol, date, rate)`` as load ``load_id``.
+
+    Returns the number of rows appended, counted from the rows written; an
+    empty batch appends nothing.  Rewriting the same load replaces it.
+    """
+    store.write_load(new, RATES, load_id)
+    return store.load(RATES, load_id).count()
 
 
 def _stored_without(store: TableStore, load_id: str) -> DataFrame:
