@@ -10,6 +10,7 @@ from fxledger import schemas
 from fxledger.functions.parsing import QUOTE_TIME_TEXT, quote_file_name
 from fxledger.operators import provider as P
 from fxledger.streaming.publish import publish
+from fxledger.streaming.quotes import with_trigger
 
 
 def response_stream(
@@ -45,11 +46,7 @@ def stream_provider_quotes(
         .option("checkpointLocation", checkpoint)
         .option("ignoreNullFields", "false")
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start(landing_uri)
+    return with_trigger(writer, available_now, interval).start(landing_uri)
 
 
 def landed_provider_quotes(spark: SparkSession, landing_uri: str) -> DataFrame:
@@ -85,8 +82,4 @@ def stream_response_outcomes(
         publish(batch, out_uri, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    return with_trigger(writer, available_now, interval).start()

@@ -15,7 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fxledger import schemas
 from fxledger.operators import quotes as Q
@@ -35,13 +35,20 @@ def quote_stream(spark: SparkSession, landing_uri: str, max_files_per_trigger: i
     return raw.select(F.col("_metadata.file_name").alias("file_name"), "symbol", "date", "rate")
 
 
+def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str | None) -> DataStreamWriter:
+    """``availableNow`` runs until the landed files are consumed, then stops;
+    ``interval`` runs micro-batches every interval; neither means as fast as
+    data lands."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer
+
+
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool, interval: str | None) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def stream_quotes(
@@ -99,11 +106,7 @@ def stream_latest_rates(
         publish(batch, out_uri, batch_id)
 
     writer = newest.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def stream_portfolio_values(
