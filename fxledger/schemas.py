@@ -8,7 +8,6 @@ times (``timestamp_ntz``); audit and valuation times are instants
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -155,5 +154,3 @@ STORED_TABLES = [
     "fx_spot_valuation_detail",
     "spot_rates",
 ]
-
-__all__ = ["TABLES", "STORED_TABLES", "BooleanType"]

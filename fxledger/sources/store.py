@@ -13,10 +13,12 @@ therefore never stores a row twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fxledger import schemas
 from fxledger.sources.tables import conform, table_path
@@ -49,9 +51,7 @@ class TableStore:
 
     def appended(self, name: str) -> DataFrame:
         """Rows appended under the root, with their ``load_id``."""
-        schema = StructType(self._schema(name).fields + [
-            schemas.StructField(LOAD_ID, schemas.StringType(), True)
-        ])
+        schema = StructType(self._schema(name).fields + [StructField(LOAD_ID, StringType(), True)])
         df = self._read_or_none(self.path(name), schema)
         if df is None:
             return self.spark.createDataFrame([], schema)
@@ -95,8 +95,6 @@ class TableStore:
         Used for rewrites (deletes, upserts): the new version never goes over
         the table being read.
         """
-        import uuid
-
         path = f"{self.root}/{name}__v{uuid.uuid4().hex[:10]}"
         conform(df, name).write.mode("errorifexists").parquet(path)
         return path
