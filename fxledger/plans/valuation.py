@@ -19,7 +19,7 @@ from fxledger.functions import money
 from fxledger.functions.timeutil import as_utc, instant, wall_time
 from fxledger.operators import rates as R
 from fxledger.operators import valuation as V
-from fxledger.session import bounded_broadcast, materialize
+from fxledger.session import BROADCAST_MAX_ROWS, materialize
 
 
 @dataclass
@@ -51,12 +51,21 @@ def market_data(rates: DataFrame, as_of: datetime | str) -> MarketData:
     return market_from_latest(R.latest_rates(rates, as_of))
 
 
-def market_from_latest(latest: DataFrame) -> MarketData:
-    """Market data from a latest-quote table ``(symbol, date, rate)``: written out
-    once, then size-checked and broadcast with its dollar rates."""
+def market_from_latest(
+    latest: DataFrame, by: list[str] | None = None, max_rows: int = BROADCAST_MAX_ROWS
+) -> MarketData:
+    """Market data from a latest-quote table ``(by..., symbol, date, rate)``.
+
+    The table is written out once and counted.  The dollar-rate table derived
+    from it has at most one row per latest quote plus one ``USD`` row per
+    scenario, so twice that count bounds both; within the bound both are
+    broadcast, beyond it the joins are left to the planner.
+    """
     latest = materialize(latest)
-    usd = materialize(R.usd_conversion_rates(latest))
-    return MarketData(bounded_broadcast(latest), bounded_broadcast(usd))
+    usd = R.usd_conversion_rates(latest, by)
+    if 2 * latest.count() + 1 <= max_rows:
+        return MarketData(F.broadcast(latest), F.broadcast(usd))
+    return MarketData(latest, usd)
 
 
 def value_books(
@@ -189,11 +198,8 @@ def end_of_day_valuations(
     times = closing_times(since, until, close)
     days = F.array(*[F.lit(t.date().isoformat()).cast("date") for t in times])
     k_to_day = F.element_at(days, F.col("k") + 1)
-    latest = materialize(
-        latest_rates_at(rates, times).select(k_to_day.alias("day"), "symbol", "date", "rate")
-    )
-    usd = materialize(R.usd_conversion_rates(latest, by=["day"]))
-    market = MarketData(bounded_broadcast(latest), bounded_broadcast(usd))
+    latest = latest_rates_at(rates, times).select(k_to_day.alias("day"), "symbol", "date", "rate")
+    market = market_from_latest(latest, by=["day"])
     as_of = F.make_timestamp_ntz(
         F.year("day"), F.month("day"), F.dayofmonth("day"),
         F.lit(close.hour), F.lit(close.minute), F.lit(close.second),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +59,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder the result is written there (it survives the
-    loss of an executor); without one it is cached, which Spark recomputes
-    from lineage if a block is lost.
+    loss of an executor).  The rows are persisted first: the checkpoint
+    writer then reads them back instead of running the whole plan a second
+    time.  Without a checkpoint folder the result is only cached, which Spark
+    recomputes from lineage if a block is lost.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not checkpoint_dir(df.sparkSession):
+        cached.count()
+        return cached
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -75,5 +80,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     the bound the join is left to the planner (shuffle join, with AQE free
     to re-plan it at run time).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
