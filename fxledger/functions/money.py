@@ -17,7 +17,7 @@ of the result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,8)"
@@ -79,3 +79,56 @@ def lot_pnl(amount: Column, rate: Column, entry_rate: Column, usd_rate: Column)
 def round_money(x: Column) -> Column:
     """Round half away from zero to 8 places as ``decimal(20,8)``."""
     return F.round(x, 8).cast(MONEY)
+
+
+def with_lot_values(
+    df: DataFrame,
+    amount: str,
+    rate: str,
+    entry_rate: str,
+    usd_rate: str,
+    keep: list[str],
+) -> DataFrame:
+    """``df`` reduced to ``keep`` plus ``current_rate``, ``market_value_usd`` and
+    ``unrealized_pnl_usd``, computed like :func:`lot_value` and :func:`lot_pnl`.
+
+    The work is spread over three projections (rates as decimals, amounts in
+    the quote currency, amounts in dollars).  Each intermediate is used twice
+    (integer and fractional part), so Spark keeps the projections apart and
+    evaluates every intermediate once; the expression trees stay small, which
+    keeps planning fast and the generated code compact.
+    """
+    rates = df.select(
+        *keep,
+        F.col(amount).cast(MONEY).alias("_amount"),
+        exact_rate(F.col(rate)).alias("_rate"),
+        (exact_rate(F.col(rate)) - F.col(entry_rate).cast(RATE)).cast(RATE).alias("_move"),
+        exact_rate(F.col(usd_rate)).alias("_usd"),
+    )
+
+    def quote_amount(x: str) -> Column:
+        return _split_product(
+            F.col("_amount"), "decimal(13,0)", "decimal(8,8)",
+            F.col(x), "decimal(9,0)", "decimal(24,24)",
+            "decimal(37,20)",
+        )
+
+    quoted = rates.select(
+        *keep, "_rate", "_usd",
+        quote_amount("_rate").alias("_value_q"),
+        quote_amount("_move").alias("_pnl_q"),
+    )
+
+    def in_usd(x: str) -> Column:
+        return round_money(_split_product(
+            F.col(x), "decimal(18,0)", "decimal(20,20)",
+            F.col("_usd"), "decimal(9,0)", "decimal(24,24)",
+            "decimal(37,19)",
+        ))
+
+    return quoted.select(
+        *keep,
+        round_money(F.col("_rate")).alias("current_rate"),
+        in_usd("_value_q").alias("market_value_usd"),
+        in_usd("_pnl_q").alias("unrealized_pnl_usd"),
+    )

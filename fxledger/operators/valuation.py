@@ -122,17 +122,8 @@ def price_positions(
 def value_positions(priced: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Market value and unrealized P&L in dollars, exact, rounded once to 8 places."""
     by = list(by or [])
-    return priced.select(
-        *by,
-        "id",
-        "investor_id",
-        money.round_money(money.exact_rate(F.col("current_rate"))).alias("current_rate"),
-        money.lot_value(F.col("position_amount"), F.col("current_rate"), F.col("usd_rate")).alias(
-            "market_value_usd"
-        ),
-        money.lot_pnl(
-            F.col("position_amount"), F.col("current_rate"), F.col("entry_rate"), F.col("usd_rate")
-        ).alias("unrealized_pnl_usd"),
+    return money.with_lot_values(
+        priced, "position_amount", "current_rate", "entry_rate", "usd_rate", keep=[*by, "id", "investor_id"]
     )
 
 
@@ -166,8 +157,7 @@ def assess_lots(
     )
     joined = lots.join(rate, [*by, "symbol"], "left").join(conv, [*by, "quote_currency"], "left")
     priced = F.col("rate").isNotNull() & F.col("usd_rate").isNotNull()
-    amount, entry = F.col("position_amount"), F.col("entry_rate")
-    return joined.select(
+    flagged = joined.select(
         *by,
         "id",
         "investor_id",
@@ -186,12 +176,11 @@ def assess_lots(
         priced.alias("priced"),
         F.col("rate").alias("rate_double"),
         "usd_rate",
-        # Null rates give null values; no CASE around the money expressions,
-        # so Spark can share their common parts (conditional branches are
-        # excluded from common-subexpression elimination).
-        money.round_money(money.exact_rate(F.col("rate"))).alias("current_rate"),
-        money.lot_value(amount, F.col("rate"), F.col("usd_rate")).alias("market_value_usd"),
-        money.lot_pnl(amount, F.col("rate"), entry, F.col("usd_rate")).alias("unrealized_pnl_usd"),
+    )
+    # Null rates give null values; the money columns are built in their own
+    # projections (see money.with_lot_values), never inside a CASE branch.
+    return money.with_lot_values(
+        flagged, "position_amount", "rate_double", "entry_rate", "usd_rate", keep=flagged.columns
     )
 
 
