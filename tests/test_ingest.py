@@ -128,3 +128,51 @@ def test_incremental_load_skips_old_files(spark):
     report = ingest.ingest_new_files(spark, landing, store, "inc")
     got = {(r.symbol, r.date.isoformat(sep=" ")) for r in report.inserted.collect()}
     assert got == {("EUR/USD", "2024-01-10 11:00:00"), ("GBP/USD", "2024-01-01 00:00:00"), ("EUR/USD", "2024-01-01 00:00:00")}
+
+
+def python_normalize(row):
+    """The quote rules written directly with Python's datetime and float."""
+    import math
+    import re
+    from datetime import datetime
+
+    date = None
+    text = row["date"]
+    if text is not None and re.fullmatch(r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?", text):
+        try:
+            date = datetime.fromisoformat(text.replace("T", " "))
+        except ValueError:
+            date = None
+    rate = None
+    if row["rate"] is not None:
+        try:
+            rate = float(row["rate"].strip())
+        except ValueError:
+            rate = None
+    if row["symbol"] is None:
+        reason = "missing_symbol"
+    elif date is None:
+        reason = "bad_date"
+    elif rate is None or math.isnan(rate) or math.isinf(rate):
+        reason = "bad_rate"
+    elif rate <= 0:
+        reason = "non_positive_rate"
+    else:
+        reason = None
+    return row["file_name"], row["symbol"], date, "NaN" if rate is not None and math.isnan(rate) else rate, reason
+
+
+def test_normalize_matches_python_rules_on_sample_tables(spark):
+    import pyarrow.parquet as pq
+
+    from tests.conftest import table_dirs
+
+    for d in table_dirs():
+        rows = pq.read_table(f"{d}/raw_quotes.parquet").to_pylist()
+        expected = sorted((python_normalize(r) for r in rows), key=repr)
+        got = Q.normalize_quotes(spark.read.parquet(f"{d}/raw_quotes.parquet").drop("landed_at")).collect()
+        got = sorted(
+            ((r.file_name, r.symbol, r.date, "NaN" if r.rate is not None and r.rate != r.rate else r.rate, r.reject_reason) for r in got),
+            key=repr,
+        )
+        assert got == expected

@@ -33,3 +33,51 @@ def test_outcomes(spark):
     assert got == [(o, rate, msg, o == "ok") for *_, o, rate, msg in CASES]
     names = sorted(r.file_name for r in provider_quotes(df).collect())
     assert names == ["EUR_USD_20240110090000000001.json"] * 2 + ["eur_usd_20240110090000000001.json"]
+
+
+def python_outcome(status, body):
+    """The classification rules written directly with Python's json module."""
+    import json
+    import math
+
+    if status != 200:
+        return "http_error", None, None
+    try:
+        obj = json.loads(body) if body is not None else None
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return "parse_error", None, None
+    if "Realtime Currency Exchange Rate" in obj:
+        inner = obj["Realtime Currency Exchange Rate"]
+        value = inner.get("5. Exchange Rate") if isinstance(inner, dict) else None
+        rate = None
+        if isinstance(value, str):
+            try:
+                rate = float(value)
+            except ValueError:
+                rate = None
+        elif isinstance(value, (int, float)) and not isinstance(value, bool):
+            rate = float(value)
+        if rate is None or not math.isfinite(rate):
+            return "parse_error", None, None
+        return "ok", rate, None
+    if "Note" in obj or "Information" in obj:
+        message = obj["Note"] if "Note" in obj else obj["Information"]
+        return "api_error", None, message if isinstance(message, str) or message is None else json.dumps(message)
+    return "unexpected", None, None
+
+
+def test_outcomes_match_python_rules_on_sample_tables(spark):
+    import pyarrow.parquet as pq
+
+    from tests.conftest import table_dirs
+
+    for d in table_dirs():
+        rows = pq.read_table(f"{d}/provider_responses.parquet").to_pylist()
+        expected = sorted(
+            (r["pair"], r["fetched_at"], *python_outcome(r["http_status"], r["body"])) for r in rows
+        )
+        df = spark.read.parquet(f"{d}/provider_responses.parquet")
+        got = sorted((r.symbol, r.fetched_at, r.outcome, r.rate, r.message) for r in parse_provider_payloads(df).collect())
+        assert got == expected
