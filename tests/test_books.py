@@ -116,3 +116,47 @@ def test_compound_returns_matches_stepping(spark):
         ("XAU/USD", "2024-01-05 09:00:00"): 1.0,
         ("XAU/USD", "2024-01-08 09:00:00"): 1.02,
     }
+
+
+def python_validate(r):
+    """The lot rules written directly in Python."""
+    import re
+
+    fields = ["full_name", "symbol", "base_currency", "quote_currency", "position_amount", "entry_rate", "position_date"]
+    plain = re.compile(r"-?[0-9]{1,12}(\.[0-9]{1,8})?")
+    base, quote = r["base_currency"], r["quote_currency"]
+    if any(r[f] is None for f in fields):
+        reason = "missing_field"
+    elif len(base) != 3 or len(quote) != 3:
+        reason = "bad_currency"
+    elif r["symbol"] != f"{base.upper()}/{quote.upper()}":
+        reason = "symbol_mismatch"
+    elif not plain.fullmatch(r["position_amount"]):
+        reason = "bad_amount"
+    elif not plain.fullmatch(r["entry_rate"]):
+        reason = "bad_entry_rate"
+    else:
+        reason = None
+    ok = reason is None
+    return (
+        r["request_id"],
+        r["symbol"],
+        base.upper() if base is not None else None,
+        quote.upper() if quote is not None else None,
+        Decimal(r["position_amount"]).quantize(Decimal("0.00000001")) if ok else None,
+        Decimal(r["entry_rate"]).quantize(Decimal("0.00000001")) if ok else None,
+        reason,
+    )
+
+
+def test_validate_matches_python_rules_on_sample_tables(spark):
+    import pyarrow.parquet as pq
+
+    from fxledger.jobs import books as jobs
+    from tests.conftest import table_dirs
+
+    for d in table_dirs():
+        rows = pq.read_table(f"{d}/position_requests.parquet").to_pylist()
+        expected = sorted((python_validate(r) for r in rows), key=repr)
+        got = sorted((tuple(r) for r in jobs.validate_positions(spark, d).collect()), key=repr)
+        assert got == expected
