@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +29,14 @@ class LoadReport:
     count: int
 
 
-def new_quote_batch(raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(batch of new quotes, rejected raw rows)`` for raw quote text.
+def new_quote_batch(typed: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(batch of new quotes, rejected raw rows)`` for typed raw quotes.
 
     The stored side of the novelty check is limited to dates at or after the
     oldest valid quote of the batch (one small aggregate finds it); Parquet
     row-group statistics then skip the older history instead of shuffling
     it.
     """
-    typed = Q.typed_quotes(raw)
     rejected = Q.rejected_quotes(typed).select(
         "file_name",
         "symbol",
@@ -56,14 +56,20 @@ def new_quote_batch(raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataF
 def load_quotes(raw: DataFrame, store: TableStore, load_id: str) -> LoadReport:
     """Load raw quote text into ``store`` as load ``load_id``; return what was inserted.
 
-    Rejected rows are quarantined with their reason.  The novelty check reads
-    every load but this one, so the write may replace this load's partition
-    while reading the others.  The inserted rows are read back from the
-    store, so the count is of the rows actually written.
+    The raw rows are parsed once and kept (memory, spilling to disk) for the
+    three uses of the load: the oldest-quote bound, the quarantine and the
+    new quotes.  Rejected rows are quarantined with their reason.  The
+    novelty check reads every load but this one, so the write may replace
+    this load's partition while reading the others.  The inserted rows are
+    read back from the store, so the count is of the rows actually written.
     """
-    batch, rejected = new_quote_batch(raw, _stored_without(store, load_id))
-    store.write_load(rejected, REJECTS, load_id)
-    count = append_rates(batch, store, load_id)
+    typed = Q.typed_quotes(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch, rejected = new_quote_batch(typed, _stored_without(store, load_id))
+        store.write_load(rejected, REJECTS, load_id)
+        count = append_rates(batch, store, load_id)
+    finally:
+        typed.unpersist()
     return LoadReport(store.load(RATES, load_id), store.load(REJECTS, load_id), count)
 
 
