@@ -19,10 +19,15 @@ def table_path(location: str, name: str) -> str:
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``location`` as Parquet.
 
-    Column pruning and filters reach the Parquet scan, so callers select only
-    what they use.
+    Known tables are read with their declared schema (no inference, and a
+    file of another type fails the read instead of a later step); column
+    pruning and filters reach the Parquet scan, so callers select only what
+    they use.
     """
-    return spark.read.parquet(table_path(location, name))
+    reader = spark.read
+    if name in schemas.TABLES:
+        reader = reader.schema(schemas.TABLES[name])
+    return reader.parquet(table_path(location, name))
 
 
 def read_jdbc_table(
