@@ -117,3 +117,10 @@ def currency_exposure(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TI
     t, m = _market(spark, tables_dir, as_of)
     assessed = V.assess_lots(t.lots(), m.latest, m.usd, as_of)
     return V.currency_exposure(assessed.where("priced"))
+
+
+def pnl_by_symbol(
+    spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME, max_age_hours=D.MAX_AGE_HOURS
+) -> DataFrame:
+    """Dollar value and P&L of every fully valued book, broken down by symbol."""
+    return V.pnl_by_symbol(_run(spark, tables_dir, as_of, max_age_hours)[1].valued)

@@ -383,3 +383,16 @@ def currency_exposure(priced: DataFrame) -> DataFrame:
         F.sum("leg.usd").cast(money.TOTAL).alias("net_usd"),
         F.sum(F.abs("leg.usd")).cast(money.TOTAL).alias("gross_usd"),
     )
+
+
+def pnl_by_symbol(valued: DataFrame) -> DataFrame:
+    """Per fully valued investor and symbol: lots, dollar value and P&L.
+
+    Sums of the rounded lot values, so the rows of an investor add up to the
+    investor's portfolio totals exactly.
+    """
+    return valued.groupBy("investor_id", "symbol").agg(
+        F.count(F.lit(1)).alias("lot_count"),
+        F.sum("market_value_usd").cast(money.TOTAL).alias("value_usd"),
+        F.sum("unrealized_pnl_usd").cast(money.TOTAL).alias("pnl_usd"),
+    )

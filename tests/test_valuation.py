@@ -139,3 +139,19 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+@DIRS
+def test_pnl_by_symbol_adds_up(spark, tables_dir):
+    _, priced, summary = M.valuation(tables_dir, AS_OF)
+    ok = {inv for inv, (s, *_rest) in summary.items() if s == "ok"}
+    parts: dict = {}
+    for lot, rate, usd in priced.values():
+        if lot["investor_id"] not in ok:
+            continue
+        _, v, p = M.value_lot(lot, rate, usd)
+        key = (lot["investor_id"], lot["symbol"])
+        n, tv, tp = parts.get(key, (0, 0, 0))
+        parts[key] = (n + 1, tv + v, tp + p)
+    got = [tuple(r) for r in jobs.pnl_by_symbol(spark, tables_dir).collect()]
+    assert_same_rows(got, [(*k, *v) for k, v in parts.items()], "pnl_by_symbol")
