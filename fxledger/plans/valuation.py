@@ -19,7 +19,7 @@ from fxledger.functions import money
 from fxledger.functions.timeutil import as_utc, instant, wall_time
 from fxledger.operators import rates as R
 from fxledger.operators import valuation as V
-from fxledger.session import BROADCAST_MAX_ROWS, materialize
+from fxledger.session import BROADCAST_MAX_ROWS, materialize, materialize_counted
 
 
 @dataclass
@@ -61,9 +61,9 @@ def market_from_latest(
     scenario, so twice that count bounds both; within the bound both are
     broadcast, beyond it the joins are left to the planner.
     """
-    latest = materialize(latest)
+    latest, n = materialize_counted(latest)
     usd = R.usd_conversion_rates(latest, by)
-    if 2 * latest.count() + 1 <= max_rows:
+    if 2 * n + 1 <= max_rows:
         return MarketData(F.broadcast(latest), F.broadcast(usd))
     return MarketData(latest, usd)
 

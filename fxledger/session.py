@@ -55,22 +55,27 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    With a checkpoint folder the result is written there (it survives the
-    loss of an executor).  The rows are persisted first: the checkpoint
-    writer then reads them back instead of running the whole plan a second
-    time.  Without a checkpoint folder the result is only cached, which Spark
-    recomputes from lineage if a block is lost.
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``df`` once, cut its lineage, and return it with its row count.
+
+    The rows are persisted by a counting job first; with a checkpoint folder
+    they are then written there from the persisted copy (so the plan runs
+    once, and the result survives the loss of an executor).  Without a
+    checkpoint folder the result is only cached, which Spark recomputes from
+    lineage if a block is lost.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
     if not checkpoint_dir(df.sparkSession):
-        cached.count()
-        return cached
+        return cached, n
     written = cached.checkpoint(eager=True)
     cached.unpersist()
-    return written
+    return written, n
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (see :func:`materialize_counted`)."""
+    return materialize_counted(df)[0]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
