@@ -155,3 +155,23 @@ def test_pnl_by_symbol_adds_up(spark, tables_dir):
         parts[key] = (n + 1, tv + v, tp + p)
     got = [tuple(r) for r in jobs.pnl_by_symbol(spark, tables_dir).collect()]
     assert_same_rows(got, [(*k, *v) for k, v in parts.items()], "pnl_by_symbol")
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    d = table_dirs()[1]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def snapshot():
+        return (
+            sorted(tuple(r) for r in jobs.value_portfolios(spark, d).collect()),
+            sorted(tuple(r) for r in jobs.pnl_report(spark, d).collect()),
+        )
+
+    results = []
+    for n in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            results.append(snapshot())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
