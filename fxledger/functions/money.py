@@ -2,21 +2,22 @@
 
 A lot is valued as ``amount x rate x usd_rate`` where the amount is a
 ``decimal(20,8)`` and both rates are doubles.  Each double is first replaced
-by its shortest decimal form (Spark's double-to-decimal cast goes through that
-form), then the product is formed with decimals and rounded once, half away
+by its shortest decimal form (Spark's double-to-decimal cast goes through
+that form), then the product is formed exactly and rounded once, half away
 from zero, to 8 places.
 
-Spark decimals hold at most 38 digits, and the full product of a
-``decimal(20,8)`` and two 24-place rates needs more.  :func:`exact_product`
-therefore splits each factor into its integer and fractional parts and adds
-the four partial products, each of which fits in 38 digits.  Partial products
-are exact while ``|amount x rate|`` stays below 10**17 and rates have at most
-12 decimals; beyond that the error stays below 1e-19, far under the 1e-8 unit
-of the result.
+Spark decimals hold at most 38 digits and the exact product needs up to 56
+decimals, so :func:`with_lot_values` works on integers: the factors scaled to
+integers are split into base-1e16 limbs, limb products (each within 38
+digits) are summed with exact carries, and the rounding reads the first
+discarded limb.  Everything stays in built-in decimal expressions inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ TOTAL = "decimal(30,8)"
 # A double rate held as the decimal of its shortest form: 8 integer digits and
 # 24 decimals, enough for any rate from 1e-7 to 1e8.
 RATE = "decimal(32,24)"
+# Limb base of the exact products.
+BASE = 10**16
 
 
 def exact_rate(rate: Column) -> Column:
@@ -32,50 +35,6 @@ def exact_rate(rate: Column) -> Column:
     return rate.cast(RATE)
 
 
-def _split_product(
-    x: Column, x_int: str, x_frac: str, y: Column, y_int: str, y_frac: str, partial: str
-) -> Column:
-    """``x * y`` from the four products of integer and fractional parts.
-
-    Every partial product fits in 38 digits, so Spark computes it exactly;
-    each is then held at the scale of ``partial`` and the sum is re-cast after
-    every addition so that Spark never trims scale to make room.
-    """
-    xi = F.floor(x).cast(x_int)
-    xf = (x - xi).cast(x_frac)
-    yi = F.floor(y).cast(y_int)
-    yf = (y - yi).cast(y_frac)
-    total = (xi * yi).cast(partial)
-    for term in (xi * yf, xf * yi, xf * yf):
-        total = (total + term.cast(partial)).cast(partial)
-    return total
-
-
-def _times_usd(amount: Column, rate: Column, usd_rate: Column) -> Column:
-    # amount: decimal(20,8); rate: decimal(32,24) (may be a rate difference).
-    in_quote = _split_product(
-        amount, "decimal(13,0)", "decimal(8,8)",
-        rate, "decimal(9,0)", "decimal(24,24)",
-        "decimal(37,20)",
-    )
-    return _split_product(
-        in_quote, "decimal(18,0)", "decimal(20,20)",
-        exact_rate(usd_rate), "decimal(9,0)", "decimal(24,24)",
-        "decimal(37,19)",
-    )
-
-
-def lot_value(amount: Column, rate: Column, usd_rate: Column) -> Column:
-    """``amount x rate x usd_rate`` rounded half away from zero to 8 places."""
-    return round_money(_times_usd(amount.cast(MONEY), exact_rate(rate), usd_rate))
-
-
-def lot_pnl(amount: Column, rate: Column, entry_rate: Column, usd_rate: Column) -> Column:
-    """``amount x (rate - entry_rate) x usd_rate`` rounded half away from zero to 8 places."""
-    move = (exact_rate(rate) - entry_rate.cast(RATE)).cast(RATE)
-    return round_money(_times_usd(amount.cast(MONEY), move, usd_rate))
-
-
 def round_money(x: Column) -> Column:
     """Round half away from zero to 8 places as ``decimal(20,8)``."""
     return F.round(x, 8).cast(MONEY)
@@ -90,45 +49,110 @@ def with_lot_values(
     keep: list[str],
 ) -> DataFrame:
     """``df`` reduced to ``keep`` plus ``current_rate``, ``market_value_usd`` and
-    ``unrealized_pnl_usd``, computed like :func:`lot_value` and :func:`lot_pnl`.
-
-    The work is spread over three projections (rates as decimals, amounts in
-    the quote currency, amounts in dollars).  Each intermediate is used twice
-    (integer and fractional part), so Spark keeps the projections apart and
-    evaluates every intermediate once; the expression trees stay small, which
-    keeps planning fast and the generated code compact.
+    ``unrealized_pnl_usd``, each exact and rounded once, half away from zero.
+
+    Each factor is an integer at a fixed scale (amount x 1e8, rates x 1e24)
+    split into base-1e16 limbs; the limb products fit in 38 digits, carries
+    are propagated with exact decimal remainders, and the rounding looks at
+    the first discarded limb.  ``amount x rate x usd_rate`` is therefore
+    exact for every ``decimal(20,8)`` amount and every rate of at most 24
+    decimals below 1e8 (any double of at least 1e-7).  The work is spread
+    over small projections; each intermediate is used twice, so Spark keeps
+    the projections apart and evaluates every intermediate once.
     """
-    rates = df.select(
+    one_e8 = F.lit(10**8).cast("decimal(9,0)")
+    base = F.lit(BASE).cast("decimal(17,0)")
+    half = F.lit(BASE // 2).cast("decimal(17,0)")
+    out = ["current_rate", "market_value_usd", "unrealized_pnl_usd"]
+
+    def div(x: Column) -> Column:
+        return ((x - x % base) / base).cast("decimal(38,0)")
+
+    def limbs(x: Column, name: str) -> list[Column]:
+        # x >= 0 with at most 24 decimals and below 1e8: x * 1e24 = hi * 1e16 + lo.
+        y = (x * one_e8).cast("decimal(38,20)")
+        hi = F.floor(y).cast("decimal(17,0)")
+        lo = ((y - hi) * base).cast("decimal(17,0)")
+        return [hi.alias(f"{name}1"), lo.alias(f"{name}0")]
+
+    rate_dec = exact_rate(F.col(rate))
+    move = (rate_dec - F.col(entry_rate).cast(RATE)).cast(RATE)
+    amt = F.col(amount).cast(MONEY)
+    a_abs = F.abs(amt)
+    a1 = F.floor(a_abs / one_e8).cast("decimal(5,0)")
+    s0 = df.select(
         *keep,
-        F.col(amount).cast(MONEY).alias("_amount"),
-        exact_rate(F.col(rate)).alias("_rate"),
-        (exact_rate(F.col(rate)) - F.col(entry_rate).cast(RATE)).cast(RATE).alias("_move"),
-        exact_rate(F.col(usd_rate)).alias("_usd"),
+        round_money(rate_dec).alias("current_rate"),
+        (amt < 0).alias("_neg_a"),
+        (move < 0).alias("_neg_m"),
+        a1.alias("_a1"),
+        ((a_abs - a1 * one_e8) * one_e8).cast("decimal(17,0)").alias("_a0"),
+        *limbs(rate_dec, "_r"),
+        *limbs(F.abs(move), "_m"),
+        *limbs(exact_rate(F.col(usd_rate)), "_u"),
     )
-
-    def quote_amount(x: str) -> Column:
-        return _split_product(
-            F.col("_amount"), "decimal(13,0)", "decimal(8,8)",
-            F.col(x), "decimal(9,0)", "decimal(24,24)",
-            "decimal(37,20)",
-        )
-
-    quoted = rates.select(
-        *keep, "_rate", "_usd",
-        quote_amount("_rate").alias("_value_q"),
-        quote_amount("_move").alias("_pnl_q"),
+    # p = a * r for the rate (v_) and the rate move (p_), as three limbs.
+    firsts = []
+    for k, r in (("v", "_r"), ("p", "_m")):
+        firsts += [
+            (F.col("_a0") * F.col(f"{r}0")).alias(f"_{k}t0"),
+            (F.col("_a1") * F.col(f"{r}0") + F.col("_a0") * F.col(f"{r}1")).alias(f"_{k}t1"),
+            (F.col("_a1") * F.col(f"{r}1")).alias(f"_{k}t2"),
+        ]
+    s1 = s0.select(*keep, "current_rate", "_neg_a", "_neg_m", "_u1", "_u0", *firsts)
+    s2 = s1.select(
+        *keep, "current_rate", "_neg_a", "_neg_m", "_u1", "_u0",
+        *[c for k in ("v", "p") for c in (
+            (F.col(f"_{k}t0") % base).alias(f"_{k}p0"),
+            (F.col(f"_{k}t1") + div(F.col(f"_{k}t0"))).alias(f"_{k}s1"),
+            F.col(f"_{k}t2").alias(f"_{k}t2"),
+        )],
+    )
+    s3 = s2.select(
+        *keep, "current_rate", "_neg_a", "_neg_m", "_u1", "_u0",
+        *[c for k in ("v", "p") for c in (
+            F.col(f"_{k}p0").cast("decimal(17,0)").alias(f"_{k}p0"),
+            (F.col(f"_{k}s1") % base).cast("decimal(17,0)").alias(f"_{k}p1"),
+            (F.col(f"_{k}t2") + div(F.col(f"_{k}s1"))).cast("decimal(21,0)").alias(f"_{k}p2"),
+        )],
+    )
+    # v = p * u: only the top and the first discarded limb matter for rounding.
+    s4 = s3.select(
+        *keep, "current_rate", "_neg_a", "_neg_m",
+        *[c for k in ("v", "p") for c in (
+            (F.col(f"_{k}p0") * F.col("_u0")).alias(f"_{k}w0"),
+            (F.col(f"_{k}p1") * F.col("_u0") + F.col(f"_{k}p0") * F.col("_u1")).alias(f"_{k}w1"),
+            (F.col(f"_{k}p2") * F.col("_u0") + F.col(f"_{k}p1") * F.col("_u1")).cast("decimal(38,0)").alias(f"_{k}w2"),
+            (F.col(f"_{k}p2") * F.col("_u1")).alias(f"_{k}w3"),
+        )],
+    )
+    s5 = s4.select(
+        *keep, "current_rate", "_neg_a", "_neg_m",
+        *[c for k in ("v", "p") for c in (
+            (F.col(f"_{k}w1") + div(F.col(f"_{k}w0"))).cast("decimal(38,0)").alias(f"_{k}x1"),
+            f"_{k}w2",
+            f"_{k}w3",
+        )],
+    )
+    s6 = s5.select(
+        *keep, "current_rate", "_neg_a", "_neg_m",
+        *[c for k in ("v", "p") for c in (
+            (F.col(f"_{k}w2") + div(F.col(f"_{k}x1"))).cast("decimal(38,0)").alias(f"_{k}x2"),
+            f"_{k}w3",
+        )],
     )
 
-    def in_usd(x: str) -> Column:
-        return round_money(_split_product(
-            F.col(x), "decimal(18,0)", "decimal(20,20)",
-            F.col("_usd"), "decimal(9,0)", "decimal(24,24)",
-            "decimal(37,19)",
-        ))
+    def rounded(k: str, negative: Column) -> Column:
+        x2 = F.col(f"_{k}x2")
+        up = F.when(x2 % base >= half, F.lit(1)).otherwise(F.lit(0))
+        # q counts units of 1e-8; anything from 1e20 units up overflows the result.
+        q = (F.col(f"_{k}w3") + div(x2) + up).cast("decimal(21,0)")
+        signed = F.when(negative, -q).otherwise(q)
+        return (signed * F.lit(Decimal("0.00000001"))).cast(MONEY)
 
-    return quoted.select(
+    return s6.select(
         *keep,
-        round_money(F.col("_rate")).alias("current_rate"),
-        in_usd("_value_q").alias("market_value_usd"),
-        in_usd("_pnl_q").alias("unrealized_pnl_usd"),
-    )
+        "current_rate",
+        rounded("v", F.col("_neg_a")).alias("market_value_usd"),
+        rounded("p", F.col("_neg_a") != F.col("_neg_m")).alias("unrealized_pnl_usd"),
+    ).select(*keep, *out)

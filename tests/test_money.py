@@ -8,12 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fxledger.functions.money import lot_pnl, lot_value
+from fxledger.functions.money import with_lot_values
 
 Q8 = Decimal("0.00000001")
 
 amounts = st.decimals(min_value=Decimal("-99999"), max_value=Decimal("99999"), places=8)
-rates = st.floats(min_value=0.001, max_value=1000, allow_nan=False, allow_infinity=False)
+rates = st.floats(min_value=1e-6, max_value=1000, allow_nan=False, allow_infinity=False)
 lot = st.tuples(amounts, rates, amounts.map(lambda d: abs(d) % 1000), st.one_of(rates, st.just(1.0), rates.map(lambda r: 1 / r)))
 
 
@@ -24,11 +24,12 @@ def test_matches_decimal(spark, lots):
         [(i, a, r, e, u) for i, (a, r, e, u) in enumerate(lots)],
         "i long, amount decimal(20,8), rate double, entry decimal(20,8), usd double",
     )
-    got = df.select(
-        "i",
-        lot_value(F.col("amount"), F.col("rate"), F.col("usd")).alias("v"),
-        lot_pnl(F.col("amount"), F.col("rate"), F.col("entry"), F.col("usd")).alias("p"),
-    ).orderBy("i").collect()
+    got = (
+        with_lot_values(df, "amount", "rate", "entry", "usd", keep=["i"])
+        .select("i", F.col("market_value_usd").alias("v"), F.col("unrealized_pnl_usd").alias("p"))
+        .orderBy("i")
+        .collect()
+    )
     with localcontext() as ctx:
         ctx.prec = 80
         for (a, r, e, u), row in zip(lots, got):
