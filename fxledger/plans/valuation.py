@@ -85,6 +85,8 @@ def value_books(
     the position tables are scanned and joined only once.
     """
     by = list(by or [])
+    if not by:
+        lots = spread(lots, "id")
     assessed = V.assess_lots(lots, market.latest, market.usd, as_of, max_age_hours, by)
     if reuse_lots:
         assessed = materialize(assessed)
@@ -117,6 +119,20 @@ def value_books(
     )
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into the session's shuffle partition count.
+
+    Exact valuation costs far more per lot than moving the lot, so lots are
+    spread evenly over every core before it (keys are lot ids, never
+    investors, so a large book is not one task).  Lots coming out of a
+    sort-merge join on the id are already partitioned this way and are not
+    moved again.  The explicit count keeps AQE from folding the partitions
+    back into a few.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def value_portfolios(
     investor: DataFrame,
     lots: DataFrame,
@@ -207,7 +223,10 @@ def end_of_day_valuations(
     investors = investor.select(F.col("id").alias("investor_id")).distinct().select(
         "investor_id", F.explode(days).alias("day")
     )
-    daily_lots = lots.select("*", F.explode(days).alias("day"))
+    # Each lot is valued once per day: spread the lot-days evenly over the
+    # cluster (hash of day and lot id, so a large investor is not one task)
+    # instead of multiplying the work of each position-file task.
+    daily_lots = spread(lots.select("*", F.explode(days).alias("day")), "day", "id")
     result = value_books(investors, daily_lots, market, as_of, max_age_hours, by=["day"])
     return result.summary.select(
         "investor_id", "day", "status", "total_value_usd", "total_pnl_usd"
