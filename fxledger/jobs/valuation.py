@@ -20,6 +20,11 @@ def _market(spark: SparkSession, tables_dir: str, as_of) -> tuple[Tables, PV.Mar
     return t, PV.market_data(t.spot_rates, as_of)
 
 
+def _lots(t: Tables) -> DataFrame:
+    """Lots spread evenly over the cores, ahead of exact per-lot arithmetic."""
+    return PV.spread(t.lots(), "id")
+
+
 def value_portfolios(
     spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME, max_age_hours=D.MAX_AGE_HOURS
 ) -> DataFrame:
@@ -45,7 +50,7 @@ def price_positions(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME
 def value_positions(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME) -> DataFrame:
     """Dollar value and unrealized P&L of every priced lot."""
     t, m = _market(spark, tables_dir, as_of)
-    return V.value_positions(V.price_positions(t.lots(), m.latest, m.usd))
+    return V.value_positions(V.price_positions(_lots(t), m.latest, m.usd))
 
 
 def missing_rates(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME) -> DataFrame:
@@ -94,14 +99,14 @@ def blocking_market_data(
 def symbol_exposure(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME) -> DataFrame:
     """Holders, lots, net/gross amounts and priced dollar value per symbol."""
     t, m = _market(spark, tables_dir, as_of)
-    lots = t.lots()
+    lots = _lots(t)
     return V.symbol_exposure(lots, V.value_positions(V.price_positions(lots, m.latest, m.usd)))
 
 
 def approx_pnl_quantiles(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME) -> DataFrame:
     """Approximate percentiles of lot P&L across all priced lots."""
     t, m = _market(spark, tables_dir, as_of)
-    return V.approx_pnl_quantiles(V.value_positions(V.price_positions(t.lots(), m.latest, m.usd)))
+    return V.approx_pnl_quantiles(V.value_positions(V.price_positions(_lots(t), m.latest, m.usd)))
 
 
 def end_of_day_valuations(
@@ -115,7 +120,7 @@ def end_of_day_valuations(
 def currency_exposure(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME) -> DataFrame:
     """Net and gross dollar exposure per currency over all priced lots."""
     t, m = _market(spark, tables_dir, as_of)
-    assessed = V.assess_lots(t.lots(), m.latest, m.usd, as_of)
+    assessed = V.assess_lots(_lots(t), m.latest, m.usd, as_of)
     return V.currency_exposure(assessed.where("priced"))
 
 
