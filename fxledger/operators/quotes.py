@@ -172,22 +172,23 @@ def ignored_corrections(valid: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid raw rates that lost to another rate of the same ``(symbol, date)``.
 
     The kept rate is the stored one when the key is stored (the first write
-    wins, even a null), else the greatest valid rate of the batch.
+    wins, even a null), else the greatest valid rate of the batch.  The batch
+    side is one aggregation per key (its distinct rates and their maximum;
+    a key carries only a handful of rates), joined once to the stored keys.
     """
-    distinct_rates = valid.select("symbol", "date", "rate").distinct()
-    batch_best = dedupe_quotes(valid).select("symbol", "date", F.col("rate").alias("batch_rate"))
+    per_key = valid.groupBy("symbol", "date").agg(
+        F.collect_set("rate").alias("rates"), F.max("rate").alias("batch_rate")
+    )
     stored_keys = stored.select(
         "symbol", "date", F.col("rate").alias("stored_rate"), F.lit(True).alias("is_stored")
     ).dropDuplicates(["symbol", "date"])
-    kept = batch_best.join(stored_keys, ["symbol", "date"], "left").select(
+    kept = per_key.join(stored_keys, ["symbol", "date"], "left").select(
         "symbol",
         "date",
+        "rates",
         F.when(F.col("is_stored"), F.col("stored_rate")).otherwise(F.col("batch_rate")).alias("kept_rate"),
         F.when(F.col("is_stored"), F.lit("stored")).otherwise(F.lit("batch")).alias("kept_source"),
     )
-    lost = ~F.col("rate").eqNullSafe(F.col("kept_rate")) | F.col("kept_rate").isNull()
-    return (
-        distinct_rates.join(kept, ["symbol", "date"])
-        .where(lost)
-        .select("symbol", "date", F.col("rate").alias("ignored_rate"), "kept_rate", "kept_source")
-    )
+    rates = kept.select("symbol", "date", F.explode("rates").alias("ignored_rate"), "kept_rate", "kept_source")
+    lost = F.col("kept_rate").isNull() | (F.col("ignored_rate") != F.col("kept_rate"))
+    return rates.where(lost).select("symbol", "date", "ignored_rate", "kept_rate", "kept_source")

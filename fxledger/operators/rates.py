@@ -198,11 +198,12 @@ def rate_history_stats(rates: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_median_rates(rates: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_daily_median_rates(rates: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median usable rate per symbol and UTC day, with the quote count.
 
     ``percentile_approx`` keeps a bounded sketch per group (rank error at most
-    ``1/accuracy`` of the group size), so no day's quotes are gathered whole.
+    ``1/accuracy`` of the group size, 0.1% by default), so no day's quotes
+    are gathered whole.
     """
     return (
         rates.where(usable(F.col("rate")))

@@ -160,3 +160,27 @@ def test_validate_matches_python_rules_on_sample_tables(spark):
         expected = sorted((python_validate(r) for r in rows), key=repr)
         got = sorted((tuple(r) for r in jobs.validate_positions(spark, d).collect()), key=repr)
         assert got == expected
+
+
+def test_approx_medians_and_quantiles_within_rank_bounds(spark):
+    import math
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    from fxledger.jobs import market
+    from tests.conftest import table_dirs
+
+    d = table_dirs()[0]
+    groups = defaultdict(list)
+    for r in pq.read_table(f"{d}/spot_rates.parquet").to_pylist():
+        if r["rate"] is not None and r["rate"] > 0 and not math.isnan(r["rate"]):
+            groups[(r["symbol"], r["date"].date())].append(r["rate"])
+    got = market.approx_daily_median_rates(spark, d).collect()
+    assert len(got) == len(groups)
+    for row in got:
+        values = sorted(groups[(row.symbol, row.day)])
+        n = len(values)
+        assert row.quotes == n
+        ranks = [i + 1 for i, v in enumerate(values) if v == row.median_rate]
+        assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
