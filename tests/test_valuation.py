@@ -175,3 +175,25 @@ def test_results_do_not_depend_on_partitioning(spark):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1]
+
+
+@DIRS
+def test_approx_reports_within_bounds(spark, tables_dir):
+    from fxledger.jobs import books
+
+    _, priced, _ = M.valuation(tables_dir, AS_OF)
+    pnls = sorted(M.value_lot(lot, rate, usd)[2] for lot, rate, usd in priced.values())
+    n = len(pnls)
+    for row in jobs.approx_pnl_quantiles(spark, tables_dir).collect():
+        assert row.lots == n
+        ranks = [i + 1 for i, v in enumerate(pnls) if float(v) == row.pnl_usd]
+        assert ranks and min(abs(k - row.p * n) for k in ranks) <= 0.001 * n + 1
+    holders: dict = {}
+    for lot in M.lots(tables_dir):
+        holders.setdefault(lot["symbol"], [set(), 0])
+        holders[lot["symbol"]][0].add(lot["investor_id"])
+        holders[lot["symbol"]][1] += 1
+    for row in books.approx_distinct_holders(spark, tables_dir).collect():
+        exact, lots = holders[row.symbol]
+        assert row.lot_count == lots
+        assert abs(row.holders_estimate - len(exact)) <= 0.05 * len(exact)
