@@ -87,3 +87,36 @@ def test_provider_streams(spark):
 def test_valid_quotes_only_feed_latest(spark):
     raw = spark.createDataFrame([("f", "EUR/USD", "2024-01-10 09:00:00", "-1")], "file_name string, symbol string, date string, rate string")
     assert Q.valid_quotes(Q.normalize_quotes(raw)).count() == 0
+
+
+def test_stream_recovers_from_a_failed_micro_batch(spark, monkeypatch):
+    import fxledger.streaming.quotes as stream_module
+
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = TableStore(spark, root + "/store")
+    for i in range(len(WAVES)):
+        land(landing, i)
+    real_load = stream_module.load_quotes
+    calls = {"n": 0}
+
+    def failing_load(batch, store_, load_id):
+        calls["n"] += 1
+        report = real_load(batch, store_, load_id)
+        if calls["n"] == 2:
+            # The rows of this micro-batch are stored, but the batch never commits.
+            raise RuntimeError("executor lost after writing")
+        return report
+
+    monkeypatch.setattr(stream_module, "load_quotes", failing_load)
+    query = SQ.stream_quotes(spark, landing, store, root + "/ck", available_now=True, max_files_per_trigger=1)
+    failed = False
+    try:
+        query.awaitTermination()
+    except Exception:
+        failed = True
+    assert failed and calls["n"] == 2
+    monkeypatch.setattr(stream_module, "load_quotes", real_load)
+    SQ.stream_quotes(spark, landing, store, root + "/ck", available_now=True, max_files_per_trigger=1).awaitTermination()
+    rows = [(r.symbol, str(r.date)) for r in SQ.stream_loaded_rows(store).collect()]
+    assert len(rows) == len(set(rows)) == 4
