@@ -20,6 +20,7 @@ from fxledger.functions.parsing import base_currency, parse_plain_decimal, quote
 from fxledger.functions.timeutil import instant, to_instant
 from fxledger.operators.ordering import number_rows
 from fxledger.operators.rates import usable
+from fxledger.operators.skew import salted_join
 
 FX_SPOT = "FX_SPOT"
 REQUEST_FIELDS = [
@@ -209,13 +210,18 @@ def delete_positions(
     positions, surviving FX rows)``.
     """
     who = chosen.where(F.col("investor_id").isNotNull()).select("investor_id").distinct()
-    lots = position.where(F.col("asset_type") == FX_SPOT).join(who, "investor_id", "left_semi")
+    # A chosen investor may hold a large share of all lots: salt by lot id.
+    lots = salted_join(
+        position.where(F.col("asset_type") == FX_SPOT), who, ["investor_id"], "left_semi", spread_by="id"
+    )
     blocked = (
         lots.join(valued_ids.select(F.col("position_id").alias("id")).distinct(), "id", "left_semi")
         .select("investor_id")
         .distinct()
     )
-    removable = lots.join(blocked, "investor_id", "left_anti").select("id", "investor_id")
+    removable = salted_join(lots, blocked, ["investor_id"], "left_anti", spread_by="id").select(
+        "id", "investor_id"
+    )
     counts = removable.groupBy("investor_id").agg(F.count(F.lit(1)).alias("removed_lots"))
     report = (
         who.join(blocked.withColumn("is_blocked", F.lit(True)), "investor_id", "left")

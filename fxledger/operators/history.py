@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions import money
+from fxledger.operators.skew import salted_join
 
 
 def latest_valuations(
@@ -29,13 +30,19 @@ def latest_valuations(
     current = header.join(newest, "investor_id").where(
         F.col("valuation_date") == F.col("newest")
     ).select(F.col("id").alias("portfolio_valuation_id"), "valuation_date")
-    lines = position_valuation.select(
-        F.col("id").alias("valuation_id"),
-        "portfolio_valuation_id",
-        "position_id",
-        "market_value_usd",
-        "unrealized_pnl_usd",
-    ).join(current, "portfolio_valuation_id")
+    lines = salted_join(
+        position_valuation.select(
+            F.col("id").alias("valuation_id"),
+            "portfolio_valuation_id",
+            "position_id",
+            "market_value_usd",
+            "unrealized_pnl_usd",
+        ),
+        current,
+        ["portfolio_valuation_id"],
+        "inner",
+        spread_by="valuation_id",
+    )
     lots = position.where(F.col("asset_type") == "FX_SPOT").select(
         F.col("id").alias("position_id"), "investor_id", "symbol"
     ).join(
@@ -93,8 +100,9 @@ def snapshot_pnl_change(header: DataFrame, position_valuation: DataFrame) -> Dat
     heads = header.select(F.col("id").alias("portfolio_valuation_id"), "investor_id", "valuation_date").join(
         two.select("investor_id", "valuation_date", "age"), ["investor_id", "valuation_date"]
     )
+    # The snapshot of a large investor is a hot header: split it over tasks.
     lines = (
-        position_valuation.join(heads, "portfolio_valuation_id")
+        salted_join(position_valuation, heads, ["portfolio_valuation_id"], "inner", spread_by="id")
         .groupBy("investor_id", "position_id", "age")
         .agg(
             F.max_by("market_value_usd", "id").alias("value"),

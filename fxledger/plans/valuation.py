@@ -19,6 +19,7 @@ from fxledger.functions import money
 from fxledger.functions.timeutil import as_utc, instant, wall_time
 from fxledger.operators import rates as R
 from fxledger.operators import valuation as V
+from fxledger.operators.skew import salted_join
 from fxledger.session import BROADCAST_MAX_ROWS, materialize, materialize_counted
 
 
@@ -98,7 +99,9 @@ def value_books(
     ]
     priced = assessed.where(F.col("priced")).select(*lot_cols)
     ok = summary.where(F.col("status") == V.OK).select(*by, "investor_id")
-    valued = priced.join(ok, [*by, "investor_id"], "left_semi")
+    # One investor may hold a large share of all lots: split each investor's
+    # lots over several tasks on their way to meet the investor's status.
+    valued = salted_join(priced, ok, [*by, "investor_id"], "left_semi", spread_by="id")
     totals = (
         summary.where(F.col("status") == V.OK)
         .select(

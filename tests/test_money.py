@@ -14,7 +14,15 @@ Q8 = Decimal("0.00000001")
 
 amounts = st.decimals(min_value=Decimal("-99999"), max_value=Decimal("99999"), places=8)
 rates = st.floats(min_value=1e-6, max_value=1000, allow_nan=False, allow_infinity=False)
-lot = st.tuples(amounts, rates, amounts.map(lambda d: abs(d) % 1000), st.one_of(rates, st.just(1.0), rates.map(lambda r: 1 / r)))
+usd_rates = st.floats(min_value=0.001, max_value=1000, allow_nan=False, allow_infinity=False)
+# Dollar rates as quoted directly, the identity, or the inverse of a quote;
+# amounts x rate x dollar rate stay below the 1e12 limit of the result type.
+lot = st.tuples(
+    amounts,
+    rates,
+    amounts.map(lambda d: abs(d) % 1000),
+    st.one_of(usd_rates, st.just(1.0), usd_rates.map(lambda r: 1 / r)),
+)
 
 
 @settings(max_examples=12, deadline=None)
