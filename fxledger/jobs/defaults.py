@@ -18,5 +18,5 @@ EOD_UNTIL = date(2024, 3, 29)
 RECENT_QUOTES = 3
 # Size of the largest-books report.
 TOP_BOOKS = 10
-# Starting rates of the mock feed's symbols; other symbols start at 1.0.
+# Starting rates of rate paths built from daily returns; other symbols start at 1.0.
 SEED_RATES = {"EUR/USD": 1.1, "USD/JPY": 110.0, "GBP/USD": 1.3}
