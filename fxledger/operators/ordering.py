@@ -17,7 +17,8 @@ def number_rows(
     partition).  Ties in ``order_by`` are broken arbitrarily.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    n = partitions or (int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism)
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
     ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(

@@ -132,8 +132,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     moved again.  The explicit count keeps AQE from folding the partitions
     back into a few.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys)
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "")
+    if not setting.isdigit():
+        return df.repartition(*keys)
+    return df.repartition(int(setting), *keys)
 
 
 def value_portfolios(
