@@ -59,3 +59,31 @@ def test_stored_valuation_rerun_adds_nothing(spark):
     totals = lines.groupBy("portfolio_valuation_id").agg(F.sum("market_value_usd").alias("s"))
     joined = headers.join(totals, headers.id == totals.portfolio_valuation_id)
     assert joined.where(F.col("s") != F.col("total_value_usd")).count() == 0
+
+
+def test_refresh_replaces_only_unvalued_books(spark):
+    from fxledger.operators.books import open_positions
+    from fxledger.plans.books import refresh_investor_lots
+
+    base = table_dirs()[0]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
+    allocations = spark.read.parquet(f"{base}/allocations.parquet")
+    before = spark.read.parquet(f"{base}/investor_position.parquet")
+    result = refresh_investor_lots(allocations, store, AS_OF)
+    report = {r.investor_id: r for r in result.report.collect()}
+    after = spark.read.parquet(result.paths["investor_position"])
+    refreshed = {i for i, r in report.items() if r.status == "refreshed"}
+    blocked = {i for i, r in report.items() if r.status == "blocked"}
+    assert refreshed and report.keys() == refreshed | blocked
+    # Books of blocked and unchosen investors are untouched.
+    untouched = before.where(~F.col("investor_id").isin(list(refreshed)) | (F.col("asset_type") != "FX_SPOT"))
+    assert untouched.exceptAll(after).count() == 0
+    # Refreshed investors hold exactly the newly opened lots, numbered after the greatest old id.
+    top = before.agg(F.max("id")).first()[0]
+    new = after.where(F.col("id") > top)
+    wanted = allocations.where(F.col("investor_id").isin(list(refreshed)))
+    expected = open_positions(wanted, spark.read.parquet(f"{base}/spot_rates.parquet"))
+    assert new.count() == expected.count() == sum(r.opened_lots for r in report.values())
+    assert sorted(r.id for r in new.collect()) == list(range(top + 1, top + 1 + new.count()))
+    old_lots = before.where(F.col("investor_id").isin(list(refreshed)) & (F.col("asset_type") == "FX_SPOT"))
+    assert old_lots.join(after, "id", "left_semi").count() == 0
