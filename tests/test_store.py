@@ -87,3 +87,23 @@ def test_refresh_replaces_only_unvalued_books(spark):
     assert sorted(r.id for r in new.collect()) == list(range(top + 1, top + 1 + new.count()))
     old_lots = before.where(F.col("investor_id").isin(list(refreshed)) & (F.col("asset_type") == "FX_SPOT"))
     assert old_lots.join(after, "id", "left_semi").count() == 0
+
+
+def test_submit_positions_books_once(spark):
+    from fxledger.plans.books import submit_positions
+
+    base = table_dirs()[1]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
+    requests = spark.read.parquet(f"{base}/position_requests.parquet")
+    first = {r.request_id: (r.status, r.investor_id) for r in submit_positions(requests, store, AS_OF, "one").collect()}
+    accepted = {k for k, (s, _) in first.items() if s == "accepted"}
+    assert accepted
+    assert store.load("investor_position", "one").count() == len(accepted)
+    assert store.load("fx_spot_position", "one").count() == len(accepted)
+    booked_investors = {i for k, (s, i) in first.items() if s == "accepted"}
+    known = {r.id for r in store.read("investor").collect()}
+    assert booked_investors <= known
+    second = {r.request_id: r.status for r in submit_positions(requests, store, AS_OF, "two").collect()}
+    assert all(second[k] == "skipped" for k in accepted)
+    for table in ("investor", "investor_position", "fx_spot_position"):
+        assert store.load(table, "two").count() == 0
