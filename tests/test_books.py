@@ -184,3 +184,23 @@ def test_approx_medians_and_quantiles_within_rank_bounds(spark):
         assert row.quotes == n
         ranks = [i + 1 for i, v in enumerate(values) if v == row.median_rate]
         assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
+
+
+def test_apply_updates_with_several_columns_and_nulls(spark):
+    from fxledger.operators.books import apply_updates
+
+    t0, t1 = datetime(2023, 1, 1), datetime(2023, 6, 1)
+    table = spark.createDataFrame(
+        [(1, "EUR/USD", None, t0, t1), (2, "USD/JPY", "x", t0, None), (3, "GBP/USD", "y", t0, t1)],
+        "id long, symbol string, note string, created_at timestamp, updated_at timestamp",
+    )
+    changes = spark.createDataFrame(
+        [(1, "EUR/USD", None), (2, "USD/JPY", None), (4, "AUD/USD", "z")], "id long, symbol string, note string"
+    )
+    got = {r.id: tuple(r)[1:] for r in apply_updates(table, changes, "id", AS_OF).collect()}
+    assert got == {
+        1: ("EUR/USD", None, t0, t1),
+        2: ("USD/JPY", None, t0, AS_OF),
+        3: ("GBP/USD", "y", t0, t1),
+        4: ("AUD/USD", "z", AS_OF, AS_OF),
+    }
