@@ -176,3 +176,21 @@ def test_normalize_matches_python_rules_on_sample_tables(spark):
             key=repr,
         )
         assert got == expected
+
+
+def test_numbers_are_read_as_the_text_written(spark):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(landing, "EUR_USD_20240110090000000000.json"), "w") as fh:
+        fh.write('{"symbol": "EUR/USD", "date": "2024-01-10 09:00:00", "rate": 1.10250}\n')
+        fh.write('{"symbol": "EUR/USD", "rate": "1e-3"}\n')
+        fh.write('not json at all\n')
+    rows = [tuple(r) for r in raw_files.read_raw_quotes(spark, landing).collect()]
+    name = "EUR_USD_20240110090000000000.json"
+    assert sorted(rows, key=repr) == sorted(
+        [
+            (name, "EUR/USD", "2024-01-10 09:00:00", "1.10250"),
+            (name, "EUR/USD", None, "1e-3"),
+            (name, None, None, None),
+        ],
+        key=repr,
+    )
