@@ -117,5 +117,6 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, with a digest of the rest."""
-    found = substring_dedup.deduplicate(read_table(spark, tables_dir, "documents"))
+    found = substring_dedup.deduplicate(
+        read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

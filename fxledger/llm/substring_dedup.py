@@ -18,8 +18,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WINDOW = 13
 PHRASE = 4
@@ -150,12 +151,24 @@ class ReferenceShard:
             self.waiting.append(piece)
 
 
-def _key() -> Column:
-    return F.xxhash64("doc_id", "text")
+LAST = (1 << 63) - 1
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as struct ``doc``, with a ``key`` that only equal rows share.
+
+    Both joins with the documents take exactly these columns, so Spark shuffles
+    the texts once and uses that exchange twice.
+    """
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
+
+
+def _texts(docs: pa.StructArray) -> list[bytes | None]:
+    return docs.field("text").cast(pa.binary()).to_pylist()
 
 
 def shared_anchors(docs: DataFrame) -> DataFrame:
-    """Anchors that more than one row of ``docs`` has: ``key`` of the row and ``first`` window.
+    """Anchors that more than one row of ``docs`` has, by row: ``key`` and ``shared``, their first windows.
 
     All other text is unique and needs no comparing.
     """
@@ -173,10 +186,14 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
                  pa.array(np.concatenate([none, *[f for _, f in found]]).astype(np.int32))],
                 ["anchor", "key", "first"])
 
-    found = docs.select(_key().alias("key"), "text").mapInArrow(find, "anchor long, key long, first int")
+    found = keyed(docs).select("key", "doc.text").mapInArrow(find, "anchor long, key long, first int")
     same = Window.partitionBy("anchor")
-    return found.withColumn("shared", F.min("key").over(same) != F.max("key").over(same)).where(
-        "shared").select("key", "first")
+    return (
+        found.withColumn("shared", F.min("key").over(same) != F.max("key").over(same))
+        .where("shared")
+        .groupBy("key")
+        .agg(F.collect_set("first").alias("shared"))
+    )
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -190,12 +207,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             rows: list[tuple] = []
-            texts = batch.column(2).cast(pa.binary()).to_pylist()
+            docs = batch.column(1)
             for key, order, text, shared in zip(
-                    batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts,
-                    batch.column(3).to_pylist(), strict=True):
+                    batch.column(0).to_pylist(), docs.field("doc_id").to_pylist(), _texts(docs),
+                    batch.column(2).to_pylist(), strict=True):
                 words = text.split()
                 wanted = set(shared)
+                order = LAST if order is None else order
                 for anchor, first, last in zip(*(x.tolist() for x in anchors(words, hashes)), strict=True):
                     if first in wanted:
                         rows.append((anchor, order, key, first, b" ".join(words[first:last + WINDOW])))
@@ -203,20 +221,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(
                     columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
-                ["anchor", "doc", "key", "first", "piece"])
+                ["anchor", "order", "key", "first", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor = doc = None
+        anchor = order = None
         shard, fresh = ReferenceShard(), []
         for batch in batches:
             keys, starts, stops = [], [], []
-            for a, d, key, first, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for a, o, key, first, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if a != anchor:
-                    anchor, doc, shard, fresh = a, d, ReferenceShard(), []
-                elif d != doc:
+                    anchor, order, shard, fresh = a, o, ReferenceShard(), []
+                elif o != order:
                     for other in fresh:
                         shard.add(other)
-                    doc, fresh = d, []
+                    order, fresh = o, []
                 for start, stop in shard.seen(piece):
                     keys.append(key)
                     starts.append(first + start)
@@ -226,27 +244,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 [pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())],
                 ["key", "start", "stop"])
 
-    shared = shared_anchors(docs).groupBy("key").agg(F.collect_set("first").alias("shared"))
-    order = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    texts = docs.select(_key().alias("key"), order.alias("doc"), "text")
-    pieces = texts.join(shared, "key").mapInArrow(
-        cut, "anchor long, doc long, key long, first int, piece binary")
     return (
-        pieces.repartition("anchor")
-        .sortWithinPartitions("anchor", "doc")
+        keyed(docs).join(shared_anchors(docs), "key")
+        .mapInArrow(cut, "anchor long, order long, key long, first int, piece binary")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor", "order")
         .mapInArrow(compare, "key long, start int, stop int")
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     )
 
 
-def remove_spans(text: bytes | None, spans: list[dict]) -> tuple[int, bytes]:
-    """Word count of ``text``, and its words outside ``spans`` joined by one space."""
+def remove_spans(text: bytes | None, spans: list[dict] | None) -> tuple[int, int, bytes]:
+    """Word count of ``text``, how many lie in ``spans``, and the others joined by one space."""
     words = text.split() if text else []
     keep = np.ones(len(words), bool)
     for span in spans or []:
         keep[span["start"]:span["stop"]] = False
-    return len(words), b" ".join([words[i] for i in np.flatnonzero(keep)])
+    kept = np.flatnonzero(keep)
+    return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept])
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
@@ -257,20 +273,19 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     ``kept`` joins the others by one space; it is empty for null texts.
     """
 
-    @F.arrow_udf("struct<n_words:long,kept:string>")
-    def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        done = [remove_spans(t, s) for t, s in zip(
-            texts.cast(pa.binary()).to_pylist(), spans.to_pylist(), strict=True)]
-        return pa.StructArray.from_arrays(
-            [pa.array([n for n, _ in done], pa.int64()),
-             pa.array([k for _, k in done], pa.binary()).cast(pa.string())], ["n_words", "kept"])
-
-    whole = docs.select(_key().alias("key"), F.struct("*").alias("doc"))
-    found = whole.join(repeated_spans(docs), "key", "left").select(
-        "doc", remove("doc.text", "spans").alias("result"))
-    kept = F.size(F.filter(F.split("result.kept", " "), lambda w: w != ""))
-    return found.select(
-        "doc", "result.n_words", (F.col("result.n_words") - kept).alias("n_removed"), "result.kept")
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = list(map(remove_spans, _texts(batch.column(1)), batch.column(2).to_pylist()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1), pa.array([n for n, _, _ in done], pa.int64()),
+                 pa.array([n for _, n, _ in done], pa.int64()),
+                 pa.array([k for _, _, k in done], pa.binary()).cast(pa.string())],
+                ["doc", "n_words", "n_removed", "kept"])
+
+    whole = keyed(docs)
+    schema = (T.StructType([whole.schema["doc"]])
+              .add("n_words", "long").add("n_removed", "long").add("kept", "string"))
+    return whole.join(repeated_spans(docs), "key", "left").mapInArrow(remove, schema)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
