@@ -43,7 +43,8 @@ def anchors(words: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndar
     """Anchors of a text's windows: their values, and the first and last window of each.
 
     Windows next to each other mostly share their anchor, so there are far fewer
-    anchors than words. A text shorter than a window has none.
+    anchors than words, and only one for a phrase repeated over and over. A text
+    shorter than a window has none.
     """
     if len(words) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -53,10 +54,9 @@ def anchors(words: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndar
         phrase = (phrase ^ (phrase >> np.uint64(31))) * _MIX + h[i: len(h) - PHRASE + 1 + i]
     phrase = (phrase ^ (phrase >> np.uint64(32))) * _MIX
     wide = WINDOW - PHRASE + 1
-    at = np.lib.stride_tricks.sliding_window_view(phrase, wide).argmin(axis=1)
-    at = at + np.arange(len(at))
-    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    return phrase[at[first]].view(np.int64), first, np.r_[first[1:], len(at)] - 1
+    least = np.lib.stride_tricks.sliding_window_view(phrase, wide).min(axis=1)
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    return least[first].view(np.int64), first, np.r_[first[1:], len(least)] - 1
 
 
 class SuffixAutomaton:
@@ -168,7 +168,7 @@ def _texts(docs: pa.StructArray) -> list[bytes | None]:
 
 
 def shared_anchors(docs: DataFrame) -> DataFrame:
-    """Anchors that more than one row of ``docs`` has, by row: ``key`` and ``shared``, their first windows.
+    """Anchors that more than one row of ``docs`` has, by row: ``key`` and ``shared``.
 
     All other text is unique and needs no comparing.
     """
@@ -176,23 +176,20 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [anchors(t.split() if t else [], hashes)[:2]
+            found = [np.unique(anchors(t.split() if t else [], hashes)[0])
                      for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            sizes = [len(v) for v, _ in found]
-            none = np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([none, *[v for v, _ in found]])),
-                 pa.array(np.repeat(np.asarray(batch.column(0)), sizes)),
-                 pa.array(np.concatenate([none, *[f for _, f in found]]).astype(np.int32))],
-                ["anchor", "key", "first"])
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *found])),
+                 pa.array(np.repeat(np.asarray(batch.column(0)), list(map(len, found))))],
+                ["anchor", "key"])
 
-    found = keyed(docs).select("key", "doc.text").mapInArrow(find, "anchor long, key long, first int")
+    found = keyed(docs).select("key", "doc.text").mapInArrow(find, "anchor long, key long")
     same = Window.partitionBy("anchor")
     return (
         found.withColumn("shared", F.min("key").over(same) != F.max("key").over(same))
         .where("shared")
         .groupBy("key")
-        .agg(F.collect_set("first").alias("shared"))
+        .agg(F.collect_set("anchor").alias("shared"))
     )
 
 
@@ -215,7 +212,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 wanted = set(shared)
                 order = LAST if order is None else order
                 for anchor, first, last in zip(*(x.tolist() for x in anchors(words, hashes)), strict=True):
-                    if first in wanted:
+                    if anchor in wanted:
                         rows.append((anchor, order, key, first, b" ".join(words[first:last + WINDOW])))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
