@@ -28,6 +28,15 @@ def blank_split(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """``df`` with every column computed once, also where a later filter or join uses it.
+
+    Without this, the optimizer moves such a filter below the columns it needs,
+    and costly expressions and Python functions run again for it.
+    """
+    return df.select(F.explode(F.array(F.struct("*"))).alias("row")).select("row.*")
+
+
 def map_arrow(
     df: DataFrame, of_batch: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:

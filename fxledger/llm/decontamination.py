@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.common import stored
+from fxledger.llm.common import computed, stored
 from fxledger.session import bounded_broadcast
 
 WINDOW = 13
@@ -111,7 +111,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     ids = F.array_sort(F.array_distinct(F.filter(
         F.transform("hits", lambda h: h["item_id"].cast("string")), lambda i: i.isNotNull())))
-    found = find_hits(docs, benchmark).select("doc", "n_words", hit_words().alias("n_hit"), ids.alias("item_ids"))
+    hits = computed(find_hits(docs, benchmark))
+    found = computed(hits.select("doc", "n_words", hit_words().alias("n_hit"), ids.alias("item_ids")))
     return found.withColumn(
         "contaminated", (F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words")))
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.common import blank_split, stored
+from fxledger.llm.common import blank_split, computed, stored
 from fxledger.session import bounded_broadcast
 
 MIN_WORDS = 50
@@ -215,8 +215,8 @@ def judge(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return (
         rows.withColumn("distance", F.col("distance") * F.col("scale"))
         .withColumn("base_failed", base_failed())
-        .withColumn("kept", ~F.col("base_failed")
-                    & (F.coalesce(F.col("distance"), F.lit(0.0)) <= MAX_DISTANCE))
+        .withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(
+            F.coalesce(F.col("distance"), F.lit(0.0)) <= MAX_DISTANCE))
         .drop("centre", "spread", "scale", *VECTOR)
     )
 
@@ -239,5 +239,5 @@ def keep_good(docs: DataFrame) -> DataFrame:
     counted = whole.select(
         "doc", *[F.col(f"doc.{g}").alias(g) for g in GROUP],
         *[c.alias(n) for n, c in text_counts(F.col("doc.text")).items()])
-    clean = stored(counted.drop("doc").where(~base_failed()).withColumns(vector()).select(*GROUP, *VECTOR))
-    return judge(counted, fit(clean)).where("kept").select("doc.*")
+    clean = stored(counted.drop("doc")).where(~base_failed()).withColumns(vector())
+    return judge(computed(counted), fit(clean)).where("kept").select("doc.*")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.common import map_arrow, stored
+from fxledger.llm.common import computed, map_arrow, stored
 from fxledger.llm.components import connected_components
 
 SHINGLE = 4
@@ -223,4 +223,4 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     whole = docs.select(F.struct("*").alias("doc"), fingerprint(F.col("text")).alias("print"))
     groups = stored(near_duplicates(stored(whole.select("doc.doc_id", "print"))))
     first = F.col("doc.doc_id").eqNullSafe(F.col("component_id"))
-    return whole.join(groups, "print").where(first).dropDuplicates(["component"]).select("doc.*")
+    return computed(whole).join(groups, "print").where(first).dropDuplicates(["component"]).select("doc.*")

@@ -24,7 +24,7 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # white space, so a text may be cut there: white space stays with what follows.
 SAFE_PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
-MEMO_PIECES = 400_000
+MEMO_PIECES = 150_000
 MEMO_PIECE_CHARS = 64
 
 
