@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the very end: $ would also match before a last line break.
 # A quote time as landed: date, a space or 'T', time, and 1 to 6 fraction digits.
-QUOTE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+QUOTE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # A plain or scientific decimal number, or the words NaN / Infinity / Inf in
 # any case, optionally padded with white space.
-NUMBER_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|[+-]?inf|[+-]?infinity))\s*$"
+NUMBER_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|[+-]?inf|[+-]?infinity))\s*\z"
 # A submitted amount or rate: optional '-', 1 to 12 digits, optional 1 to 8 decimals.
-PLAIN_DECIMAL_PATTERN = r"^-?\d{1,12}(\.\d{1,8})?$"
+PLAIN_DECIMAL_PATTERN = r"^-?\d{1,12}(\.\d{1,8})?\z"
 # A file name written by the feed: KEY (one '_'), '_', 20 digits, '.json'.
-FEED_FILE_PATTERN = r"^([^_]*_[^_]*)_(\d{20})\.json$"
+FEED_FILE_PATTERN = r"^([^_]*_[^_]*)_(\d{20})\.json\z"
 
 # Microsecond and millisecond stamps used in file names and high-water marks.
 MICRO_STAMP = "yyyyMMddHHmmssSSSSSS"

@@ -25,19 +25,24 @@ def parse_provider_payloads(responses: DataFrame) -> DataFrame:
 
     The body is parsed once, as a map of its top-level keys to their raw
     values (a nested object stays JSON text); only the small quote object is
-    parsed again for its rate.  A body that is not a JSON object gives a null
-    map.
+    parsed again for its rate.  A body that is not one strict JSON object (text
+    after it or single quotes, say) gives a null map, and a quote that is not an
+    object has no rate.
     """
-    fields = F.from_json(F.col("body"), MapType(StringType(), StringType()))
+    parsed = F.try_parse_json("body")
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    fields = F.when(parsed.isNotNull() & alone, F.from_json(F.col("body"), MapType(StringType(), StringType())))
+    quote_kind = F.schema_of_variant(F.try_variant_get(parsed, f"$['{QUOTE_KEY}']", "variant"))
     typed = responses.select(
-        F.col("pair").alias("symbol"), "fetched_at", "http_status", fields.alias("fields")
+        F.col("pair").alias("symbol"), "fetched_at", "http_status", fields.alias("fields"),
+        quote_kind.startswith("OBJECT").alias("quote_is_object"),
     )
 
     def has(k: str) -> Column:
         return F.coalesce(F.map_contains_key("fields", k), F.lit(False))
 
     quote = F.element_at("fields", F.lit(QUOTE_KEY))
-    rate = parse_rate(F.get_json_object(quote, f"$['{RATE_KEY}']"))
+    rate = F.when(F.col("quote_is_object"), parse_rate(F.get_json_object(quote, f"$['{RATE_KEY}']")))
     rate_ok = F.coalesce(rate.isNotNull() & is_finite(rate), F.lit(False))
     outcome = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fxledger.operators.rates import usable
 
-CURRENCY_CODE = r"^[A-Z]{3}$"
+CURRENCY_CODE = r"^[A-Z]{3}\z"
 
 
 def _rule(df: DataFrame, rule: str, *cols: str | Column) -> DataFrame:

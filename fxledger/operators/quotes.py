@@ -126,6 +126,17 @@ def unprocessed_files(files: DataFrame, marks: DataFrame) -> DataFrame:
     return joined.where(keep).select("file_name")
 
 
+def is_unprocessed(file_name: Column, marks: dict[str, str]) -> Column:
+    """The condition of :func:`unprocessed_files` for marks that are known beforehand.
+
+    ``marks`` maps file-name keys to 17-digit stamps.
+    """
+    key, stamp = feed_file_parts(file_name)
+    pairs = [F.lit(x) for pair in marks.items() for x in pair]
+    mark = F.element_at(F.create_map(*pairs), key) if pairs else F.lit(None).cast("string")
+    return key.isNull() | mark.isNull() | (stamp >= mark)
+
+
 def file_name_mismatches(raw: DataFrame) -> DataFrame:
     """Landed records whose file name differs from the name their content implies."""
     typed = typed_quotes(raw)

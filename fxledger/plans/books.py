@@ -146,6 +146,8 @@ def refresh_investor_lots(
     ``(investor_id, symbol, position_date, amount)`` order.  The surviving
     and new lots are written together as new versions of both tables.
     """
+    known = store.read("investor").select(F.col("id").alias("investor_id"))
+    allocations = allocations.join(known, "investor_id", "left_semi")
     positions = store.read("investor_position")
     fx_rows = store.read("fx_spot_position")
     report, kept_positions, kept_fx = B.delete_positions(

@@ -14,8 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxledger.functions.timeutil import wall_time
 from fxledger.operators import quotes as Q
-from fxledger.sources.raw_files import list_quote_files, read_raw_quotes
+from fxledger.sources.raw_files import read_raw_quotes
 from fxledger.sources.store import TableStore
 
 RATES = "spot_rates"
@@ -49,7 +50,7 @@ def new_quote_batch(typed: DataFrame, stored: DataFrame) -> tuple[DataFrame, Dat
     oldest = valid.agg(F.min("date")).first()[0]
     if oldest is None:
         return batch, rejected
-    recent = stored.where(F.col("date") >= F.lit(oldest))
+    recent = stored.where(F.col("date") >= wall_time(oldest))
     return Q.new_quotes(batch, recent), rejected
 
 
@@ -93,19 +94,13 @@ def ingest_quotes(spark: SparkSession, uri: str, store: TableStore, load_id: str
     return load_quotes(read_raw_quotes(spark, uri), store, load_id)
 
 
-def files_to_read(files: DataFrame, marks: DataFrame) -> DataFrame:
-    """Files at or past their symbol's high-water mark (and files of any other name)."""
-    return files.join(Q.unprocessed_files(files.select("file_name"), marks), "file_name", "left_semi")
-
-
 def ingest_new_files(spark: SparkSession, uri: str, store: TableStore, load_id: str) -> LoadReport:
     """Incremental load: read only files at or past each symbol's high-water mark.
 
-    Files are listed by name without being opened; the names kept are handed
-    to the JSON reader (Spark's file index holds the same list on the driver
-    for any scan), so skipped files are never read.
+    The marks, one for each symbol, become a condition on the file name, so
+    Spark never opens the files that are skipped.
     """
-    marks = Q.high_water_marks(_stored_without(store, load_id))
-    keep = files_to_read(list_quote_files(spark, uri), marks)
-    paths = [r.path for r in keep.select("path").collect()]
-    return load_quotes(read_raw_quotes(spark, paths), store, load_id)
+    marks = Q.high_water_marks(_stored_without(store, load_id)).where("last_processed is not null")
+    oldest = marks.groupBy("symbol_key").agg(F.min("last_processed")).where("symbol_key is not null")
+    wanted = Q.is_unprocessed(F.col("_metadata.file_name"), dict(map(tuple, oldest.collect())))
+    return load_quotes(read_raw_quotes(spark, uri, wanted), store, load_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fxledger.session import materialize
 from fxledger.sources.store import TableStore
@@ -15,10 +16,20 @@ def save_valuation(
 
     Readers reach lots through headers, so a reader never sees a snapshot
     whose header is missing, and a header is written only after all of its
-    lines.  Rows whose id is already stored (by an earlier run at the same
-    time) are dropped, and a retried load replaces its own partition, so a
-    rerun adds nothing.  Returns the stored headers of this load.
+    lines.  An investor has one snapshot for each valuation time: where another
+    load has stored it, the new header and its lines are dropped.  Lines whose
+    id is already stored (left by a run that broke off) are kept as they are,
+    and a retried load replaces its own partition, so a rerun adds nothing.
+    Returns the stored headers of this load.
     """
+    snapshot = ["investor_id", "valuation_date"]
+    earlier = store.read("portfolio_valuation", without_load=load_id)
+    header = materialize(header.join(earlier.select(*snapshot), snapshot, "left_anti"))
+    rows = materialize(rows.join(header.select(F.col("id").alias("portfolio_valuation_id")),
+                                 "portfolio_valuation_id", "left_semi"))
+    details = details.join(rows.select(F.col("id").alias("position_valuation_id")),
+                           "position_valuation_id", "left_semi")
+
     def fresh(df: DataFrame, table: str, key: str) -> DataFrame:
         earlier = store.read(table, without_load=load_id).select(key)
         # Computed before the write: the load being replaced is also read here.

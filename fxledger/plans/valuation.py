@@ -132,7 +132,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     moved again.  The explicit count keeps AQE from folding the partitions
     back into a few.
     """
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "")
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     if not setting.isdigit():
         return df.repartition(*keys)
     return df.repartition(int(setting), *keys)
@@ -287,8 +287,9 @@ def value_and_store(
 ) -> Valuation:
     """Value every book and store the run (details, lot rows, then headers).
 
-    The load id is derived from ``as_of``, so a rerun at the same time
-    replaces its own rows and, finding the same ids stored, adds nothing.
+    The load id is derived from ``as_of`` and the investors valued, so a rerun
+    replaces its own rows, and valuing other investors at the same time adds
+    theirs.
     """
     from fxledger.plans.storage import save_valuation
 
@@ -296,6 +297,7 @@ def value_and_store(
     investors = investor.select(F.col("id").alias("investor_id")).distinct()
     result = value_books(investors, lots, market, as_of, max_age_hours, reuse_lots=True)
     header, rows, details = snapshot_tables(result, as_of)
-    load_id = "valuation-" + as_utc(as_of).strftime("%Y%m%dT%H%M%S")
+    valued = header.agg(F.count("*"), F.sum(F.xxhash64("investor_id").cast("decimal(38,0)"))).first()
+    load_id = f"valuation-{as_utc(as_of):%Y%m%dT%H%M%S%f}-{valued[0]}-{int(abs(valued[1] or 0)):x}"
     save_valuation(header, rows, details, store, load_id)
     return result

@@ -144,6 +144,9 @@ TABLES: dict[str, StructType] = {
     "allocations": ALLOCATIONS,
 }
 
+# Tables that only loads write; an earlier snapshot of the data has none.
+WRITTEN_TABLES = ["quote_rejects", "position_rejects"]
+
 # Tables a database-to-files export copies.
 STORED_TABLES = [
     "investor",

@@ -8,7 +8,7 @@ feed wrote, and nothing is cast before validation.  Paths are any Hadoop URI
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger import schemas
@@ -28,20 +28,19 @@ def _reader(spark: SparkSession):
     )
 
 
-def read_raw_quotes(spark: SparkSession, uri: str | list[str]) -> DataFrame:
+def read_raw_quotes(spark: SparkSession, uri: str | list[str], wanted: Column | None = None) -> DataFrame:
     """Every record of every ``*.json`` file under ``uri``, as text, with its file name.
 
-    An empty folder gives no rows and no error.
+    An empty folder gives no rows; a path that does not exist is an error.
+    ``wanted`` is a condition on ``_metadata.file_name``; files that fail it
+    are not opened.
     """
     paths = [uri] if isinstance(uri, str) else list(uri)
     if not paths:
         return spark.createDataFrame([], _raw_schema())
-    try:
-        df = _reader(spark).json(paths)
-    except Exception as err:  # an empty folder has no files to infer anything from
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], _raw_schema())
-        raise
+    df = _reader(spark).json(paths)
+    if wanted is not None:
+        df = df.where(wanted)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"), "symbol", "date", "rate"
     )
@@ -53,23 +52,6 @@ def _raw_schema():
     return StructType(schemas.RAW_QUOTES.fields[0:4])
 
 
-def list_quote_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Paths and names of the ``*.json`` files under ``uri``, without reading them."""
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", JSON_FILES)
-            .option("recursiveFileLookup", "true")
-            .load(uri)
-        )
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "path string, file_name string")
-        raise
-    # Selecting only the path keeps the file contents unread.
-    return files.select("path", F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"))
-
-
 def quote_records(quotes: DataFrame) -> DataFrame:
     """Typed quotes ``(symbol, date, rate)`` as the text fields of landed records."""
     return quotes.select(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fxledger import schemas
-from fxledger.sources.tables import conform, table_path
+from fxledger.sources.tables import conform, read_table
 
 LOAD_ID = "load_id"
 
@@ -40,39 +40,30 @@ class TableStore:
     def _schema(self, name: str) -> StructType:
         return schemas.TABLES[name]
 
-    def _read_or_none(self, path: str, schema: StructType | None) -> DataFrame | None:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        try:
-            return reader.parquet(path)
-        except AnalysisException:
-            return None
-
     def appended(self, name: str) -> DataFrame:
-        """Rows appended under the root, with their ``load_id``."""
+        """Rows appended under the root, with their ``load_id``; none before the first load."""
         schema = StructType(self._schema(name).fields + [StructField(LOAD_ID, StringType(), True)])
-        df = self._read_or_none(self.path(name), schema)
-        if df is None:
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
-        return df
 
     def read(self, name: str, without_load: str | None = None) -> DataFrame:
         """The whole table: base rows plus appended rows, in the declared schema.
 
         ``without_load`` leaves out the rows of one load, giving the table as
         it was before that load (used to make a retried load idempotent).
+        The base must hold the table, unless only jobs of this library write it.
         """
         own = self.appended(name)
         if without_load is not None:
             own = own.where(F.col(LOAD_ID) != without_load)
         own = own.drop(LOAD_ID)
-        if self.base is None:
-            return own
-        base = self._read_or_none(table_path(self.base, name), None)
-        if base is None:
+        if self.base is None or name in schemas.WRITTEN_TABLES:
             return own
-        return conform(base, name).unionByName(own)
+        return conform(read_table(self.spark, self.base, name), name).unionByName(own)
 
     def write_load(self, df: DataFrame, name: str, load_id: str) -> None:
         """Store ``df`` as load ``load_id`` of table ``name``, replacing any earlier try."""

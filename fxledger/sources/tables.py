@@ -7,6 +7,7 @@ ABFS/WASB), so the same code reads a laptop copy and a cluster warehouse.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger import schemas
@@ -22,12 +23,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     Known tables are read with their declared schema (no inference, and a
     file of another type fails the read instead of a later step); column
     pruning and filters reach the Parquet scan, so callers select only what
-    they use.
+    they use.  A table that is not there is an error.
     """
     reader = spark.read
     if name in schemas.TABLES:
         reader = reader.schema(schemas.TABLES[name])
-    return reader.parquet(table_path(location, name))
+    try:
+        return reader.parquet(table_path(location, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return reader.parquet(f"{location.rstrip('/')}/{name}")
 
 
 def read_jdbc_table(
