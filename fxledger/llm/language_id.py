@@ -25,8 +25,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 15
 SMOOTHING = 0.5
-FLUSH_WORDS = 200_000
-MEMO_WORDS = 200_000
+FLUSH_WORDS = 500_000
+MEMO_WORDS = 600_000
 ROUNDS = 12
 
 

@@ -127,7 +127,11 @@ class FrameReader:
 def _memo(tokenizer_json: str) -> PieceMemo:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return PieceMemo(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    return PieceMemo(encode)
 
 
 def write_token_files(

@@ -24,7 +24,7 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # white space, so a text may be cut there: white space stays with what follows.
 SAFE_PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
-MEMO_PIECES = 150_000
+MEMO_PIECES = 500_000
 MEMO_PIECE_CHARS = 64
 
 
@@ -35,21 +35,23 @@ class PieceMemo(dict):
     afresh at ``MEMO_PIECES`` pieces, and long pieces are never kept.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.asarray(self._encode(piece), dtype="<u4").tobytes()
-        if len(piece) <= MEMO_PIECE_CHARS:
-            if len(self) >= MEMO_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
     def encode_text(self, text: str | None) -> bytes:
         """All ids of ``text`` in order; none for null."""
-        return b"".join(map(self.__getitem__, SAFE_PIECE.findall(text or "")))
+        pieces = SAFE_PIECE.findall(text or "")
+        new = [p for p in dict.fromkeys(pieces) if p not in self]
+        for piece, ids in zip(new, self._encode(new) if new else [], strict=True):
+            self[piece] = np.asarray(ids, dtype="<u4").tobytes()
+        encoded = b"".join(map(self.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > MEMO_PIECE_CHARS:
+                del self[piece]
+        if len(self) >= MEMO_PIECES:
+            self.clear()
+        return encoded
 
 
 def read_ranks(path: str) -> bytes:
@@ -64,7 +66,7 @@ def encoding(rank_file: bytes) -> tuple[tiktoken.Encoding, PieceMemo]:
     bpe = tiktoken.Encoding(
         "local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    return bpe, PieceMemo(bpe.encode_ordinary)
+    return bpe, PieceMemo(lambda pieces: list(map(bpe.encode_ordinary, pieces)))
 
 
 def encode(text: Column, rank_path: str) -> Column:
