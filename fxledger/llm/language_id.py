@@ -8,77 +8,92 @@ how many languages the document really has.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 
-LETTERS = re.compile(r"[^\W\d_]+")
-ORDERS = (1, 2, 3)
-BUCKETS = 1 << 15
+BUCKET_BITS = 15
+BUCKETS = 1 << BUCKET_BITS
 SMOOTHING = 0.5
-FLUSH_WORDS = 500_000
-MEMO_WORDS = 600_000
 ROUNDS = 12
+# Odd multipliers that mix one, two or three neighbouring characters into a bucket.
+MIXERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
-def buckets_of(word: str) -> np.ndarray:
-    """Buckets of a word's character n-grams, with its start and end marked."""
-    marked = f"<{word[:200]}>"
-    return np.array(
-        [xxhash.xxh32_intdigest(marked[i:i + n]) % BUCKETS
-         for n in ORDERS for i in range(len(marked) - n + 1)],
-        np.int64,
-    )
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool, 0x110000)
+
 
+def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the character n-grams in ``text``, and where each word starts among them.
 
-def words_of(text: str | None) -> list[str]:
-    """Runs of letters in lower case."""
-    return LETTERS.findall(text.lower()) if text else []
+    Words are runs of letters in lower case. There is a column for each letter
+    and one for the start of each word, with the buckets of the one, two and
+    three characters from there; none of them reaches past the word's end mark.
+    What would is in bucket ``BUCKETS``.
+    """
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "<u4")
+    letter = letters()[codes]
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]
+    marked = np.zeros(np.count_nonzero(kept) + 3, np.uint32)
+    marked[1:-2] = (codes * letter)[kept]
+    # A text that ends in a letter needs a closing mark; any other has it already.
+    size = len(marked) - (2 if len(letter) and letter[-1] else 3)
+    one, two, three = marked[:size], marked[1:size + 1], marked[2:size + 2]
+    mixed = np.empty((3, size), np.uint32)
+    mixed[0] = one
+    mixed[1] = one + two * MIXERS[1] + MIXERS[2]
+    mixed[2] = mixed[1] + three * MIXERS[2] + MIXERS[1]
+    mixed ^= mixed >> np.uint32(15)
+    mixed *= MIXERS[0]
+    mixed >>= np.uint32(32 - BUCKET_BITS)
+    mixed[2, two == 0] = BUCKETS
+    return mixed, np.flatnonzero(one == 0)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of n-gram buckets: a row for each bucket, a column for each language."""
+    """Log-probabilities of n-gram buckets: a row for each language, a column for each bucket.
+
+    A last column of zeros stands for n-grams that do not count.
+    """
 
     languages: list[str]
     log_p: np.ndarray
 
+    def word_scores(self, text: str | None) -> np.ndarray:
+        """Log-likelihood of each word of ``text`` (columns) under each language (rows)."""
+        grams, starts = ngrams(text)
+        if not len(starts):
+            return np.empty((len(self.languages), 0))
+        return np.array([np.add.reduceat(p.take(grams).sum(axis=0), starts) for p in self.log_p])
+
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """N-gram counts of every document that has a language: ``lang``, ``bucket``, ``n``.
 
-    Each task counts words first and n-grams once for each different word, so
-    what is shuffled has at most one row for each language, bucket and task.
+    Each task adds up its own documents, so what is shuffled has at most one
+    row for each language, bucket and task.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: dict[str, np.ndarray] = {}
-        words: dict[str, Counter] = {}
-
-        def fold() -> None:
-            for lang, seen in words.items():
-                total = grams.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                for word, n in seen.items():
-                    np.add.at(total, buckets_of(word), n)
-            words.clear()
-
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words.setdefault(lang, Counter()).update(words_of(text))
-                if sum(map(len, words.values())) > FLUSH_WORDS:
-                    fold()
-        fold()
+                total = grams.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
+                total += np.bincount(ngrams(text)[0].ravel(), minlength=BUCKETS + 1)
         for lang, total in grams.items():
-            used = np.flatnonzero(total)
+            used = np.flatnonzero(total[:BUCKETS])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(total[used])],
                 ["lang", "bucket", "n"],
@@ -102,38 +117,38 @@ def fit(docs: DataFrame) -> LanguageModel:
     table[counts["bucket"].to_numpy(np.int64), counts["lang"].map(at).to_numpy(np.int64)] += (
         counts["n"].to_numpy()
     )
-    return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
+    log_p = np.append(np.log(table / table.sum(axis=0)), np.zeros((1, len(languages))), axis=0)
+    return LanguageModel(languages, np.ascontiguousarray(log_p.T, np.float32))
 
 
-def mixture(log_p: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, float]:
+def mixture(log_p: np.ndarray) -> tuple[np.ndarray, float]:
     """Shares of the languages in one document, and the log-likelihood they reach.
 
-    ``log_p`` has a row for each different word and a column for each language,
-    ``n`` how often each word occurs.
+    ``log_p`` has a row for each language and a column for each word.
     """
-    top = log_p.max(axis=1, keepdims=True)
+    top = log_p.max(axis=0)
     p = np.exp(log_p - top)
-    share = np.full(p.shape[1], 1 / p.shape[1])
-    if p.shape[1] > 1:
+    share = np.full(len(p), 1 / len(p), p.dtype)
+    if len(p) > 1:
         for _ in range(ROUNDS):
-            share = share * ((n / (p @ share)) @ p) / n.sum()
-    return share, float(n @ (np.log(p @ share) + top[:, 0]))
+            share = share * (p @ (1 / (share @ p))) / p.shape[1]
+    return share, float((np.log(share @ p) + top).sum(dtype=np.float64))
 
 
-def choose(log_p: np.ndarray, n: np.ndarray) -> tuple[int, float]:
-    """The main language of a document (a column of ``log_p``) and its share of the words.
+def choose(log_p: np.ndarray) -> tuple[int, float]:
+    """The main language of a document (a row of ``log_p``) and its share of the words.
 
     Languages are taken in order of their share in the full mixture. One more
     is accepted while it raises the log-likelihood by more than half the log of
     the word count, which is the Bayesian information criterion's penalty.
     """
-    share, best = mixture(log_p, n)
+    share, best = mixture(log_p)
     order = np.argsort(-share, kind="stable")
-    penalty = 0.5 * np.log(n.sum()) + 1e-6
-    size, reached = 1, float(n @ log_p[:, order[0]])
+    penalty = 0.5 * np.log(log_p.shape[1]) + 1e-6
+    size, reached = 1, float(log_p[order[0]].sum(dtype=np.float64))
     shares = np.ones(1)
     while size < len(order) and best - reached > penalty:
-        wider, likelihood = mixture(log_p[:, order[:size + 1]], n)
+        wider, likelihood = mixture(log_p[order[:size + 1]])
         if likelihood - reached <= penalty:
             break
         size, reached, shares = size + 1, likelihood, wider
@@ -141,29 +156,6 @@ def choose(log_p: np.ndarray, n: np.ndarray) -> tuple[int, float]:
     return int(order[main]), float(shares[main])
 
 
-class WordScores(dict):
-    """Row of each word met so far in a growing table of log-likelihoods by language."""
-
-    def __init__(self, model: LanguageModel):
-        super().__init__()
-        self.model = model
-        self.rows = np.empty((1024, len(model.languages)), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        k = self[word] = len(self)
-        if k == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.empty_like(self.rows)])
-        self.rows[k] = self.model.log_p[buckets_of(word)].sum(axis=0)
-        return k
-
-    def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self) > MEMO_WORDS:
-            self.clear()
-        rows, n = np.unique(np.fromiter(map(self.__getitem__, words), np.int64, len(words)),
-                            return_counts=True)
-        return self.rows[rows].astype(np.float64), n.astype(np.float64)
-
-
 def predict(text: Column, model: LanguageModel) -> Column:
     """``struct<lang, score>`` of each whole text.
 
@@ -173,21 +165,15 @@ def predict(text: Column, model: LanguageModel) -> Column:
     """
 
     @F.arrow_udf("struct<lang:string,score:double>")
-    def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scores = WordScores(model)
-        for texts in batches:
-            langs, values = [], []
-            for text in texts.to_pylist():
-                words = words_of(text)
-                if words and model.languages and any(map(str.isalpha, text)):
-                    lang, share = choose(*scores.of(words))
-                    langs.append(model.languages[lang])
-                    values.append(min(1.0, share))
-                else:
-                    langs.append(UNDETERMINED)
-                    values.append(0.0)
-            yield pa.StructArray.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(values, pa.float64())], ["lang", "score"]
-            )
+    def best(texts: pa.Array) -> pa.Array:
+        langs, values = [], []
+        for text in texts.to_pylist():
+            words = model.word_scores(text) if model.languages else np.empty((0, 0))
+            lang, share = choose(words) if words.size else (None, 0.0)
+            langs.append(UNDETERMINED if lang is None else model.languages[lang])
+            values.append(min(1.0, share))
+        return pa.StructArray.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(values, pa.float64())], ["lang", "score"]
+        )
 
     return best(text)

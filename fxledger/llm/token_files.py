@@ -14,8 +14,9 @@ decompresses only the documents it wants.
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -29,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from fxledger.llm.tokenization import PieceMemo
+from fxledger.llm.tokenization import WHITE
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
@@ -39,6 +40,15 @@ ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 
 ROWS_A_BATCH = 2_000
 
+# Texts are cut where no match of a byte-level split pattern can run across:
+# from letters to punctuation or digits, and from anything visible to white space.
+_LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0400-\u0481\u048a-\u052f"
+SAFE_PIECE = re.compile(
+    rf" ?[{_LETTERS}]+(?=[{WHITE}!-@\[-`{{-~]|\Z)|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
+)
+MEMO_PIECES = 500_000
+MEMO_PIECE_CHARS = 64
+
 
 @dataclass(frozen=True)
 class TokenFile:
@@ -123,6 +133,32 @@ class FrameReader:
         return data
 
 
+class PieceMemo(dict):
+    """Ids (little-endian unsigned 32-bit, as bytes) of the pieces met so far.
+
+    Words repeat, so most pieces of a text are looked up. Bounded: it starts
+    afresh at ``MEMO_PIECES`` pieces, and long pieces are never kept.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        super().__init__()
+        self._encode = encode
+
+    def encode_text(self, text: str | None) -> bytes:
+        """All ids of ``text`` in order; none for null."""
+        pieces = SAFE_PIECE.findall(text or "")
+        new = [p for p in dict.fromkeys(pieces) if p not in self]
+        for piece, ids in zip(new, self._encode(new) if new else [], strict=True):
+            self[piece] = np.asarray(ids, dtype="<u4").tobytes()
+        encoded = b"".join(map(self.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > MEMO_PIECE_CHARS:
+                del self[piece]
+        if len(self) >= MEMO_PIECES:
+            self.clear()
+        return encoded
+
+
 @lru_cache(maxsize=2)
 def _memo(tokenizer_json: str) -> PieceMemo:
     tokenizer = Tokenizer.from_str(tokenizer_json)

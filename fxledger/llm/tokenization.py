@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,39 +18,11 @@ SPLIT_PATTERN = (
 )
 
 # Every character with the Unicode property White_Space.
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No match of a byte-level split pattern runs from a visible character into
-# white space, so a text may be cut there: white space stays with what follows.
-SAFE_PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-
-MEMO_PIECES = 500_000
-MEMO_PIECE_CHARS = 64
-
-
-class PieceMemo(dict):
-    """Ids (little-endian unsigned 32-bit, as bytes) of the pieces met so far.
-
-    Words repeat, so most pieces of a text are looked up. Bounded: it starts
-    afresh at ``MEMO_PIECES`` pieces, and long pieces are never kept.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        super().__init__()
-        self._encode = encode
-
-    def encode_text(self, text: str | None) -> bytes:
-        """All ids of ``text`` in order; none for null."""
-        pieces = SAFE_PIECE.findall(text or "")
-        new = [p for p in dict.fromkeys(pieces) if p not in self]
-        for piece, ids in zip(new, self._encode(new) if new else [], strict=True):
-            self[piece] = np.asarray(ids, dtype="<u4").tobytes()
-        encoded = b"".join(map(self.__getitem__, pieces))
-        for piece in new:
-            if len(piece) > MEMO_PIECE_CHARS:
-                del self[piece]
-        if len(self) >= MEMO_PIECES:
-            self.clear()
-        return encoded
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# No match of the split pattern runs from a visible character into white space,
+# so a long text may be cut there: white space stays with what follows.
+LONG_TEXT = 100_000
+SAFE_PART = re.compile(rf"[\s\S]{{{LONG_TEXT}}}[{WHITE}]*[^{WHITE}]*|[\s\S]+")
 
 
 def read_ranks(path: str) -> bytes:
@@ -60,13 +31,19 @@ def read_ranks(path: str) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def encoding(rank_file: bytes) -> tuple[tiktoken.Encoding, PieceMemo]:
+def encoding(rank_file: bytes) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content, kept for the life of the process."""
     ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines()) if t}
-    bpe = tiktoken.Encoding(
+    return tiktoken.Encoding(
         "local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    return bpe, PieceMemo(lambda pieces: list(map(bpe.encode_ordinary, pieces)))
+
+
+def encode_text(bpe: tiktoken.Encoding, text: str | None) -> bytes:
+    """All ids of ``text`` in order, long texts part by part; none for null."""
+    return b"".join(
+        np.array(bpe.encode_ordinary(part), "<u4").tobytes() for part in SAFE_PART.findall(text or "")
+    )
 
 
 def encode(text: Column, rank_path: str) -> Column:
@@ -80,8 +57,8 @@ def encode(text: Column, rank_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        _, memo = encoding(rank_file)
-        return pa.array([memo.encode_text(t) for t in texts.to_pylist()], pa.binary())
+        bpe = encoding(rank_file)
+        return pa.array([encode_text(bpe, t) for t in texts.to_pylist()], pa.binary())
 
     return ids(text)
 
@@ -95,7 +72,7 @@ def decode(ids: Column, rank_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def raw(values: pa.Array) -> pa.Array:
-        bpe, _ = encoding(rank_file)
+        bpe = encoding(rank_file)
         return pa.array(
             [None if v is None else bpe.decode_bytes(np.frombuffer(v, "<u4").tolist())
              for v in values.to_pylist()],

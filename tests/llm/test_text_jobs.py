@@ -94,7 +94,7 @@ def test_token_digests(spark, tables):
 
     from fxledger.llm.tokenization import SPLIT_PATTERN, encoding, read_ranks
 
-    ranks = encoding(read_ranks(jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")))[0]._mergeable_ranks
+    ranks = encoding(read_ranks(jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")))._mergeable_ranks
     whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     expected = []
     for doc_id, text in texts():
