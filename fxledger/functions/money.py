@@ -23,21 +23,21 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(20,8)"
 TOTAL = "decimal(30,8)"
-# A double rate held as the decimal of its shortest form: 8 integer digits and
-# 24 decimals, enough for any rate from 1e-7 to 1e8.
-RATE = "decimal(32,24)"
+# A double rate held as the decimal of its shortest form: 12 integer digits, as
+# many as money has, and 24 decimals, enough for any rate from 1e-7.
+RATE = "decimal(36,24)"
 # Limb base of the exact products.
 BASE = 10**16
 
 
 def exact_rate(rate: Column) -> Column:
-    """A double rate as the decimal of its shortest decimal form."""
-    return rate.cast(RATE)
+    """A double rate as the decimal of its shortest decimal form; null from 1e12 up."""
+    return rate.try_cast(RATE)
 
 
 def round_money(x: Column) -> Column:
-    """Round half away from zero to 8 places as ``decimal(20,8)``."""
-    return F.round(x, 8).cast(MONEY)
+    """Round half away from zero to 8 places as ``decimal(20,8)``; null if it does not fit."""
+    return F.round(x, 8).try_cast(MONEY)
 
 
 def with_lot_values(
@@ -56,9 +56,10 @@ def with_lot_values(
     are propagated with exact decimal remainders, and the rounding looks at
     the first discarded limb.  ``amount x rate x usd_rate`` is therefore
     exact for every ``decimal(20,8)`` amount and every rate of at most 24
-    decimals below 1e8 (any double of at least 1e-7).  The work is spread
-    over small projections; each intermediate is used twice, so Spark keeps
-    the projections apart and evaluates every intermediate once.
+    decimals below 1e12 (any double of at least 1e-7).  A rate or result that
+    is too large for its type is null.  The work is spread over small
+    projections; each intermediate is used twice, so Spark keeps the
+    projections apart and evaluates every intermediate once.
     """
     one_e8 = F.lit(10**8).cast("decimal(9,0)")
     base = F.lit(BASE).cast("decimal(17,0)")
@@ -69,14 +70,14 @@ def with_lot_values(
         return ((x - x % base) / base).cast("decimal(38,0)")
 
     def limbs(x: Column, name: str) -> list[Column]:
-        # x >= 0 with at most 24 decimals and below 1e8: x * 1e24 = hi * 1e16 + lo.
-        y = (x * one_e8).cast("decimal(38,20)")
-        hi = F.floor(y).cast("decimal(17,0)")
+        # x >= 0 with at most 24 decimals and below 1e12: x * 1e24 = hi * 1e16 + lo.
+        y = (x * one_e8).cast("decimal(36,16)")
+        hi = F.floor(y).cast("decimal(20,0)")
         lo = ((y - hi) * base).cast("decimal(17,0)")
         return [hi.alias(f"{name}1"), lo.alias(f"{name}0")]
 
     rate_dec = exact_rate(F.col(rate))
-    move = (rate_dec - F.col(entry_rate).cast(RATE)).cast(RATE)
+    move = (rate_dec - F.col(entry_rate).cast(RATE)).try_cast(RATE)
     amt = F.col(amount).cast(MONEY)
     a_abs = F.abs(amt)
     a1 = F.floor(a_abs / one_e8).cast("decimal(5,0)")
@@ -113,17 +114,20 @@ def with_lot_values(
         *[c for k in ("v", "p") for c in (
             F.col(f"_{k}p0").cast("decimal(17,0)").alias(f"_{k}p0"),
             (F.col(f"_{k}s1") % base).cast("decimal(17,0)").alias(f"_{k}p1"),
-            (F.col(f"_{k}t2") + div(F.col(f"_{k}s1"))).cast("decimal(21,0)").alias(f"_{k}p2"),
+            (F.col(f"_{k}t2") + div(F.col(f"_{k}s1"))).cast("decimal(25,0)").alias(f"_{k}p2"),
         )],
     )
     # v = p * u: only the top and the first discarded limb matter for rounding.
+    # Upper limbs that overflow belong to results far too large: they turn null.
     s4 = s3.select(
         *keep, "current_rate", "_neg_a", "_neg_m",
         *[c for k in ("v", "p") for c in (
             (F.col(f"_{k}p0") * F.col("_u0")).alias(f"_{k}w0"),
             (F.col(f"_{k}p1") * F.col("_u0") + F.col(f"_{k}p0") * F.col("_u1")).alias(f"_{k}w1"),
-            (F.col(f"_{k}p2") * F.col("_u0") + F.col(f"_{k}p1") * F.col("_u1")).cast("decimal(38,0)").alias(f"_{k}w2"),
-            (F.col(f"_{k}p2") * F.col("_u1")).alias(f"_{k}w3"),
+            F.try_add(
+                F.try_multiply(F.col(f"_{k}p2"), F.col("_u0")), F.col(f"_{k}p1") * F.col("_u1")
+            ).alias(f"_{k}w2"),
+            F.try_multiply(F.col(f"_{k}p2"), F.col("_u1")).alias(f"_{k}w3"),
         )],
     )
     s5 = s4.select(
@@ -137,7 +141,7 @@ def with_lot_values(
     s6 = s5.select(
         *keep, "current_rate", "_neg_a", "_neg_m",
         *[c for k in ("v", "p") for c in (
-            (F.col(f"_{k}w2") + div(F.col(f"_{k}x1"))).cast("decimal(38,0)").alias(f"_{k}x2"),
+            F.try_add(F.col(f"_{k}w2"), div(F.col(f"_{k}x1"))).alias(f"_{k}x2"),
             f"_{k}w3",
         )],
     )
@@ -145,8 +149,8 @@ def with_lot_values(
     def rounded(k: str, negative: Column) -> Column:
         x2 = F.col(f"_{k}x2")
         up = F.when(x2 % base >= half, F.lit(1)).otherwise(F.lit(0))
-        # q counts units of 1e-8; anything from 1e20 units up overflows the result.
-        q = (F.col(f"_{k}w3") + div(x2) + up).cast("decimal(21,0)")
+        # q counts units of 1e-8; from 1e20 units up the result does not fit.
+        q = F.try_add(F.col(f"_{k}w3"), div(x2) + up).try_cast("decimal(20,0)")
         signed = F.when(negative, -q).otherwise(q)
         return (signed * F.lit(Decimal("0.00000001"))).cast(MONEY)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxledger.operators.valuation import fx_positions
 from fxledger.sources.tables import read_table
@@ -20,6 +21,9 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.location, name)
 
-    def lots(self) -> DataFrame:
-        """Flat FX spot lots of the stored positions."""
-        return fx_positions(self.investor_position, self.fx_spot_position)
+    def lots(self, investor_ids: list[int] | None = None) -> DataFrame:
+        """Flat FX spot lots of the stored positions, of all investors or of chosen ones."""
+        positions = self.investor_position
+        if investor_ids is not None:
+            positions = positions.where(F.col("investor_id").isin(investor_ids))
+        return fx_positions(positions, self.fx_spot_position)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxledger.jobs import defaults as D
 from fxledger.jobs.common import Tables
@@ -10,9 +11,12 @@ from fxledger.operators import valuation as V
 from fxledger.plans import valuation as PV
 
 
-def _run(spark: SparkSession, tables_dir: str, as_of, max_age_hours) -> tuple[Tables, PV.Valuation]:
+def _run(
+    spark: SparkSession, tables_dir: str, as_of, max_age_hours, investor_ids: list[int] | None = None
+) -> tuple[Tables, PV.Valuation]:
     t = Tables(spark, tables_dir)
-    return t, PV.value_portfolios(t.investor, t.lots(), t.spot_rates, as_of, max_age_hours)
+    investors = t.investor if investor_ids is None else t.investor.where(F.col("id").isin(investor_ids))
+    return t, PV.value_portfolios(investors, t.lots(investor_ids), t.spot_rates, as_of, max_age_hours)
 
 
 def _market(spark: SparkSession, tables_dir: str, as_of) -> tuple[Tables, PV.MarketData]:
@@ -26,10 +30,17 @@ def _lots(t: Tables) -> DataFrame:
 
 
 def value_portfolios(
-    spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME, max_age_hours=D.MAX_AGE_HOURS
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=D.VALUATION_TIME,
+    max_age_hours=D.MAX_AGE_HOURS,
+    investor_ids: list[int] | None = None,
 ) -> DataFrame:
-    """Status, lot count and dollar totals of every investor's book."""
-    return _run(spark, tables_dir, as_of, max_age_hours)[1].summary
+    """Status, lot count and dollar totals of every investor's book, or of chosen investors' books.
+
+    The choice reaches the scan of the positions, so only chosen lots are valued.
+    """
+    return _run(spark, tables_dir, as_of, max_age_hours, investor_ids)[1].summary
 
 
 def valuation_status(

@@ -22,7 +22,7 @@ from fxledger.functions import money
 from fxledger.functions.timeutil import MICROS_PER_HOUR, wall_time
 
 # Valuation statuses, in the order the checks run; the first failing check wins.
-STATUS_ORDER = ["missing_rate", "stale_rate", "missing_conversion", "stale_conversion"]
+STATUS_ORDER = ["missing_rate", "stale_rate", "missing_conversion", "stale_conversion", "out_of_range"]
 NO_POSITIONS = "no_positions"
 OK = "ok"
 
@@ -120,7 +120,10 @@ def price_positions(
 
 
 def value_positions(priced: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Market value and unrealized P&L in dollars, exact, rounded once to 8 places."""
+    """Market value and unrealized P&L in dollars, exact, rounded once to 8 places.
+
+    Amounts of 1e12 or more do not fit and are null.
+    """
     by = list(by or [])
     return money.with_lot_values(
         priced, "position_amount", "current_rate", "entry_rate", "usd_rate", keep=[*by, "id", "investor_id"]
@@ -139,8 +142,10 @@ def assess_lots(
 
     One pass over the lots: left joins to the (broadcast) latest quotes by
     exact symbol and dollar rates by quote currency.  ``rate_issue`` is 1
-    (missing quote) or 2 (stale quote); ``conversion_issue`` is 3 (no dollar
-    quote) or 4 (stale dollar quote); both are null when fine.  Value, P&L and
+    (missing quote), 2 (stale quote) or 5 (a rate, value or P&L of 1e12 or
+    more, which money columns cannot hold and leave null);
+    ``conversion_issue`` is 3 (no dollar quote) or 4 (stale dollar quote); both
+    are null when fine.  Value, P&L and
     the rounded ``current_rate`` are filled for every lot with both rates
     (``priced``), whatever the investor's status.
     """
@@ -179,9 +184,16 @@ def assess_lots(
     )
     # Null rates give null values; the money columns are built in their own
     # projections (see money.with_lot_values), never inside a CASE branch.
-    return money.with_lot_values(
+    valued = money.with_lot_values(
         flagged, "position_amount", "rate_double", "entry_rate", "usd_rate", keep=flagged.columns
     )
+    known = F.col("priced") & F.col("position_amount").isNotNull() & F.col("entry_rate").isNotNull()
+    held = (
+        F.col("current_rate").isNotNull()
+        & F.col("market_value_usd").isNotNull()
+        & F.col("unrealized_pnl_usd").isNotNull()
+    )
+    return valued.withColumn("rate_issue", F.coalesce("rate_issue", F.when(known & ~held, F.lit(5))))
 
 
 def book_status(investors: DataFrame, assessed: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ updates) produce a new version of a table beside the one being read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -107,14 +106,8 @@ def append_positions(requests: DataFrame, store: TableStore, as_of: datetime | s
     return lots
 
 
-@dataclass
-class Rewrite:
-    report: DataFrame
-    paths: dict[str, str]
-
-
-def delete_positions(chosen: DataFrame, store: TableStore) -> Rewrite:
-    """Remove chosen investors' lots unless valued; write survivors to new versions."""
+def delete_positions(chosen: DataFrame, store: TableStore) -> DataFrame:
+    """Remove chosen investors' lots from the store unless valued; report what was done."""
     report, positions, fx = B.delete_positions(
         chosen,
         store.read("investor_position"),
@@ -122,29 +115,26 @@ def delete_positions(chosen: DataFrame, store: TableStore) -> Rewrite:
         store.read("position_valuation").select("position_id"),
     )
     report = materialize(report)
-    paths = {
-        "investor_position": store.write_new(positions, "investor_position"),
-        "fx_spot_position": store.write_new(fx, "fx_spot_position"),
-    }
-    return Rewrite(report, paths)
+    store.rewrite({"investor_position": positions, "fx_spot_position": fx})
+    return report
 
 
-def upsert_investors(changes: DataFrame, store: TableStore, as_of: datetime | str) -> Rewrite:
-    """Apply ``(id, full_name)`` changes; write the result as a new version of the table."""
+def upsert_investors(changes: DataFrame, store: TableStore, as_of: datetime | str) -> DataFrame:
+    """Apply ``(id, full_name)`` changes to the store's investors; return them all."""
     result = B.upsert_investors(store.read("investor"), changes, as_of)
-    path = store.write_new(result, "investor")
-    return Rewrite(store.spark.read.parquet(path), {"investor": path})
+    store.rewrite({"investor": result})
+    return store.read("investor")
 
 
 def refresh_investor_lots(
     allocations: DataFrame, store: TableStore, as_of: datetime | str, n: int = 3
-) -> Rewrite:
+) -> DataFrame:
     """Replace allocated investors' lots with lots opened at the newest quotes.
 
     An investor any of whose lots is already valued is ``blocked`` and keeps
     their book.  New lots get ids after the greatest stored position id, in
     ``(investor_id, symbol, position_date, amount)`` order.  The surviving
-    and new lots are written together as new versions of both tables.
+    and new lots become the store's current ones together.
     """
     known = store.read("investor").select(F.col("id").alias("investor_id"))
     allocations = allocations.join(known, "investor_id", "left_semi")
@@ -161,16 +151,14 @@ def refresh_investor_lots(
     numbered = number_rows(opened, ["investor_id", "symbol", "position_date", "position_amount"], "k")
     lots = materialize(numbered.withColumn("id", F.lit(top_id) + F.col("k")).drop("k"))
     generic, fx = B.position_rows(lots, as_of)
-    paths = {
-        "investor_position": store.write_new(kept_positions.unionByName(generic), "investor_position"),
-        "fx_spot_position": store.write_new(kept_fx.unionByName(fx), "fx_spot_position"),
-    }
+    store.rewrite({
+        "investor_position": kept_positions.unionByName(generic),
+        "fx_spot_position": kept_fx.unionByName(fx),
+    })
     opened_count = lots.groupBy("investor_id").agg(F.count(F.lit(1)).alias("opened_lots"))
-    out = report.join(opened_count, "investor_id", "left").select(
+    return report.join(opened_count, "investor_id", "left").select(
         "investor_id",
         F.when(F.col("status") == "deleted", F.lit("refreshed")).otherwise(F.col("status")).alias("status"),
         "removed_lots",
         F.coalesce("opened_lots", F.lit(0)).cast("long").alias("opened_lots"),
     )
-    return Rewrite(out, paths)
-

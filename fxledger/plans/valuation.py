@@ -251,7 +251,8 @@ def snapshot_tables(result: Valuation, as_of: datetime | str, created_at: dateti
 
     Ids are hashes of natural keys: the header of ``(investor, as_of)`` and a
     lot row of ``(header, position)``.  A rerun at the same ``as_of`` yields
-    the same ids.
+    the same ids.  A total of 1e12 or more does not fit the header and is null
+    there; its lot rows add up to it.
     """
     when = instant(as_of)
     made = instant(created_at or as_of)
@@ -259,7 +260,7 @@ def snapshot_tables(result: Valuation, as_of: datetime | str, created_at: dateti
         valuation_ids(F.col("investor_id"), when).alias("id"),
         "investor_id",
         when.alias("valuation_date"),
-        F.col("total_value_usd").cast(money.MONEY).alias("total_value_usd"),
+        F.col("total_value_usd").try_cast(money.MONEY).alias("total_value_usd"),
         made.alias("created_at"),
     )
     lines = result.valued.select(

@@ -9,6 +9,11 @@ Appends are idempotent per *load*: rows of one load go to their own
 ``load_id`` partition, and rewriting a load replaces that partition only
 (dynamic partition overwrite).  A retried task, stage or micro-batch
 therefore never stores a row twice.
+
+Rewrites (deletes, upserts) write new folders and then name them in the table
+``versions``, in one file for all the tables they change.  From then on, such a
+table is read from its newest folder alone, and later loads are added there.
+One job at a time may rewrite a store.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from fxledger import schemas
 from fxledger.sources.tables import conform, read_table
 
 LOAD_ID = "load_id"
+VERSION = "number long, table string, folder string"
 
 
 class TableStore:
@@ -34,8 +40,24 @@ class TableStore:
         self.root = root.rstrip("/")
         self.base = base
 
+    def _read_or_empty(self, path: str, schema: StructType | str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _versions(self) -> DataFrame:
+        return self._read_or_empty(f"{self.root}/versions", VERSION)
+
+    def rewritten(self, name: str) -> str | None:
+        """The folder of the newest rewrite of a table, if there is one."""
+        newest = self._versions().where(F.col("table") == name).agg(F.max_by("folder", "number")).first()
+        return newest[0]
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{self.rewritten(name) or name}"
 
     def _schema(self, name: str) -> StructType:
         return schemas.TABLES[name]
@@ -43,12 +65,7 @@ class TableStore:
     def appended(self, name: str) -> DataFrame:
         """Rows appended under the root, with their ``load_id``; none before the first load."""
         schema = StructType(self._schema(name).fields + [StructField(LOAD_ID, StringType(), True)])
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+        return self._read_or_empty(self.path(name), schema)
 
     def read(self, name: str, without_load: str | None = None) -> DataFrame:
         """The whole table: base rows plus appended rows, in the declared schema.
@@ -61,7 +78,7 @@ class TableStore:
         if without_load is not None:
             own = own.where(F.col(LOAD_ID) != without_load)
         own = own.drop(LOAD_ID)
-        if self.base is None or name in schemas.WRITTEN_TABLES:
+        if self.base is None or name in schemas.WRITTEN_TABLES or self.rewritten(name):
             return own
         return conform(read_table(self.spark, self.base, name), name).unionByName(own)
 
@@ -80,12 +97,17 @@ class TableStore:
         """The rows stored by one load."""
         return self.appended(name).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
-    def write_new(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` as a new version of ``name`` beside the store; return its path.
+    def rewrite(self, tables: dict[str, DataFrame]) -> None:
+        """Make each frame the whole content of its table, for all of them at once.
 
-        Used for rewrites (deletes, upserts): the new version never goes over
-        the table being read.
+        The frames may read the tables they replace: those folders stay as they are.
         """
-        path = f"{self.root}/{name}__v{uuid.uuid4().hex[:10]}"
-        conform(df, name).write.mode("errorifexists").parquet(path)
-        return path
+        run = f"rewrite-{uuid.uuid4().hex[:10]}"
+        number = (self._versions().agg(F.max("number")).first()[0] or 0) + 1
+        changed = []
+        for name, df in tables.items():
+            folder = f"{name}__{run}"
+            conform(df, name).write.parquet(f"{self.root}/{folder}/{LOAD_ID}={run}")
+            changed.append((number, name, folder))
+        listed = self.spark.createDataFrame(changed, VERSION).coalesce(1)
+        listed.write.mode("append").parquet(f"{self.root}/versions")

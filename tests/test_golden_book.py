@@ -28,6 +28,7 @@ RATES = [
     ("CHF/USD", "2024-01-10 08:00:00", 1.176),
     ("USD/CHF", "2024-01-10 09:00:00", 0.85),
     ("NZD/USD", "2024-01-10 09:00:00", None),
+    ("XAU/USD", "2024-01-10 09:00:00", 1e40),
 ]
 
 LOTS = [
@@ -42,6 +43,9 @@ LOTS = [
     (9, 6, "EUR/CHF", "10000", "0.92"),
     (10, 7, "EUR/USD", "0", "1.1"),
     (11, 8, "EUR/USD", "0.000002", "1.105"),
+    (12, 10, "XAU/USD", "1", "2000"),
+    (13, 10, "EUR/USD", "999999999999", "1.1"),
+    (14, 11, "EUR/USD", "2", "200000000"),
 ]
 
 
@@ -61,7 +65,7 @@ def run(spark):
         F.col("amount").cast("decimal(20,8)").alias("position_amount"),
         F.col("entry").cast("decimal(20,8)").alias("entry_rate"),
     )
-    investors = spark.range(1, 10).withColumnRenamed("id", "id")
+    investors = spark.range(1, 12).withColumnRenamed("id", "id")
     return value_portfolios(investors, lots, rates, AS_OF)
 
 
@@ -77,6 +81,8 @@ def test_statuses(run):
         7: ("ok", []),
         8: ("ok", []),
         9: ("no_positions", []),
+        10: ("out_of_range", ["EUR/USD", "XAU/USD"]),
+        11: ("ok", []),
     }
 
 
@@ -89,7 +95,8 @@ def test_lot_values(run):
     assert got[9] == (D("10941.17647059"), D("117.64705882"))
     assert got[10] == (D("0E-8"), D("0E-8"))
     assert got[11] == (D("0.00000221"), D("-0.00000001"))
-    assert 4 not in got and 5 not in got
+    assert got[14] == (D("2.20500000"), D("-399999997.79500000"))
+    assert not got.keys() & {4, 5, 12, 13}
 
 
 def test_totals(run):

@@ -70,8 +70,10 @@ def test_refresh_replaces_only_unvalued_books(spark):
     allocations = spark.read.parquet(f"{base}/allocations.parquet")
     before = spark.read.parquet(f"{base}/investor_position.parquet")
     result = refresh_investor_lots(allocations, store, AS_OF)
-    report = {r.investor_id: r for r in result.report.collect()}
-    after = spark.read.parquet(result.paths["investor_position"])
+    report = {r.investor_id: r for r in result.collect()}
+    after = store.read("investor_position")
+    assert store.read("fx_spot_position").join(after, F.col("position_id") == F.col("id")).where(
+        F.col("id") > before.agg(F.max("id")).first()[0]).count() == sum(r.opened_lots for r in report.values())
     refreshed = {i for i, r in report.items() if r.status == "refreshed"}
     blocked = {i for i, r in report.items() if r.status == "blocked"}
     assert refreshed and report.keys() == refreshed | blocked
@@ -107,3 +109,22 @@ def test_submit_positions_books_once(spark):
     assert all(second[k] == "skipped" for k in accepted)
     for table in ("investor", "investor_position", "fx_spot_position"):
         assert store.load(table, "two").count() == 0
+
+
+def test_rewrites_take_effect_and_later_loads_add_to_them(spark):
+    from fxledger.plans.books import delete_positions, register_investors, upsert_investors
+
+    base = table_dirs()[0]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
+    first = store.read("investor").orderBy("id").first()
+    change = spark.createDataFrame([(first.id, "Renamed Investor")], "id long, full_name string")
+    before = store.read("investor").count()
+    upsert_investors(change, store, AS_OF)
+    assert store.read("investor").where(F.col("id") == first.id).first().full_name == "Renamed Investor"
+    names = spark.createDataFrame([("Renamed Investor",), ("Another Investor",)], "full_name string")
+    register_investors(names, store, AS_OF, "later")
+    assert store.read("investor").count() == before + 1
+    everyone = store.read("investor").select(F.col("id").alias("investor_id"))
+    removed = sum(r.removed_lots for r in delete_positions(everyone, store).collect())
+    base_lots = spark.read.parquet(f"{base}/investor_position.parquet").count()
+    assert removed > 0 and store.read("investor_position").count() == base_lots - removed

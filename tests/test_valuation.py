@@ -197,3 +197,10 @@ def test_approx_reports_within_bounds(spark, tables_dir):
         exact, lots = holders[row.symbol]
         assert row.lot_count == lots
         assert abs(row.holders_estimate - len(exact)) <= 0.05 * len(exact)
+
+
+def test_chosen_investors_get_the_values_they_have_among_all(spark):
+    everyone = {r.investor_id: tuple(r) for r in jobs.value_portfolios(spark, table_dirs()[0]).collect()}
+    chosen = sorted(everyone)[:3]
+    some = jobs.value_portfolios(spark, table_dirs()[0], investor_ids=chosen)
+    assert {r.investor_id: tuple(r) for r in some.collect()} == {i: everyone[i] for i in chosen}
