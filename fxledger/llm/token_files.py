@@ -48,6 +48,9 @@ SAFE_PIECE = re.compile(
 )
 MEMO_PIECES = 500_000
 MEMO_PIECE_CHARS = 64
+LEADING_SPACE = re.compile(rf" [^{WHITE}]")
+PIECES_A_CALL = 200
+GROUP_CHARS = 500_000
 
 
 @dataclass(frozen=True)
@@ -133,41 +136,80 @@ class FrameReader:
         return data
 
 
-class PieceMemo(dict):
+class PieceMemo:
     """Ids (little-endian unsigned 32-bit, as bytes) of the pieces met so far.
 
     Words repeat, so most pieces of a text are looked up. Bounded: it starts
     afresh at ``MEMO_PIECES`` pieces, and long pieces are never kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        super().__init__()
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
-
-    def encode_text(self, text: str | None) -> bytes:
-        """All ids of ``text`` in order; none for null."""
-        pieces = SAFE_PIECE.findall(text or "")
-        new = [p for p in dict.fromkeys(pieces) if p not in self]
-        for piece, ids in zip(new, self._encode(new) if new else [], strict=True):
-            self[piece] = np.asarray(ids, dtype="<u4").tobytes()
-        encoded = b"".join(map(self.__getitem__, pieces))
+        self._known: dict[str, bytes] = {}
+
+    def encode_texts(self, texts: list[str | None]) -> list[bytes]:
+        """All ids of each text in order; none for null. New pieces are encoded in one call."""
+        cut = [SAFE_PIECE.findall(text or "") for text in texts]
+        known = self._known
+        new = list(set().union(*cut).difference(known))
+        known.update(zip(new, self._encode(new), strict=True))
+        encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
         for piece in new:
             if len(piece) > MEMO_PIECE_CHARS:
-                del self[piece]
-        if len(self) >= MEMO_PIECES:
-            self.clear()
+                del known[piece]
+        if len(known) >= MEMO_PIECES:
+            known.clear()
         return encoded
 
 
+def joined_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Encode pieces many at a time, as one text, and cut the ids where the pieces end.
+
+    No match of the split pattern runs from a visible character into a space,
+    so pieces that start with one space can follow each other. The others are
+    encoded singly. A byte-level token has a character for each of its bytes,
+    which tells where a piece ends among the ids.
+    """
+    sizes = np.zeros(max(tokenizer.get_vocab().values(), default=-1) + 1, np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        sizes[i] = len(token)
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        follows = [LEADING_SPACE.match(p) is not None for p in pieces]
+        joined = [p for p, f in zip(pieces, follows, strict=True) if f]
+        groups = ["".join(joined[k:k + PIECES_A_CALL]) for k in range(0, len(joined), PIECES_A_CALL)]
+        ids = np.concatenate([np.empty(0, "<u4"), *ids_of(groups)])
+        ends = np.cumsum([len(p.encode()) for p in joined])
+        cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()
+        data = ids.tobytes()
+        parts = iter([data[i:j] for i, j in zip([0, *cuts], cuts, strict=False)])
+        single = iter(ids_of([p for p, f in zip(pieces, follows, strict=True) if not f]))
+        return [next(parts) if f else next(single).tobytes() for f in follows]
+
+    return encode
+
+
 @lru_cache(maxsize=2)
 def _memo(tokenizer_json: str) -> PieceMemo:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    return PieceMemo(joined_encoder(tokenizer))
 
-    def encode(pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return PieceMemo(encode)
+def in_groups(texts: list[str | None]) -> Iterator[slice]:
+    """Consecutive texts of about ``GROUP_CHARS`` characters together; a longer text is a group."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= GROUP_CHARS:
+            yield slice(start, i + 1)
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))
 
 
 def write_token_files(
@@ -193,13 +235,14 @@ def write_token_files(
         name = f"{root}/tokens-{run}-{task.partitionId():06d}-{task.taskAttemptId()}.zst"
         writer, total = None, 0
         for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if writer is None:
-                    store.create_dir(root, recursive=True)
-                    writer = FrameWriter(store.open_output_stream(f"{name}.part"))
-                ids = memo.encode_text(text) + end
-                writer.add(doc_id, ids)
-                total += len(ids) // 4
+            if writer is None and len(batch):
+                store.create_dir(root, recursive=True)
+                writer = FrameWriter(store.open_output_stream(f"{name}.part"))
+            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            for group in in_groups(texts):
+                for doc_id, ids in zip(doc_ids[group], memo.encode_texts(texts[group]), strict=True):
+                    writer.add(doc_id, ids + end)
+                    total += len(ids) // 4 + 1
         if writer:
             writer.finish()
             writer.out.close()

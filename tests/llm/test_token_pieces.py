@@ -22,11 +22,19 @@ WHOLE = Tokenizer.from_str(TOKENIZER_JSON)
 WHOLE.encode_special_tokens = True
 
 
-@settings(deadline=None, max_examples=500)
-@given(TEXTS)
-def test_pieces_of_token_files(text):
-    ids = token_files._memo(TOKENIZER_JSON).encode_text(text)
-    assert np.frombuffer(ids, "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
+@settings(deadline=None, max_examples=60)
+@given(st.lists(TEXTS))
+def test_pieces_of_token_files(texts):
+    fresh = token_files.PieceMemo(token_files.joined_encoder(WHOLE))
+    for memo in (fresh, token_files._memo(TOKENIZER_JSON)):
+        ids = [np.frombuffer(i, "<u4").tolist() for i in memo.encode_texts(texts)]
+        assert ids == [WHOLE.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@given(st.lists(st.none() | TEXTS))
+def test_groups_hold_every_text_once(texts):
+    groups = list(token_files.in_groups(texts))
+    assert [t for g in groups for t in texts[g]] == texts
 
 
 @settings(deadline=None, max_examples=500)
