@@ -12,11 +12,18 @@ from fxledger.plans import valuation as PV
 
 
 def _run(
-    spark: SparkSession, tables_dir: str, as_of, max_age_hours, investor_ids: list[int] | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of,
+    max_age_hours,
+    investor_ids: list[int] | None = None,
+    reuse_lots: bool = False,
 ) -> tuple[Tables, PV.Valuation]:
     t = Tables(spark, tables_dir)
     investors = t.investor if investor_ids is None else t.investor.where(F.col("id").isin(investor_ids))
-    return t, PV.value_portfolios(investors, t.lots(investor_ids), t.spot_rates, as_of, max_age_hours)
+    run = PV.value_portfolios(
+        investors, t.lots(investor_ids), t.spot_rates, as_of, max_age_hours, reuse_lots)
+    return t, run
 
 
 def _market(spark: SparkSession, tables_dir: str, as_of) -> tuple[Tables, PV.MarketData]:
@@ -89,7 +96,7 @@ def pnl_report(
     spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME, max_age_hours=D.MAX_AGE_HOURS
 ) -> DataFrame:
     """One line per lot of fully valued books, P&L as a share of value."""
-    return V.pnl_report(_run(spark, tables_dir, as_of, max_age_hours)[1].valued)
+    return V.pnl_report(_run(spark, tables_dir, as_of, max_age_hours, reuse_lots=True)[1].valued)
 
 
 def top_investors_by_value(
@@ -110,8 +117,7 @@ def blocking_market_data(
 def symbol_exposure(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME) -> DataFrame:
     """Holders, lots, net/gross amounts and priced dollar value per symbol."""
     t, m = _market(spark, tables_dir, as_of)
-    lots = _lots(t)
-    return V.symbol_exposure(lots, V.value_positions(V.price_positions(lots, m.latest, m.usd)))
+    return V.symbol_exposure(V.assess_lots(_lots(t), m.latest, m.usd, as_of))
 
 
 def approx_pnl_quantiles(spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME) -> DataFrame:
@@ -139,4 +145,15 @@ def pnl_by_symbol(
     spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME, max_age_hours=D.MAX_AGE_HOURS
 ) -> DataFrame:
     """Dollar value and P&L of every fully valued book, broken down by symbol."""
-    return V.pnl_by_symbol(_run(spark, tables_dir, as_of, max_age_hours)[1].valued)
+    return V.pnl_by_symbol(_run(spark, tables_dir, as_of, max_age_hours, reuse_lots=True)[1].valued)
+
+
+def quote_freshness(
+    spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME, max_age_hours=D.MAX_AGE_HOURS
+) -> DataFrame:
+    """How old each symbol's newest quote is, and how many blocked books hold the symbol."""
+    t = Tables(spark, tables_dir)
+    market = PV.market_data(t.spot_rates, as_of)
+    investors = t.investor.select(F.col("id").alias("investor_id")).distinct()
+    status = PV.value_books(investors, t.lots(), market, as_of, max_age_hours).status
+    return V.quote_freshness(t.spot_rates, t.lots(), market.latest, status, as_of)

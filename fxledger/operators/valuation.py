@@ -72,22 +72,17 @@ def required_market_data(lots: DataFrame, by: list[str] | None = None) -> DataFr
 
 def missing_rates(lots: DataFrame, latest: DataFrame) -> DataFrame:
     """Per investor, held symbols with no usable quote (exact symbol only)."""
-    held = lots.select("investor_id", "symbol").distinct()
-    return held.join(latest.select("symbol"), "symbol", "left_anti").select(
-        "investor_id", "symbol"
-    )
+    unmatched = lots.select("investor_id", "symbol").join(latest.select("symbol"), "symbol", "left_anti")
+    return unmatched.select("investor_id", "symbol").distinct()
 
 
 def missing_conversions(lots: DataFrame, usd: DataFrame) -> DataFrame:
     """Per investor, non-dollar quote currencies with no dollar quote either way."""
-    held = (
-        lots.where(F.col("quote_currency") != "USD")
-        .select("investor_id", F.col("quote_currency").alias("currency"))
-        .distinct()
-    )
-    return held.join(usd.select("currency"), "currency", "left_anti").select(
-        "investor_id", "currency"
+    held = lots.where(F.col("quote_currency") != "USD").select(
+        "investor_id", F.col("quote_currency").alias("currency")
     )
+    unmatched = held.join(usd.select("currency"), "currency", "left_anti")
+    return unmatched.select("investor_id", "currency").distinct()
 
 
 def price_positions(
@@ -322,26 +317,47 @@ def blocking_market_data(status: DataFrame) -> DataFrame:
     """How many investors each missing or stale symbol or currency blocks, per status."""
     return (
         status.where(~F.col("status").isin(OK, NO_POSITIONS))
-        .select("status", "investor_id", F.explode("offenders").alias("offender"))
-        .distinct()
+        .select("status", F.explode("offenders").alias("offender"))
         .groupBy("status", "offender")
         .agg(F.count(F.lit(1)).alias("investors"))
     )
 
 
-def symbol_exposure(lots: DataFrame, valued: DataFrame) -> DataFrame:
-    """Book-wide exposure per held symbol, with the dollar value of its priced lots."""
-    v = valued.select("id", "market_value_usd")
+def symbol_exposure(assessed: DataFrame) -> DataFrame:
+    """Book-wide exposure per held symbol, with the dollar value of its priced lots.
+
+    ``assessed`` holds every lot, priced or not (see :func:`assess_lots`).
+    """
+    return assessed.groupBy("symbol").agg(
+        F.countDistinct("investor_id").alias("holders"),
+        F.count(F.lit(1)).alias("lot_count"),
+        F.sum("position_amount").cast(money.TOTAL).alias("net_amount"),
+        F.sum(F.abs("position_amount")).cast(money.TOTAL).alias("gross_amount"),
+        F.sum("market_value_usd").cast(money.TOTAL).alias("priced_value_usd"),
+    )
+
+
+def quote_freshness(
+    rates: DataFrame, lots: DataFrame, latest: DataFrame, status: DataFrame, as_of: datetime | str | Column
+) -> DataFrame:
+    """Per stored or held symbol: the age of its newest usable quote, and the blocked books holding it.
+
+    ``status`` has a row per investor (see :func:`valuation_status`). A book
+    counts once for each symbol in it, whatever blocks it. Date and age are
+    null for a symbol without a usable quote.
+    """
+    stopped = status.where(F.col("status") != OK).select("investor_id")
+    held = lots.select("symbol", "investor_id").distinct()
+    blocked = held.join(stopped, "investor_id", "left_semi").groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("blocked_books")
+    )
+    symbols = rates.select("symbol").distinct().union(held.select("symbol")).distinct()
+    age = F.timestamp_diff("MICROSECOND", F.col("date"), as_of_column(as_of)) / F.lit(float(MICROS_PER_HOUR))
+    books = F.coalesce("blocked_books", F.lit(0))
     return (
-        lots.join(v, "id", "left")
-        .groupBy("symbol")
-        .agg(
-            F.countDistinct("investor_id").alias("holders"),
-            F.count(F.lit(1)).alias("lot_count"),
-            F.sum("position_amount").cast(money.TOTAL).alias("net_amount"),
-            F.sum(F.abs("position_amount")).cast(money.TOTAL).alias("gross_amount"),
-            F.sum("market_value_usd").cast(money.TOTAL).alias("priced_value_usd"),
-        )
+        symbols.join(latest.select("symbol", "date"), "symbol", "left")
+        .join(blocked, "symbol", "left")
+        .select("symbol", "date", age.alias("hours_old"), (books > 0).alias("blocked"), books.alias("blocked_books"))
     )
 
 

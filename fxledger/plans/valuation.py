@@ -144,11 +144,15 @@ def value_portfolios(
     rates: DataFrame,
     as_of: datetime | str,
     max_age_hours: float = 24,
+    reuse_lots: bool = False,
 ) -> Valuation:
-    """Value every investor of ``investor`` at ``as_of``; quotes after it are ignored."""
+    """Value every investor of ``investor`` at ``as_of``; quotes after it are ignored.
+
+    ``reuse_lots`` is for callers that need the lot lines (see :func:`value_books`).
+    """
     market = market_data(rates, as_of)
     investors = investor.select(F.col("id").alias("investor_id")).distinct()
-    return value_books(investors, lots, market, as_of, max_age_hours)
+    return value_books(investors, lots, market, as_of, max_age_hours, reuse_lots=reuse_lots)
 
 
 # ---------------------------------------------------------------- many moments
@@ -228,10 +232,9 @@ def end_of_day_valuations(
     investors = investor.select(F.col("id").alias("investor_id")).distinct().select(
         "investor_id", F.explode(days).alias("day")
     )
-    # Each lot is valued once per day: spread the lot-days evenly over the
-    # cluster (hash of day and lot id, so a large investor is not one task)
-    # instead of multiplying the work of each position-file task.
-    daily_lots = spread(lots.select("*", F.explode(days).alias("day")), "day", "id")
+    # Each lot is valued once per day. The lots are spread over the cluster
+    # before they are repeated, so each is shuffled once, not once per day.
+    daily_lots = spread(lots, "id").select("*", F.explode(days).alias("day"))
     result = value_books(investors, daily_lots, market, as_of, max_age_hours, by=["day"])
     return result.summary.select(
         "investor_id", "day", "status", "total_value_usd", "total_pnl_usd"

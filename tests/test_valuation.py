@@ -107,6 +107,41 @@ def test_end_of_day_valuations(spark, tables_dir):
     assert_same_rows(got, expected, "end_of_day_valuations")
 
 
+@DIRS
+def test_symbol_exposure(spark, tables_dir):
+    _, priced, _ = M.valuation(tables_dir, AS_OF)
+    found: dict = {}
+    for lot in M.lots(tables_dir):
+        holders, amounts, values = found.setdefault(lot["symbol"], (set(), [], []))
+        holders.add(lot["investor_id"])
+        amounts.append(lot["position_amount"])
+        if lot["id"] in priced:
+            values.append(M.value_lot(*priced[lot["id"]])[1])
+    expected = [
+        (s, len(h), len(a), sum(a), sum(map(abs, a)), sum(v) if v else None) for s, (h, a, v) in found.items()
+    ]
+    got = [tuple(r) for r in jobs.symbol_exposure(spark, tables_dir).collect()]
+    assert_same_rows(got, expected, "symbol_exposure")
+
+
+@DIRS
+def test_quote_freshness(spark, tables_dir):
+    status, _, _ = M.valuation(tables_dir, AS_OF)
+    rates = M.load(tables_dir, "spot_rates")
+    best = M.latest(rates, AS_OF)
+    holders: dict = {r["symbol"]: set() for r in rates}
+    for lot in M.lots(tables_dir):
+        blocked = status.get(lot["investor_id"], ("ok",))[0] != "ok"
+        holders.setdefault(lot["symbol"], set()).update([lot["investor_id"]] * blocked)
+    expected = []
+    for symbol, books in holders.items():
+        date = best[symbol][0] if symbol in best else None
+        hours = (AS_OF - date).total_seconds() / 3600 if date else None
+        expected.append((symbol, date, hours, bool(books), len(books)))
+    got = [tuple(r) for r in jobs.quote_freshness(spark, tables_dir).collect()]
+    assert_same_rows(got, expected, "quote_freshness")
+
+
 @DIRS
 def test_currency_exposure(spark, tables_dir):
     _, priced, _ = M.valuation(tables_dir, AS_OF)
