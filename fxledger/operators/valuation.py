@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from fxledger.functions import money
 from fxledger.functions.timeutil import MICROS_PER_HOUR, wall_time
+from fxledger.operators.skew import salted_join
 
 # Valuation statuses, in the order the checks run; the first failing check wins.
-STATUS_ORDER = ["missing_rate", "stale_rate", "missing_conversion", "stale_conversion", "out_of_range"]
+OUT_OF_RANGE = "out_of_range"
+STATUS_ORDER = ["missing_rate", "stale_rate", "missing_conversion", "stale_conversion", OUT_OF_RANGE]
 NO_POSITIONS = "no_positions"
+UNKNOWN_INVESTOR = "unknown_investor"
 OK = "ok"
 
 
@@ -44,7 +47,7 @@ def fx_positions(
         "id", "investor_id", "symbol", "position_date"
     )
     if investors is not None:
-        p = p.join(investors.select("investor_id").distinct(), "investor_id", "left_semi")
+        p = salted_join(p, investors.select("investor_id").distinct(), ["investor_id"], "left_semi", spread_by="id")
     fx = fx_position.select(
         F.col("position_id").alias("id"),
         "base_currency",

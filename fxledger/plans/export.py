@@ -1,6 +1,6 @@
 """Copying stored tables from a database (or another folder) into Parquet files.
 
-Each table is read in parallel: over JDBC in ranges of its numeric key (one
+Each table is read in parallel: over JDBC in ranges of its key or date (one
 connection and task per range), from files by Spark's own splits.  Rows are
 cast to the declared schema (decimals keep scale 8, times keep microseconds)
 and written one folder per table.  The copied count is checked against the
@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fxledger import schemas
 from fxledger.sources.tables import conform, read_jdbc_table, read_table
 
-# Key column of each stored table, used to split JDBC reads into ranges.
+# Column of each stored table that splits JDBC reads into ranges: a number or a time.
 TABLE_KEYS = {
     "investor": "id",
     "investor_position": "id",
@@ -26,7 +27,7 @@ TABLE_KEYS = {
     "portfolio_valuation": "id",
     "position_valuation": "id",
     "fx_spot_valuation_detail": "position_valuation_id",
-    "spot_rates": None,
+    "spot_rates": "date",
 }
 
 
@@ -44,16 +45,16 @@ class JdbcSource:
 def _source_table(spark: SparkSession, source: str | JdbcSource, name: str) -> DataFrame:
     if isinstance(source, str):
         return read_table(spark, source, name)
-    key = TABLE_KEYS.get(name)
-    table = source.table(name)
-    if key is None:
-        return spark.read.jdbc(source.url, table, properties=source.properties)
+    key, table = TABLE_KEYS[name], source.table(name)
     bounds = spark.read.jdbc(
         source.url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b", properties=source.properties
     ).first()
-    lo, hi = (bounds[0] or 0), (bounds[1] or 0)
-    # Rows with a null key fall in the first range with Spark's JDBC reader.
-    return read_jdbc_table(spark, source.url, table, key, int(lo), int(hi) + 1, source.partitions, source.properties)
+    if bounds["lo"] is None:
+        return spark.read.jdbc(source.url, table, properties=source.properties)
+    # The bounds only set the width of the ranges; rows beyond them, or with a
+    # null key, fall in the last or first range.
+    lo, hi = (str(b) if isinstance(b, datetime) else int(b) for b in bounds)
+    return read_jdbc_table(spark, source.url, table, key, lo, hi, source.partitions, source.properties)
 
 
 def export_table(spark: SparkSession, source: str | JdbcSource, name: str, target: str) -> tuple[str, int]:

@@ -9,18 +9,20 @@ any other.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions import money
-from fxledger.functions.timeutil import as_utc, instant, wall_time
+from fxledger.functions.timeutil import MICROS_PER_HOUR, as_utc, instant, wall_time
 from fxledger.operators import rates as R
 from fxledger.operators import valuation as V
 from fxledger.operators.skew import salted_join
+from fxledger.plans.storage import save_valuation
 from fxledger.session import BROADCAST_MAX_ROWS, materialize, materialize_counted
+from fxledger.sources.store import TableStore
 
 
 @dataclass
@@ -285,7 +287,7 @@ def value_and_store(
     investor: DataFrame,
     lots: DataFrame,
     rates: DataFrame,
-    store,
+    store: TableStore,
     as_of: datetime | str,
     max_age_hours: float = 24,
 ) -> Valuation:
@@ -295,13 +297,58 @@ def value_and_store(
     replaces its own rows, and valuing other investors at the same time adds
     theirs.
     """
-    from fxledger.plans.storage import save_valuation
-
     market = market_data(rates, as_of)
     investors = investor.select(F.col("id").alias("investor_id")).distinct()
     result = value_books(investors, lots, market, as_of, max_age_hours, reuse_lots=True)
+    store_run(result, store, as_of)
+    return result
+
+
+def store_run(result: Valuation, store: TableStore, as_of: datetime | str) -> None:
+    """Store the snapshots of a run under a load id of its time and its investors."""
     header, rows, details = snapshot_tables(result, as_of)
     valued = header.agg(F.count("*"), F.sum(F.xxhash64("investor_id").cast("decimal(38,0)"))).first()
     load_id = f"valuation-{as_utc(as_of):%Y%m%dT%H%M%S%f}-{valued[0]}-{int(abs(valued[1] or 0)):x}"
     save_valuation(header, rows, details, store, load_id)
-    return result
+
+
+def names_submitted(requests: DataFrame, until: datetime | str, hours: float = 24) -> DataFrame:
+    """Distinct investor names of the lots submitted in the hours up to ``until``."""
+    age = F.unix_micros(instant(until)) - F.unix_micros("submitted_at")
+    recent = requests.where((age >= 0) & (age < int(hours * MICROS_PER_HOUR)))
+    return recent.where(F.col("full_name").isNotNull()).select("full_name").distinct()
+
+
+def value_named_investors(
+    names: DataFrame, store: TableStore, as_of: datetime | str, max_age_hours: float = 24
+) -> DataFrame:
+    """Value the stored books of the investors named in ``names`` (``full_name``) and store them.
+
+    Only their lots are valued. One row per distinct name: the investor with
+    exactly that name (the least id, if several have it), status, lot count and
+    totals. Unknown names have the status ``unknown_investor``; a book whose
+    total does not fit the stored column is ``out_of_range`` and not stored.
+    """
+    asked = names.select("full_name").where(F.col("full_name").isNotNull()).distinct()
+    investor = store.read("investor").select("full_name", "id")
+    found = materialize(
+        asked.join(investor, "full_name", "left").groupBy("full_name").agg(F.min("id").alias("investor_id"))
+    )
+    chosen = found.select("investor_id").where(F.col("investor_id").isNotNull())
+    lots = V.fx_positions(store.read("investor_position"), store.read("fx_spot_position"), chosen)
+    market = market_data(store.read("spot_rates"), as_of)
+    result = value_books(chosen, lots, market, as_of, max_age_hours, reuse_lots=True)
+    fits = F.col("total_value_usd").try_cast(money.MONEY).isNotNull()
+    store_run(replace(result, totals=result.totals.where(fits)), store, as_of)
+    ok = F.col("status") == V.OK
+    return found.join(result.summary, "investor_id", "left").select(
+        "full_name",
+        "investor_id",
+        F.when(F.col("investor_id").isNull(), V.UNKNOWN_INVESTOR)
+        .when(ok & ~fits, V.OUT_OF_RANGE)
+        .otherwise(F.col("status"))
+        .alias("status"),
+        "position_count",
+        F.when(fits, F.col("total_value_usd")).alias("total_value_usd"),
+        F.when(fits, F.col("total_pnl_usd")).alias("total_pnl_usd"),
+    )

@@ -41,12 +41,12 @@ def read_jdbc_table(
     url: str,
     table: str,
     key: str,
-    lower: int,
-    upper: int,
+    lower: int | str,
+    upper: int | str,
     partitions: int,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read a database table in ``partitions`` parallel ranges of a numeric key.
+    """Read a database table in ``partitions`` parallel ranges of a number, or of a time given as text.
 
     Each range becomes one task with its own ``WHERE`` clause, so a large
     table is never read through a single connection.

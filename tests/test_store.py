@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -128,3 +128,34 @@ def test_rewrites_take_effect_and_later_loads_add_to_them(spark):
     removed = sum(r.removed_lots for r in delete_positions(everyone, store).collect())
     base_lots = spark.read.parquet(f"{base}/investor_position.parquet").count()
     assert removed > 0 and store.read("investor_position").count() == base_lots - removed
+
+
+def test_named_investors_are_valued_and_stored_once(spark):
+    from fxledger.plans.valuation import names_submitted, value_named_investors
+    from tests import valuation_model as M
+
+    base = table_dirs()[1]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
+    known = sorted((r["full_name"], r["id"]) for r in M.load(base, "investor"))
+    ids: dict = {}
+    for name, i in known:
+        ids.setdefault(name, i)
+    # Names made up for the test stand beside every other stored one.
+    chosen = [*list(ids)[::2], "No Such Investor", "No Such Investor", None]
+    _, _, summary = M.valuation(base, AS_OF.replace(tzinfo=None))
+    names = spark.createDataFrame([(n,) for n in chosen], "full_name string")
+    expected = {("No Such Investor", None, "unknown_investor", None, None, None)}
+    expected |= {(n, ids[n], *summary[ids[n]]) for n in chosen if n in ids}
+    headers = store.read("portfolio_valuation").count()
+    for _ in range(2):
+        got = [tuple(r) for r in value_named_investors(names, store, AS_OF).collect()]
+        assert len(got) == len(expected) and set(got) == expected
+        ok = {r[1] for r in expected if r[2] == "ok"}
+        stored = [r.investor_id for r in store.appended("portfolio_valuation").collect()]
+        assert ok and set(stored) <= ok and len(stored) == len(set(stored))
+        assert store.read("portfolio_valuation").count() == headers + len(stored)
+    requests = spark.read.parquet(f"{base}/position_requests.parquet")
+    since = M.naive(AS_OF) - timedelta(hours=24)
+    recent = {r["full_name"] for r in M.load(base, "position_requests")
+              if since < M.naive(r["submitted_at"]) <= M.naive(AS_OF)} - {None}
+    assert {r.full_name for r in names_submitted(requests, AS_OF).collect()} == recent
