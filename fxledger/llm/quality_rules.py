@@ -33,7 +33,7 @@ VECTOR = list(LEAST_SPREAD)
 BULK = 0.75
 BULK_QUANTILE = 5.385
 STEPS = 4
-# Smaller groups are estimated together, by language.
+# Smaller groups are judged by the estimates of a wider one.
 MIN_GROUP_ROWS = 100
 # Squared distance above which a document is rejected. Counts have longer tails
 # than normal data, so this is far beyond any usual chi-square quantile.
@@ -153,31 +153,60 @@ def _with_factor(moments: DataFrame) -> DataFrame:
     return moments.withColumn("spread", F.array(*factor))
 
 
-def fit(rows: DataFrame) -> DataFrame:
-    """Robust estimates for each language and source of ``rows`` (``lang``, ``source`` and the vector).
+# What estimates are made over, from narrow to wide.
+PAIR, SMALL_PAIRS, LANGUAGE, TABLE = range(4)
 
-    Returns a row for each pair in ``rows`` with ``centre``, ``spread`` and
-    ``scale``, which turns squared distances into chi-square ones. Pairs with
-    under ``MIN_GROUP_ROWS`` rows share the estimates of all such pairs of the
-    language; if those are too few as well, the columns are null and nothing is
-    an outlier.
+
+def _levels(rows: DataFrame) -> DataFrame:
+    """For each language and source: the ``level`` that judges it, and all that its rows ``feed``.
+
+    ``rows`` has ``clean``, whether a row counts for the estimates.
+    """
+    pairs = stored(rows.groupBy(*GROUP).agg(F.count_if("clean").alias("n")))
+    few = F.col("n") < MIN_GROUP_ROWS
+    langs = stored(pairs.groupBy("lang").agg(
+        F.sum("n").alias("n_lang"), F.sum(F.when(few, F.col("n"))).alias("n_small")))
+    rare = F.col("n_lang") < MIN_GROUP_ROWS
+    any_rare = not langs.where(rare).isEmpty()
+    too_few = F.coalesce(F.col("n_small") < MIN_GROUP_ROWS, F.lit(False))
+    level = F.when(~few, PAIR).when(~too_few, SMALL_PAIRS).when(~rare, LANGUAGE).otherwise(TABLE)
+    feeds = F.array_compact(F.array(
+        F.when(level <= SMALL_PAIRS, level), F.when(too_few & ~rare, LANGUAGE), F.when(F.lit(any_rare), TABLE)))
+    return stored(_same_group(pairs, bounded_broadcast(langs), ["lang"]).select(
+        *GROUP, level.alias("level"), feeds.alias("feeds")))
+
+
+def _with_keys(rows: DataFrame) -> DataFrame:
+    """Add what tells the groups of a ``level`` apart."""
+    return rows.withColumns({
+        "g_lang": F.when(F.col("level") < TABLE, F.col("lang")),
+        "g_source": F.when(F.col("level") == PAIR, F.col("source"))})
+
+
+def fit(counts: DataFrame) -> DataFrame:
+    """Robust estimates for each language and source of ``counts`` (``lang``, ``source`` and the counts).
+
+    Returns a row for each pair with ``centre``, ``spread`` and ``scale``, which
+    turns squared distances into chi-square ones. They rest on the rows that
+    pass the fixed limits. Pairs with under ``MIN_GROUP_ROWS`` of these share
+    the estimates of all such pairs of the language; if those are too few as
+    well, they take the estimates of the whole language, and in a rare language
+    those of the whole table, however small.
 
     The estimates start from medians and absolute deviations. Each step takes
     the share ``BULK`` of rows nearest to the last estimate and estimates again
     from these, which never raises the determinant of their covariance.
     """
-    pairs = rows.groupBy(*GROUP).count()
-    pairs = stored(pairs.select(
-        *GROUP, F.col("lang").alias("g_lang"),
-        F.when(F.col("count") >= MIN_GROUP_ROWS, F.struct("source")).alias("g_source")))
-    keys = ["g_lang", "g_source"]
-    rows = _same_group(rows.select(*GROUP, *VECTOR), bounded_broadcast(pairs), GROUP)
+    pairs = _levels(counts.select(*GROUP, (~base_failed()).alias("clean")))
+    keys = ["level", "g_lang", "g_source"]
+    clean = counts.where(~base_failed()).withColumns(vector()).select(*GROUP, *VECTOR)
+    rows = _same_group(clean, bounded_broadcast(pairs.drop("level")), GROUP)
+    rows = _with_keys(rows.withColumn("level", F.explode("feeds"))).select(*keys, *VECTOR)
 
     floors = list(LEAST_SPREAD.values())
-    middle = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), *[F.percentile_approx(v, 0.5).alias(f"m_{v}") for v in VECTOR])
-    middle = stored(middle.where(F.col("n") >= MIN_GROUP_ROWS))
-    away = _same_group(rows, bounded_broadcast(middle), keys).where("n is not null")
+    middle = stored(rows.groupBy(*keys).agg(
+        *[F.percentile_approx(v, 0.5).alias(f"m_{v}") for v in VECTOR]))
+    away = _same_group(rows, bounded_broadcast(middle), keys)
     size = len(VECTOR)
     estimate = away.groupBy(*keys).agg(
         F.array(*[F.first(f"m_{v}") for v in VECTOR]).alias("centre"),
@@ -188,7 +217,7 @@ def fit(rows: DataFrame) -> DataFrame:
     estimate = stored(estimate.select(*keys, "centre", F.array(*diagonal).alias("spread")))
 
     for _ in range(STEPS):
-        near = _distance(_same_group(rows, bounded_broadcast(estimate), keys)).where("centre is not null")
+        near = _distance(_same_group(rows, bounded_broadcast(estimate), keys))
         limit = near.groupBy(*keys).agg(F.percentile_approx("distance", BULK, 1000).alias("limit"))
         bulk = _same_group(near, bounded_broadcast(stored(limit)), keys).where("distance <= limit")
         moments = bulk.groupBy(*keys).agg(
@@ -197,26 +226,24 @@ def fit(rows: DataFrame) -> DataFrame:
               for i in range(size) for j in range(i + 1)])
         estimate = stored(_with_factor(moments).select(*keys, "centre", "spread"))
 
-    near = _distance(_same_group(rows, bounded_broadcast(estimate), keys)).where("centre is not null")
+    near = _distance(_same_group(rows, bounded_broadcast(estimate), keys))
     scale = near.groupBy(*keys).agg(F.percentile_approx("distance", BULK, 1000).alias("limit"))
     scale = scale.select(*keys, F.least(
         F.lit(1.0), BULK_QUANTILE / F.greatest(F.col("limit"), F.lit(1e-9))).alias("scale"))
-    known = _same_group(_same_group(pairs, estimate, keys), scale, keys)
+    known = _same_group(_same_group(_with_keys(pairs), estimate, keys), scale, keys)
     return stored(known.select(*GROUP, "centre", "spread", "scale"))
 
 
 def judge(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows with ``lang``, ``source`` and the counts.
 
-    ``distance`` is null where the group was too small to estimate; such rows
-    are judged by the fixed limits alone.
+    ``distance`` is null only where no row of the table passes the fixed limits.
     """
     rows = _distance(_same_group(rows.withColumns(vector()), bounded_broadcast(estimates), GROUP))
     return (
         rows.withColumn("distance", F.col("distance") * F.col("scale"))
         .withColumn("base_failed", base_failed())
-        .withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(
-            F.coalesce(F.col("distance"), F.lit(0.0)) <= MAX_DISTANCE))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE))
         .drop("centre", "spread", "scale", *VECTOR)
     )
 
@@ -229,8 +256,7 @@ def rate(docs: DataFrame) -> DataFrame:
     """
     counts = stored(docs.select("doc_id", *GROUP, F.col("text"))
                     .select("doc_id", *GROUP, *[c.alias(n) for n, c in text_counts(F.col("text")).items()]))
-    clean = counts.where(~base_failed()).withColumns(vector())
-    return judge(counts, fit(clean)).drop(*GROUP)
+    return judge(counts, fit(counts)).drop(*GROUP)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
@@ -239,5 +265,4 @@ def keep_good(docs: DataFrame) -> DataFrame:
     counted = whole.select(
         "doc", *[F.col(f"doc.{g}").alias(g) for g in GROUP],
         *[c.alias(n) for n, c in text_counts(F.col("doc.text")).items()])
-    clean = stored(counted.drop("doc")).where(~base_failed()).withColumns(vector())
-    return judge(computed(counted), fit(clean)).where("kept").select("doc.*")
+    return judge(computed(counted), fit(stored(counted.drop("doc")))).where("kept").select("doc.*")
