@@ -24,8 +24,11 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 GROUP = ["lang", "source"]
 
 # The least spread of each entry of the vector: smaller differences never count
-# as odd, even where a source has none of its own.
-LEAST_SPREAD = {"length": 0.05, "symbols": 0.02, "lines": 0.05, "repeats": 0.1}
+# as odd, even where a source has none of its own. Most texts have no symbols and
+# repeat nothing, so these cover the long tails of the few that do, and still let
+# each entry alone reject a text: from about 3 % symbols, 3 repeated lines in 100
+# words, or 42 % repeated words where others have none.
+LEAST_SPREAD = {"length": 0.05, "symbols": 0.04, "lines": 0.04, "repeats": 0.15}
 VECTOR = list(LEAST_SPREAD)
 
 # Share of a group's rows that the estimates rest on, and the chi-square
@@ -35,9 +38,9 @@ BULK_QUANTILE = 5.385
 STEPS = 4
 # Smaller groups are judged by the estimates of a wider one.
 MIN_GROUP_ROWS = 100
-# Squared distance above which a document is rejected. Counts have longer tails
-# than normal data, so this is far beyond any usual chi-square quantile.
-MAX_DISTANCE = 80.0
+# Squared distance above which a document is rejected: the 0.999 quantile of
+# chi-square with 4 degrees of freedom.
+MAX_DISTANCE = 18.467
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -29,3 +29,17 @@ def test_small_sources_and_rare_languages_are_judged(spark):
     found = judged(spark, good + junk + failed)
     assert all(r.distance is not None for r in found)
     assert [r.kept for r in found] == [True] * len(good) + [False] * (len(junk) + 1)
+
+
+def test_each_statistic_alone_rejects_an_extreme_document(spark):
+    good = clean(random.Random(2), 400, "en", "web")
+    extreme = [
+        ("en", "web", 300, 3000, 0, 0, 0),
+        ("en", "web", 300, 1500, 100, 0, 0),
+        ("en", "web", 300, 1500, 0, 15, 0),
+        ("en", "web", 300, 1500, 0, 0, 147),
+        ("en", "web", 300, 1500, 0, 10, 135),
+    ]
+    found = judged(spark, good + extreme)
+    assert not any(r.base_failed for r in found)
+    assert [r.kept for r in found] == [True] * len(good) + [False] * len(extreme)
