@@ -8,7 +8,9 @@ The corpus is too large for one automaton, or for sending all of them
 everywhere, so it is cut into reference shards by content. Every window of
 ``WINDOW`` words has an anchor: the four-word phrase in it with the smallest
 hash. Equal windows have equal anchors, so a shard holds all text around one
-anchor, and documents only meet the shards of their own anchors.
+anchor, and documents only meet the shards of their own anchors. The text around
+a common phrase can differ in every document, so where more than ``HOT_ROWS``
+hold an anchor, each window becomes a shard of its own.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 
 WINDOW = 13
 PHRASE = 4
+HOT_ROWS = 10_000
 MEMO_WORDS = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -114,7 +117,7 @@ class SuffixAutomaton:
 
 
 class ReferenceShard:
-    """The text around one anchor, in order of documents."""
+    """The text around one anchor, or one window of a common anchor, in order of documents."""
 
     def __init__(self):
         self.known: set[bytes] = set()
@@ -168,9 +171,10 @@ def _texts(docs: pa.StructArray) -> list[bytes | None]:
 
 
 def shared_anchors(docs: DataFrame) -> DataFrame:
-    """Anchors that more than one row of ``docs`` has, by row: ``key`` and ``shared``.
+    """Anchors that more than one row of ``docs`` has, by row: ``key``, ``shared`` and ``hot``.
 
-    All other text is unique and needs no comparing.
+    All other text is unique and needs no comparing. ``hot`` are those of the
+    shared anchors that more than ``HOT_ROWS`` rows have.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,17 +191,18 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("anchor")
     return (
         found.withColumn("shared", F.min("key").over(same) != F.max("key").over(same))
+        .withColumn("hot", F.count("*").over(same) > HOT_ROWS)
         .where("shared")
         .groupBy("key")
-        .agg(F.collect_set("anchor").alias("shared"))
+        .agg(F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("hot"))
     )
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """What to remove from each row of ``docs``: ``key`` and ``spans``, an array of (start, stop) in words.
+def pieces(docs: DataFrame) -> DataFrame:
+    """The text of ``docs`` to compare: each ``piece`` with its ``shard``, ``order``, ``key`` and ``first`` word.
 
-    Rows from which nothing is removed are missing. Documents count in order of
-    ``doc_id``; those without one come last, and equal ids do not repeat each other.
+    A shard is named by its anchor, or by the hash of its window. Should two
+    names be equal, the texts only meet without need.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,47 +210,61 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             docs = batch.column(1)
-            for key, order, text, shared in zip(
+            for key, order, text, shared, hot in zip(
                     batch.column(0).to_pylist(), docs.field("doc_id").to_pylist(), _texts(docs),
-                    batch.column(2).to_pylist(), strict=True):
+                    batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 words = text.split()
-                wanted = set(shared)
+                wanted, common = set(shared), set(hot)
                 order = LAST if order is None else order
                 for anchor, first, last in zip(*(x.tolist() for x in anchors(words, hashes)), strict=True):
-                    if anchor in wanted:
+                    if anchor in common:
+                        for at in range(first, last + 1):
+                            window = b" ".join(words[at:at + WINDOW])
+                            rows.append((xxhash.xxh64_intdigest(window) - (1 << 63), order, key, at, window))
+                    elif anchor in wanted:
                         rows.append((anchor, order, key, first, b" ".join(words[first:last + WINDOW])))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(
                     columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
-                ["anchor", "order", "key", "first", "piece"])
+                ["shard", "order", "key", "first", "piece"])
+
+    return keyed(docs).join(shared_anchors(docs), "key").select("key", "doc", "shared", "hot").mapInArrow(
+        cut, "shard long, order long, key long, first int, piece binary")
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """What to remove from each row of ``docs``: ``key`` and ``spans``, an array of (start, stop) in words.
+
+    Rows from which nothing is removed are missing. Documents count in order of
+    ``doc_id``; those without one come last, and equal ids do not repeat each other.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor = order = None
-        shard, fresh = ReferenceShard(), []
+        name = order = None
+        shard, fresh = ReferenceShard(), set()
         for batch in batches:
             keys, starts, stops = [], [], []
-            for a, o, key, first, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if a != anchor:
-                    anchor, order, shard, fresh = a, o, ReferenceShard(), []
+            for n, o, key, first, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if n != name:
+                    name, order, shard, fresh = n, o, ReferenceShard(), set()
                 elif o != order:
                     for other in fresh:
                         shard.add(other)
-                    order, fresh = o, []
+                    order, fresh = o, set()
                 for start, stop in shard.seen(piece):
                     keys.append(key)
                     starts.append(first + start)
                     stops.append(first + stop)
-                fresh.append(piece)
+                fresh.add(piece)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())],
                 ["key", "start", "stop"])
 
     return (
-        keyed(docs).join(shared_anchors(docs), "key")
-        .mapInArrow(cut, "anchor long, order long, key long, first int, piece binary")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor", "order")
+        pieces(docs)
+        .repartition("shard")
+        .sortWithinPartitions("shard", "order")
         .mapInArrow(compare, "key long, start int, stop int")
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
