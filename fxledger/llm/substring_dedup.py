@@ -15,6 +15,7 @@ hold an anchor, each window becomes a shard of its own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -281,17 +282,35 @@ def remove_spans(text: bytes | None, spans: list[dict] | None) -> tuple[int, int
     return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept])
 
 
-def deduplicate(docs: DataFrame) -> DataFrame:
+def cut_spans(text: bytes | None, spans: list[dict] | None) -> tuple[int, int, bytes]:
+    """Like :func:`remove_spans`, but all other words keep the blanks around them."""
+    if not spans:
+        return remove_spans(text, spans)[:2] + (text or b"",)
+    places = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)]
+    left, at, done = [], 0, 0
+    for start, stop in sorted((s["start"], s["stop"]) for s in spans):
+        if stop > done:
+            if start > done or not done:
+                left.append(text[at:places[start][0]])
+            at, done = places[stop - 1][1], stop
+    left.append(text[at:])
+    rest = b"".join(left)
+    return len(places), len(places) - len(rest.split()), rest
+
+
+def deduplicate(docs: DataFrame, keep_blanks: bool = False) -> DataFrame:
     """Each row of ``docs`` (as struct ``doc``) with ``n_words``, ``n_removed`` and the text that is ``kept``.
 
     Words lie between blanks. One is removed if it lies in ``WINDOW``
     consecutive words that also stand in a document with a smaller ``doc_id``.
-    ``kept`` joins the others by one space; it is empty for null texts.
+    ``kept`` joins the others by one space, or leaves them as they stand with
+    ``keep_blanks``; it is empty for null texts.
     """
+    without = cut_spans if keep_blanks else remove_spans
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = list(map(remove_spans, _texts(batch.column(1)), batch.column(2).to_pylist()))
+            done = list(map(without, _texts(batch.column(1)), batch.column(2).to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array([n for n, _, _ in done], pa.int64()),
                  pa.array([n for _, n, _ in done], pa.int64()),
@@ -307,14 +326,14 @@ def deduplicate(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages, with the columns they came with.
 
-    A text that loses nothing stays as it is. Otherwise its words are joined by
-    one space, and a column ``n_chars`` follows it. A document of which nothing is left is dropped.
+    Line breaks and other blanks around the words that stay are kept, and a column
+    ``n_chars`` follows the text. A document of which no word is left is dropped.
     """
-    found = deduplicate(docs)
+    found = deduplicate(docs, keep_blanks=True)
     changed = F.col("n_removed") > 0
     columns = {c: F.col(f"doc.`{c}`").alias(c) for c in docs.columns}
     columns["text"] = F.when(changed, F.col("kept")).otherwise(F.col("doc.text")).alias("text")
     if "n_chars" in columns:
         columns["n_chars"] = F.when(changed, F.length("kept").cast("long")).otherwise(
             F.col("doc.n_chars")).alias("n_chars")
-    return found.where("n_removed = 0 or kept <> ''").select(*columns.values())
+    return found.where("n_removed = 0 or n_removed < n_words").select(*columns.values())

@@ -29,3 +29,20 @@ def test_common_phrase_in_changing_text_is_split(spark, monkeypatch):
     expected = plain.without_repeats(rows)
     assert sum(r[2] for r in expected) > 0
     assert sorted(map(tuple, found.collect())) == sorted((i, n, g, k) for i, n, g, k in expected)
+
+
+def test_text_around_a_removed_passage_keeps_its_layout(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, passage, 0), (2, f"\tif a:\n\t\tb  c\n{passage}\n\n  d\te\n", 0), (3, f" {passage}\n", 0), (4, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    rest = "\tif a:\n\t\tb  c\n\n\n  d\te\n"
+    assert sorted(map(tuple, substring_dedup.remove_repeats(docs).collect())) == [
+        (1, passage, 0), (2, rest, len(rest)), (4, None, 7)]
+
+
+def test_overlapping_spans_are_cut_once():
+    text = b" a b\nc d\te  f g "
+    spans = [{"start": s, "stop": e} for s, e in ((3, 5), (0, 1), (1, 2), (2, 4), (6, 7), (3, 4))]
+    count, removed, rest = substring_dedup.cut_spans(text, spans)
+    assert (count, removed, rest.split()) == (7, 6, [b"f"])
+    assert rest == b"   f  "
