@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -23,6 +24,10 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # so a long text may be cut there: white space stays with what follows.
 LONG_TEXT = 100_000
 SAFE_PART = re.compile(rf"[\s\S]{{{LONG_TEXT}}}[{WHITE}]*[^{WHITE}]*|[\s\S]+")
+# The library's pattern search runs out of stack in a very long run of white space.
+# Such a run is one match: all of it at the end of a text, all but its last character before others.
+LONG_BLANKS = 10_000
+BLANK_RUN = re.compile(rf"[{WHITE}]{{{LONG_BLANKS},}}")
 
 
 def read_ranks(path: str) -> bytes:
@@ -39,11 +44,21 @@ def encoding(rank_file: bytes) -> tiktoken.Encoding:
     )
 
 
+def pieces(text: str) -> Iterator[tuple[str, bool]]:
+    """``text`` in parts that get the same ids alone, each with whether it is one match of the pattern."""
+    at = 0
+    for run in BLANK_RUN.finditer(text):
+        yield from ((part, False) for part in SAFE_PART.findall(text[at:run.start()]))
+        at = run.end() if run.end() == len(text) else run.end() - 1
+        yield text[run.start():at], True
+    yield from ((part, False) for part in SAFE_PART.findall(text[at:]))
+
+
 def encode_text(bpe: tiktoken.Encoding, text: str | None) -> bytes:
     """All ids of ``text`` in order, long texts part by part; none for null."""
-    return b"".join(
-        np.array(bpe.encode_ordinary(part), "<u4").tobytes() for part in SAFE_PART.findall(text or "")
-    )
+    ids = (bpe._encode_single_piece(part) if single else bpe.encode_ordinary(part)
+           for part, single in pieces(text or ""))
+    return b"".join(np.array(i, "<u4").tobytes() for i in ids)
 
 
 def encode(text: Column, rank_path: str) -> Column:

@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -37,10 +38,34 @@ def test_groups_hold_every_text_once(texts):
     assert [t for g in groups for t in texts[g]] == texts
 
 
+def rank_encoding():
+    return tokenization.encoding(tokenization.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+
+
+@pytest.mark.parametrize("unit", [" ", "\n", " \n\t\u3000", "x", "語", "&", "7"])
+def test_two_million_equal_characters(unit):
+    bpe, run = rank_encoding(), unit * (2_000_000 // len(unit))
+    for text in (run, f"word{run}word", f"{run} \n&{run}"):
+        ids = np.frombuffer(tokenization.encode_text(bpe, text), "<u4").tolist()
+        assert bpe.decode(ids) == text
+
+
+@settings(deadline=None, max_examples=500)
+@given(TEXTS)
+def test_runs_of_blanks(text):
+    bpe, short = rank_encoding(), tokenization.BLANK_RUN
+    tokenization.BLANK_RUN = re.compile(short.pattern.replace(str(tokenization.LONG_BLANKS), "2"))
+    try:
+        ids = np.frombuffer(tokenization.encode_text(bpe, text), "<u4").tolist()
+    finally:
+        tokenization.BLANK_RUN = short
+    assert ids == bpe.encode_ordinary(text)
+
+
 @settings(deadline=None, max_examples=500)
 @given(TEXTS)
 def test_parts_of_long_texts(text):
-    bpe = tokenization.encoding(tokenization.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    bpe = rank_encoding()
     short_parts = re.compile(tokenization.SAFE_PART.pattern.replace(str(tokenization.LONG_TEXT), "3"))
     parts = short_parts.findall(text)
     assert "".join(parts) == text
