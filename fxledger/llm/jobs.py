@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from fxledger.llm import (
     decontamination,
     language_id,
+    merkle,
     quality_classifier,
     quality_rules,
     sharding,
     simhash,
+    spelling,
     substring_dedup,
     tokenization,
+    toxicity,
     url_filter,
 )
 from fxledger.llm.common import held_out, shared_folder
@@ -27,6 +30,7 @@ from fxledger.llm.token_files import read_token_files, write_token_files
 from fxledger.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.5
 SHARDS = 40
 URL_RULES = [
     url_filter.Rule("org", "/", url_filter.ALLOW),
@@ -120,3 +124,28 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = substring_dedup.deduplicate(
         read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    aside = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~aside))
+    scored = docs.select("doc_id", aside.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents, some misspelt on purpose, with the forms they are variants of."""
+    words = spelling.word_counts(read_table(spark, tables_dir, "documents"), typos=True)
+    return spelling.group_variants(words)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, tested with copies of which half lost their line breaks."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(altered, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    found = merkle.prove(read_table(spark, tables_dir, "documents"), received)
+    return found.select("doc_id", "leaf", "subroot", "root",
+                        F.sha2(merkle.siblings(F.col("path")).cast("binary"), 256).alias("proof_sha256"),
+                        "folded_root", "verified")

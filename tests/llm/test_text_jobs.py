@@ -138,15 +138,16 @@ def test_languages_and_scores_cover_every_row(spark, tables):
     found = jobs.document_languages(spark, tables).collect()
     lettered = Counter(any(map(str.isalpha, t or "")) for _, t in texts())
     assert Counter(r.lang_pred != "und" for r in found) == lettered
-    scores = jobs.quality_scores(spark, tables).collect()
-    assert len(found) == len(scores) == len(texts())
-    assert all(0 <= r.score <= 1 for r in [*found, *scores])
+    scores, toxic = (job(spark, tables).collect() for job in (jobs.quality_scores, jobs.toxicity_scores))
+    assert len(found) == len(scores) == len(toxic) == len(texts())
+    assert all(0 <= r.score <= 1 for r in [*found, *scores, *toxic])
 
 
 @pytest.mark.parametrize("job", [
     jobs.near_duplicate_groups, jobs.repeated_passages, jobs.benchmark_overlap, jobs.quality_verdicts,
     jobs.token_digests, jobs.token_file_index, jobs.balanced_shards, jobs.url_verdicts,
-    jobs.document_languages, jobs.quality_scores])
+    jobs.document_languages, jobs.quality_scores,
+    jobs.toxicity_scores, jobs.spelling_variants, jobs.manifest_proofs])
 def test_empty_tables_give_no_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).count() == 0
 
