@@ -17,10 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.common import stored
+from fxledger.llm.common import map_arrow, stored
 
 SHORTEST = 7
 LEAST_COUNT = 2
@@ -36,18 +38,18 @@ RUN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
 # Reduced words are compared by the value of a polynomial in this odd number, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-# Places of a word whose neighbours are listed at a time.
+# Places in words whose neighbours are listed at a time.
 PLACES = 50_000
+# The bitmap that tells which keys exist: its bits, and the bytes of each page that Spark fills.
+BITMAP_BITS = 1 << 27
+PAGE_BYTES = 4096
 
 
-def misspell(word: bytes, doc_id: int | None) -> str:
-    """``word`` without one letter, if the checksum of document and word says so."""
+def misspelt(word: bytes, check: int) -> bytes:
+    """``word`` without the letter that its checksum points at."""
     text = word.decode()
-    h = zlib.crc32(word, zlib.crc32(b"" if doc_id is None else b"%d:" % doc_id))
-    if h % TYPO_EVERY:
-        return text
-    at = h % len(text)
-    return text[:at] + text[at + 1:]
+    at = check % len(text)
+    return (text[:at] + text[at + 1:]).encode()
 
 
 def word_counts(docs: DataFrame, typos: bool = False) -> DataFrame:
@@ -55,23 +57,32 @@ def word_counts(docs: DataFrame, typos: bool = False) -> DataFrame:
 
     A word is a longest run of A-Z, a-z and U+00C0 to U+00FF; only A-Z are
     lower-cased. Null and empty texts have none. With ``typos``, one token in
-    ``TYPO_EVERY`` loses a letter, which gives known misspellings to find.
+    ``TYPO_EVERY``, by a checksum of document and word, loses a letter, which gives
+    known misspellings to find.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter[str] = Counter()
+        total: Counter[bytes] = Counter()
 
         def result() -> pa.RecordBatch:
-            kept = {w: n for w, n in total.items() if len(w) >= SHORTEST}
+            words = pa.array(total.keys(), pa.binary()).cast(pa.string())
+            found = pa.RecordBatch.from_arrays([words, pa.array(total.values(), pa.int64())], ["word", "n"])
             total.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], ["word", "n"])
+            return found.filter(pc.greater_equal(pc.utf8_length(words), SHORTEST))
 
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             for doc_id, text in zip(batch.column(0).to_pylist(), texts, strict=True):
-                for word, n in Counter(RUN.findall(text.lower()) if text else ()).items():
-                    total[misspell(word, doc_id) if typos else word.decode()] += n
+                words = Counter(RUN.findall(text.lower()) if text else ())
+                start = zlib.crc32(b"" if doc_id is None else b"%d:" % doc_id)
+                for word, n in words.items() if typos else ():
+                    check = zlib.crc32(word, start)
+                    if check % TYPO_EVERY:
+                        total[word] += n
+                    else:
+                        total[misspelt(word, check)] += n
+                if not typos:
+                    total.update(words)
                 if len(total) > BATCH_WORDS:
                     yield result()
         yield result()
@@ -85,9 +96,10 @@ def symbols_for(words: int) -> int:
     return max(4, math.ceil(max(1, words) ** (1 / SHORTEST)) + 1)
 
 
-def reduce_word(word: str, symbols: int) -> np.ndarray:
-    """The symbols (from 1) of a word's letters."""
-    return np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64) % np.uint64(symbols) + np.uint64(1)
+def reduce_words(words: list[str], symbols: int) -> np.ndarray:
+    """The symbols (from 1) of the letters of words that are equally long, a row for each word."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
+    return letters.astype(np.uint64) % np.uint64(symbols) + np.uint64(1)
 
 
 def powers(n: int) -> np.ndarray:
@@ -97,79 +109,106 @@ def powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def reduced_key(letters: np.ndarray, power: np.ndarray) -> int:
-    return int((letters * power[:len(letters)]).sum(dtype=np.uint64))
+def reduced_keys(letters: np.ndarray, power: np.ndarray) -> np.ndarray:
+    return (letters * power[:letters.shape[1]]).sum(axis=1, dtype=np.uint64)
 
 
-def neighbour_keys(letters: np.ndarray, symbols: int, power: np.ndarray) -> Iterator[np.ndarray]:
-    """Keys of a reduced word and of every word one deleted, inserted or replaced symbol away, each once.
+def neighbour_keys(
+    letters: np.ndarray, symbols: int, power: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of reduced words and of all words one deleted, inserted or replaced symbol away, with their rows.
 
-    ``power`` holds at least two powers more than there are letters. Deleting a
-    symbol next to an equal one, or inserting it there, gives the same word
-    again; only the first such place is used.
+    Each word gives each key once: deleting a symbol next to an equal one, or
+    inserting it there, gives the same word again, so only the first such place is
+    used. ``power`` holds at least one power more than there are letters.
     """
-    n = len(letters)
-    upto = np.r_[np.uint64(0), np.cumsum(letters * power[:n], dtype=np.uint64)]
-    whole, later = upto[-1], upto[-1] - upto
-    before = np.r_[np.uint64(0), letters]
+    m, n = letters.shape
+    none = np.zeros((m, 1), np.uint64)
+    upto = np.c_[none, np.cumsum(letters * power[:n], axis=1, dtype=np.uint64)]
+    whole = upto[:, -1:]
+    later = whole - upto
+    before = np.c_[none, letters]
     kinds = np.arange(1, symbols + 1, dtype=np.uint64)
-    yield np.array([whole], np.uint64)
+    yield np.arange(m), whole[:, 0]
     for a in range(0, n + 1, PLACES):
-        at = np.arange(a, min(a + PLACES, n))
-        new = at[letters[at] != before[at]]
-        yield upto[new] + later[new + 1] * np.uint64(INVERSE)
-        replaced = whole + (kinds - letters[at, None]) * power[at, None]
-        yield replaced[kinds != letters[at, None]]
-        at = np.arange(a, min(a + PLACES, n + 1))
-        inserted = (upto[at] + later[at] * np.uint64(BASE))[:, None] + kinds * power[at, None]
-        yield inserted[kinds != before[at, None]]
-
-
-def keyed_words(words: DataFrame, symbols: int, neighbours: bool) -> DataFrame:
-    """The ``id`` of each word with the ``key`` of its reduced form, or of all reduced words around it."""
+        b, c = min(a + PLACES, n), min(a + PLACES, n + 1)
+        here = letters[:, a:b]
+        new = here != before[:, a:b]
+        yield np.nonzero(new)[0], (upto[:, a:b] + later[:, a + 1:b + 1] * np.uint64(INVERSE))[new]
+        new = kinds != here[:, :, None]
+        yield np.nonzero(new)[0], (whole[:, :, None] + (kinds - here[:, :, None]) * power[a:b, None])[new]
+        new = kinds != before[:, a:c, None]
+        moved = upto[:, a:c] + later[:, a:c] * np.uint64(BASE)
+        yield np.nonzero(new)[0], (moved[:, :, None] + kinds * power[a:c, None])[new]
+
+
+def equally_long(words: list[str]) -> Iterator[np.ndarray]:
+    """Places in ``words`` of words with the same length, few enough to work on at once."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(lengths, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        step = max(1, PLACES // (int(lengths[part[0]]) + 1)) if len(part) else 1
+        yield from (part[i:i + step] for i in range(0, len(part), step))
+
+
+def reduced_vocabulary(words: DataFrame, symbols: int) -> DataFrame:
+    """The ``id`` of each word with the ``key`` of its reduced form."""
+
+    def keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = batch.column(1).to_pylist()
+        found = np.zeros(len(words), np.uint64)
+        for part in equally_long(words):
+            letters = reduce_words([words[i] for i in part], symbols)
+            found[part] = reduced_keys(letters, powers(letters.shape[1]))
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column(0)], ["key", "id"])
+
+    return map_arrow(words.select("id", "word"), keys, "key long, id long")
+
+
+def key_bitmap(vocabulary: DataFrame) -> np.ndarray:
+    """``BITMAP_BITS`` bits, of which those that the keys of ``vocabulary`` fall on are set."""
+    bit = F.col("key").bitwiseAND(BITMAP_BITS - 1)
+    page = 8 * PAGE_BYTES
+    pages = vocabulary.groupBy(F.floor(bit / page).alias("page")).agg(F.bitmap_construct_agg(bit % page).alias("bits"))
+    out = np.zeros((BITMAP_BITS // page, PAGE_BYTES), np.uint8)
+    for row in pages.collect():
+        out[row.page] = np.frombuffer(row.bits, np.uint8)
+    return out.ravel()
+
+
+def neighbourhoods(words: DataFrame, symbols: int, known: Broadcast) -> DataFrame:
+    """The ``id`` of each word with the ``key`` of every reduced word around it that the bitmap ``known`` holds."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        power = powers(64)
+        bits = known.value
         for batch in batches:
-            found: list[np.ndarray] = []
-            ids: list[np.ndarray] = []
-            held = 0
-            for number, word in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                letters = reduce_word(word, symbols)
-                if len(letters) + 2 > len(power):
-                    power = powers(2 * len(letters))
-                parts = (neighbour_keys(letters, symbols, power) if neighbours
-                         else [np.array([reduced_key(letters, power)], np.uint64)])
-                for part in parts:
-                    found.append(part)
-                    ids.append(np.full(len(part), number))
-                    held += len(part)
-                    if held > 20 * PLACES:
-                        yield _batch(found, ids)
-                        found, ids, held = [], [], 0
-            if held:
-                yield _batch(found, ids)
+            ids, words = np.asarray(batch.column(0)), batch.column(1).to_pylist()
+            for part in equally_long(words) if words else ():
+                letters = reduce_words([words[i] for i in part], symbols)
+                for row, key in neighbour_keys(letters, symbols, powers(letters.shape[1] + 1)):
+                    bit = key & np.uint64(BITMAP_BITS - 1)
+                    kept = bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key[kept].view(np.int64)), pa.array(ids[part[row[kept]]])], ["key", "id"])
 
     return words.select("id", "word").mapInArrow(keys, "key long, id long")
 
 
-def _batch(found: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "id"])
-
-
 def near_words(words: DataFrame, symbols: int) -> DataFrame:
     """Every two of ``words`` (``id``, ``word``, ``n``) one edit apart, both ways: ``id``, ``other`` and ``other_n``.
 
-    Only ids travel with the many keys; the words themselves join the pairs that meet.
+    Only ids travel with the keys; the words themselves join the pairs that meet. A
+    bitmap of fixed size drops most keys that no word has before they travel.
     """
-    known = keyed_words(words, symbols, neighbours=False).toDF("key", "other_id")
-    around = keyed_words(words, symbols, neighbours=True)
+    vocabulary = reduced_vocabulary(words, symbols)
+    known = words.sparkSession.sparkContext.broadcast(key_bitmap(vocabulary))
+    around = neighbourhoods(words, symbols, known)
     # Two keys may be equal by chance, which would bring a pair twice.
-    pairs = around.join(known, "key").where("id != other_id").select("id", "other_id").distinct()
+    pairs = around.join(vocabulary.toDF("key", "other_id"), "key").where("id != other_id")
     others = words.toDF("other_id", "other", "other_n")
     return (
-        pairs.join(others, "other_id").join(words.select("id", "word"), "id")
+        pairs.select("id", "other_id").distinct()
+        .join(others, "other_id").join(words.select("id", "word"), "id")
         .where(F.levenshtein("word", "other", 1) == 1)
         .select("id", "other", "other_n")
     )

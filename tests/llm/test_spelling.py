@@ -84,8 +84,7 @@ def test_groups_equal_all_pairs(spark, docs, typos):
 @given(st.text("abcdefé", min_size=1, max_size=9), st.text("abcdefé", min_size=1, max_size=9), st.integers(2, 9))
 def test_keys_of_near_words_meet(a, b, symbols):
     power = spelling.powers(16)
-    letters = spelling.reduce_word(a, symbols)
-    around = np.concatenate(list(spelling.neighbour_keys(letters, symbols, power)))
+    around = np.concatenate([k for _, k in spelling.neighbour_keys(spelling.reduce_words([a], symbols), symbols, power)])
     assert len(set(around.tolist())) == len(around)
     if a == b or one_edit(a, b):
-        assert spelling.reduced_key(spelling.reduce_word(b, symbols), power) in around.tolist()
+        assert spelling.reduced_keys(spelling.reduce_words([b], symbols), power)[0] in around
