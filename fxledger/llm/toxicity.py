@@ -21,12 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.llm.common import stored
+
 # At most so many labelled documents are learned from, chosen by a hash of the id.
 LABELLED_ROWS = 100_000
 # Strongest words and phrases that a lexicon holds at most.
 LEXICON_WORDS = 20_000
 # Words that chance alone would be expected to bring into the lexicon.
 CHANCE_WORDS = 1.0
+# Toxic documents must hold a lexicon word at least so many times as often as the others.
+LEAST_LEAD = 5
 # Documents that must hold a phrase before it can be an exception.
 EXCEPTION_DOCS = 5
 
@@ -125,10 +129,18 @@ def surprise(toxic_docs: int, other_docs: int) -> Column:
     return 2 * (part(F.col("toxic"), n * share) + part(F.col("other"), n * (1 - share)))
 
 
-def sample_labels(labels: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` documents with a label (``doc_id``, ``toxic``), always the same ones."""
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def sample_labelled(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` different texts of ``docs`` with their label (``text``, ``toxic``), always the same ones.
+
+    Of equal texts one counts, so that the words of a text copied many times do
+    not look typical of its label. The chosen ids are few enough to broadcast.
+    """
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
+        (F.max("toxic") > 0).alias("toxic"))
+    few = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("same")).join(F.broadcast(few), "doc_id")
+    chosen = texts.groupBy("same").agg(F.min(F.struct("doc_id", "toxic")).alias("first")).select("first.*")
+    return docs.select("doc_id", "text").join(F.broadcast(stored(chosen)), "doc_id").select("text", "toxic")
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> ToxicityModel:
@@ -137,8 +149,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Toxici
     At most ``rows`` labels are used. Without documents of both kinds nothing is
     learned: the lexicon is empty, and every text scores one half or less.
     """
-    chosen = F.broadcast(sample_labels(labels, rows).select("doc_id", (F.col("toxic") > 0).alias("toxic")))
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
+    labelled = sample_labelled(docs, labels, rows)
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     n_toxic, n_other = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_other:
@@ -146,7 +157,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Toxici
     odds, rare = log_odds(n_toxic, n_other), surprise(n_toxic, n_other)
     counts = term_counts(labelled, str.split).persist()
     limit = 2 * np.log(max(1, counts.count()) / CHANCE_WORDS)
-    strongest = counts.where((odds > 0) & (rare > float(limit))).select("term", odds.alias("weight"), rare.alias("rare"))
+    strongest = counts.where((odds > float(np.log(LEAST_LEAD))) & (rare > float(limit))).select("term", odds.alias("weight"), rare.alias("rare"))
     words = strongest.orderBy(F.desc("rare"), "term").limit(LEXICON_WORDS).collect()
     counts.unpersist()
     lexicon = ToxicityModel(tuple((r.term, r.weight) for r in words), (), (0.0, 0.0, 0.0))
