@@ -126,14 +126,25 @@ def upsert_investors(changes: DataFrame, store: TableStore, as_of: datetime | st
     return store.read("investor")
 
 
+def greatest_lot_id(store: TableStore) -> int:
+    """The greatest id that a lot, an FX row or a stored valuation line uses; 0 if there is none.
+
+    FX rows and lines may outlive their lot, and would belong to a new one with its id.
+    """
+    ids = [store.read("investor_position").agg(F.max("id").alias("id"))]
+    for table in ("fx_spot_position", "position_valuation"):
+        ids.append(store.read(table).agg(F.max("position_id").alias("id")))
+    return max(df.first()[0] or 0 for df in ids)
+
+
 def refresh_investor_lots(
     allocations: DataFrame, store: TableStore, as_of: datetime | str, n: int = 3
 ) -> DataFrame:
     """Replace allocated investors' lots with lots opened at the newest quotes.
 
     An investor any of whose lots is already valued is ``blocked`` and keeps
-    their book.  New lots get ids after the greatest stored position id, in
-    ``(investor_id, symbol, position_date, amount)`` order.  The surviving
+    their book.  New lots get ids that no table uses yet (see :func:`greatest_lot_id`),
+    in ``(investor_id, symbol, position_date, amount)`` order.  The surviving
     and new lots become the store's current ones together.
     """
     known = store.read("investor").select(F.col("id").alias("investor_id"))
@@ -147,7 +158,7 @@ def refresh_investor_lots(
     refreshed = report.where(F.col("status") == "deleted").select("investor_id")
     wanted = allocations.join(refreshed, "investor_id", "left_semi")
     opened = B.open_positions(wanted, store.read("spot_rates"), n)
-    top_id = positions.agg(F.max("id")).first()[0] or 0
+    top_id = greatest_lot_id(store)
     numbered = number_rows(opened, ["investor_id", "symbol", "position_date", "position_amount"], "k")
     lots = materialize(numbered.withColumn("id", F.lit(top_id) + F.col("k")).drop("k"))
     generic, fx = B.position_rows(lots, as_of)

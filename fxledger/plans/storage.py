@@ -5,37 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.operators.skew import salted_join
 from fxledger.session import materialize
-from fxledger.sources.store import TableStore
+from fxledger.sources.store import LOAD_ID, TableStore
 
+HEADERS = "portfolio_valuation"
 
-def save_valuation(
-    header: DataFrame, rows: DataFrame, details: DataFrame, store: TableStore, load_id: str
-) -> DataFrame:
-    """Append a valuation run: FX details, then lot rows, then headers.
 
-    Readers reach lots through headers, so a reader never sees a snapshot
-    whose header is missing, and a header is written only after all of its
-    lines.  An investor has one snapshot for each valuation time: where another
-    load has stored it, the new header and its lines are dropped.  Lines whose
-    id is already stored (left by a run that broke off) are kept as they are,
-    and a retried load replaces its own partition, so a rerun adds nothing.
-    Returns the stored headers of this load.
+def next_load(store: TableStore) -> str:
+    """The load id that comes after all loads whose headers are stored.
+
+    A run that breaks off leaves no headers, so the next run gets the same id and
+    replaces what was left. The id names the folder of the headers: should that
+    table be rewritten, its loads are counted anew under other ids.
+    """
+    folder = store.path(HEADERS).rsplit("/", 1)[-1]
+    finished = store.appended(HEADERS).select(LOAD_ID).where(F.col(LOAD_ID).startswith(folder)).distinct().count()
+    return f"{folder}-{finished:08d}"
+
+
+def save_valuation(header: DataFrame, rows: DataFrame, details: DataFrame, store: TableStore) -> DataFrame:
+    """Append a valuation run: FX details, then lot rows, then headers; return the headers stored.
+
+    Readers reach lots through headers, and a header is written only after all
+    of its lines, so no reader sees part of a snapshot. An investor has one
+    snapshot for each valuation time, and it stays as it was stored: where there is
+    one, whatever run wrote it, the new header and its lines are dropped. What a
+    run that broke off has left is replaced by the next run. One run at a time may
+    store valuations.
     """
     snapshot = ["investor_id", "valuation_date"]
-    earlier = store.read("portfolio_valuation", without_load=load_id)
+    load_id = next_load(store)
+    header = materialize(header)
+    moment = F.unix_micros("valuation_date")
+    first, last = header.agg(F.min(moment), F.max(moment)).first()
+    if first is None:
+        return header
+    earlier = store.read(HEADERS).where(
+        F.col("valuation_date").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
     header = materialize(header.join(earlier.select(*snapshot), snapshot, "left_anti"))
-    rows = materialize(rows.join(header.select(F.col("id").alias("portfolio_valuation_id")),
-                                 "portfolio_valuation_id", "left_semi"))
-    details = details.join(rows.select(F.col("id").alias("position_valuation_id")),
-                           "position_valuation_id", "left_semi")
-
-    def fresh(df: DataFrame, table: str, key: str) -> DataFrame:
-        earlier = store.read(table, without_load=load_id).select(key)
-        # Computed before the write: the load being replaced is also read here.
-        return materialize(df.join(earlier, key, "left_anti"))
-
-    store.write_load(fresh(details, "fx_spot_valuation_detail", "position_valuation_id"), "fx_spot_valuation_detail", load_id)
-    store.write_load(fresh(rows, "position_valuation", "id"), "position_valuation", load_id)
-    store.write_load(fresh(header, "portfolio_valuation", "id"), "portfolio_valuation", load_id)
-    return store.load("portfolio_valuation", load_id)
+    stored = header.select(F.col("id").alias("portfolio_valuation_id"))
+    # One snapshot may hold a large share of all lots.
+    rows = materialize(salted_join(rows, stored, ["portfolio_valuation_id"], "left_semi", spread_by="position_id"))
+    lines = rows.select(F.col("id").alias("position_valuation_id"))
+    store.write_load(details.join(lines, "position_valuation_id", "left_semi"), "fx_spot_valuation_detail", load_id)
+    store.write_load(rows, "position_valuation", load_id)
+    store.write_load(header, HEADERS, load_id)
+    return store.load(HEADERS, load_id)

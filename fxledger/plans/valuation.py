@@ -9,7 +9,7 @@ any other.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -251,33 +251,35 @@ def valuation_ids(investor_id: Column, valuation_date: Column) -> Column:
     return F.xxhash64(F.lit("portfolio_valuation"), investor_id, F.unix_micros(valuation_date))
 
 
-def snapshot_tables(result: Valuation, as_of: datetime | str, created_at: datetime | str | None = None):
+def snapshot_tables(
+    totals: DataFrame, valued: DataFrame, when: Column, created_at: Column | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three stored tables of a run: ``(header, lot rows, FX details)``.
 
-    Ids are hashes of natural keys: the header of ``(investor, as_of)`` and a
-    lot row of ``(header, position)``.  A rerun at the same ``as_of`` yields
-    the same ids.  A total of 1e12 or more does not fit the header and is null
-    there; its lot rows add up to it.
+    ``when`` is the valuation time of a row of ``totals`` or ``valued``; runs over
+    several times derive it from their scenario column. Ids are hashes of natural
+    keys: the header of ``(investor, time)`` and a lot row of ``(header,
+    position)``. A book whose total does not fit the header's column is left out.
     """
-    when = instant(as_of)
-    made = instant(created_at or as_of)
-    header = result.totals.select(
+    made = when if created_at is None else created_at
+    fits = F.col("total_value_usd").try_cast(money.MONEY)
+    header = totals.where(fits.isNotNull()).select(
         valuation_ids(F.col("investor_id"), when).alias("id"),
         "investor_id",
         when.alias("valuation_date"),
-        F.col("total_value_usd").try_cast(money.MONEY).alias("total_value_usd"),
+        fits.alias("total_value_usd"),
         made.alias("created_at"),
     )
-    lines = result.valued.select(
+    lines = valued.select(
         valuation_ids(F.col("investor_id"), when).alias("portfolio_valuation_id"),
         F.col("id").alias("position_id"),
         "market_value_usd",
         "unrealized_pnl_usd",
         "current_rate",
+        made.alias("created_at"),
     ).withColumn("id", F.xxhash64(F.lit("position_valuation"), "portfolio_valuation_id", "position_id"))
     rows = lines.select(
-        "id", "portfolio_valuation_id", "position_id", "market_value_usd", "unrealized_pnl_usd",
-        made.alias("created_at"),
+        "id", "portfolio_valuation_id", "position_id", "market_value_usd", "unrealized_pnl_usd", "created_at"
     )
     details = lines.select(F.col("id").alias("position_valuation_id"), "current_rate")
     return header, rows, details
@@ -291,11 +293,9 @@ def value_and_store(
     as_of: datetime | str,
     max_age_hours: float = 24,
 ) -> Valuation:
-    """Value every book and store the run (details, lot rows, then headers).
+    """Value every book and store a snapshot of each that can be valued.
 
-    The load id is derived from ``as_of`` and the investors valued, so a rerun
-    replaces its own rows, and valuing other investors at the same time adds
-    theirs.
+    Snapshots stored before stay as they are (see :func:`save_valuation`).
     """
     market = market_data(rates, as_of)
     investors = investor.select(F.col("id").alias("investor_id")).distinct()
@@ -305,11 +305,8 @@ def value_and_store(
 
 
 def store_run(result: Valuation, store: TableStore, as_of: datetime | str) -> None:
-    """Store the snapshots of a run under a load id of its time and its investors."""
-    header, rows, details = snapshot_tables(result, as_of)
-    valued = header.agg(F.count("*"), F.sum(F.xxhash64("investor_id").cast("decimal(38,0)"))).first()
-    load_id = f"valuation-{as_utc(as_of):%Y%m%dT%H%M%S%f}-{valued[0]}-{int(abs(valued[1] or 0)):x}"
-    save_valuation(header, rows, details, store, load_id)
+    """Store the snapshots of a run at one time."""
+    save_valuation(*snapshot_tables(result.totals, result.valued, instant(as_of)), store)
 
 
 def names_submitted(requests: DataFrame, until: datetime | str, hours: float = 24) -> DataFrame:
@@ -339,7 +336,7 @@ def value_named_investors(
     market = market_data(store.read("spot_rates"), as_of)
     result = value_books(chosen, lots, market, as_of, max_age_hours, reuse_lots=True)
     fits = F.col("total_value_usd").try_cast(money.MONEY).isNotNull()
-    store_run(replace(result, totals=result.totals.where(fits)), store, as_of)
+    store_run(result, store, as_of)
     ok = F.col("status") == V.OK
     return found.join(result.summary, "investor_id", "left").select(
         "full_name",

@@ -78,18 +78,18 @@ def test_numbers_are_consecutive_beside_other_columns(spark):
 def test_two_investors_valued_at_one_time_are_both_kept(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
 
-    def save(ids: list[int], load_id: str) -> None:
+    def save(ids: list[int]) -> None:
         header = spark.createDataFrame([(i, i) for i in ids], "id long, investor_id long").selectExpr(
             "id", "investor_id", "timestamp'2024-03-29 12:00:00' valuation_date",
             "cast(1 as decimal(20,8)) total_value_usd", "current_timestamp() created_at")
         lines = header.selectExpr("id * 10 id", "id portfolio_valuation_id", "id position_id",
                                   "total_value_usd market_value_usd", "total_value_usd unrealized_pnl_usd", "created_at")
         details = lines.selectExpr("id position_valuation_id", "market_value_usd current_rate")
-        save_valuation(header, lines, details, store, load_id)
+        save_valuation(header, lines, details, store)
 
-    save([1], "a")
-    save([2], "b")
-    save([1, 3], "c")
-    save([1, 3], "c")
+    save([1])
+    save([2])
+    save([1, 3])
+    save([1, 3])
     assert sorted(r.investor_id for r in store.read("portfolio_valuation").collect()) == [1, 2, 3]
     assert store.read("position_valuation").count() == store.read("fx_spot_valuation_detail").count() == 3

@@ -159,3 +159,63 @@ def test_named_investors_are_valued_and_stored_once(spark):
     recent = {r["full_name"] for r in M.load(base, "position_requests")
               if since < M.naive(r["submitted_at"]) <= M.naive(AS_OF)} - {None}
     assert {r.full_name for r in names_submitted(requests, AS_OF).collect()} == recent
+
+
+VALUATION_TABLES = ("portfolio_valuation", "position_valuation", "fx_spot_valuation_detail")
+
+
+def stored_rows(store: TableStore) -> list[list[tuple]]:
+    return [sorted(map(tuple, store.appended(t).drop("load_id").collect())) for t in VALUATION_TABLES]
+
+
+def test_a_late_quote_changes_no_stored_snapshot(spark):
+    base = table_dirs()[0]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
+    t = Tables(spark, base)
+    value_and_store(t.investor, t.lots(), t.spot_rates, store, AS_OF)
+    before = stored_rows(store)
+    # A made-up correction: every rate doubles.
+    value_and_store(t.investor, t.lots(), t.spot_rates.withColumn("rate", 2 * F.col("rate")), store, AS_OF)
+    assert stored_rows(store) == before and before[0]
+
+
+def test_a_run_that_broke_off_leaves_nothing_of_its_own(spark, monkeypatch):
+    base = table_dirs()[0]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
+    t = Tables(spark, base)
+    write = TableStore.write_load
+    for last in ("fx_spot_valuation_detail", "position_valuation"):
+        def stop_after(self, df, name, load_id, last=last):
+            write(self, df, name, load_id)
+            if name == last:
+                raise KeyboardInterrupt
+        monkeypatch.setattr(TableStore, "write_load", stop_after)
+        try:
+            value_and_store(t.investor, t.lots(), t.spot_rates, store, AS_OF)
+        except KeyboardInterrupt:
+            pass
+        assert store.appended("portfolio_valuation").count() == 0
+    monkeypatch.setattr(TableStore, "write_load", write)
+    # Made-up changes before the next try: other rates, and only every other investor.
+    some = t.investor.where(F.col("id") % 2 == 0)
+    doubled = t.spot_rates.withColumn("rate", 2 * F.col("rate"))
+    value_and_store(some, t.lots(), doubled, store, AS_OF)
+    clean = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
+    value_and_store(some, t.lots(), doubled, clean, AS_OF)
+    assert stored_rows(store) == stored_rows(clean)
+    assert store.appended("portfolio_valuation").where("total_value_usd is null").count() == 0
+
+
+def test_refreshed_lots_take_no_id_of_an_orphan(spark):
+    from fxledger.plans.books import refresh_investor_lots
+
+    base = table_dirs()[0]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
+    top = store.read("investor_position").agg(F.max("id")).first()[0]
+    # A made-up FX row without a lot, and a made-up valuation line of a lot that is gone.
+    fx = store.read("fx_spot_position").limit(1).withColumn("position_id", F.lit(top + 1))
+    line = store.read("position_valuation").limit(1).withColumn("position_id", F.lit(top + 7))
+    store.write_load(fx, "fx_spot_position", "orphan")
+    store.write_load(line, "position_valuation", "orphan")
+    refresh_investor_lots(spark.read.parquet(f"{base}/allocations.parquet"), store, AS_OF)
+    assert store.read("investor_position").where(f"id > {top}").agg(F.min("id")).first()[0] == top + 8
