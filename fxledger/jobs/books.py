@@ -54,3 +54,9 @@ def open_positions(spark: SparkSession, tables_dir: str, n=D.RECENT_QUOTES) -> D
     """New lots for allocations at the symbol's newest quotes."""
     t = Tables(spark, tables_dir)
     return B.open_positions(t.allocations, t.spot_rates, n)
+
+
+def entry_rates_against_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lot's entry rate beside the market rate when it was opened, to find mistyped lots."""
+    t = Tables(spark, tables_dir)
+    return B.entry_rates_against_market(t.lots(), t.spot_rates)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxledger.jobs import defaults as D
 from fxledger.jobs.common import Tables
 from fxledger.operators import history as H
+from fxledger.plans import snapshots as S
 
 
 def latest_valuations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +34,10 @@ def valuation_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots whose totals or details do not add up."""
     t = Tables(spark, tables_dir)
     return H.valuation_reconciliation(t.portfolio_valuation, t.position_valuation, t.fx_spot_valuation_detail)
+
+
+def valuation_drift(spark: SparkSession, tables_dir: str, max_age_hours=D.MAX_AGE_HOURS) -> DataFrame:
+    """Each investor's newest snapshot beside a fresh valuation of the same lots at its time."""
+    t = Tables(spark, tables_dir)
+    return S.valuation_drift(
+        t.portfolio_valuation, t.position_valuation, t.lots(), t.spot_rates, max_age_hours)

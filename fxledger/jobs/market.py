@@ -134,3 +134,8 @@ def parse_provider_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_rate_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-on-day change of every symbol's closing quote."""
     return R.daily_rate_moves(Tables(spark, tables_dir).spot_rates)
+
+
+def implausible_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored and new quotes that are far from the symbol's usual rate of the month."""
+    return Q.implausible_quotes(Tables(spark, tables_dir).spot_rates, new_quotes(spark, tables_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fxledger.jobs import defaults as D
 from fxledger.jobs.common import Tables
 from fxledger.operators import valuation as V
+from fxledger.plans import scenarios as PS
 from fxledger.plans import valuation as PV
 
 
@@ -157,3 +158,19 @@ def quote_freshness(
     investors = t.investor.select(F.col("id").alias("investor_id")).distinct()
     status = PV.value_books(investors, t.lots(), market, as_of, max_age_hours).status
     return V.quote_freshness(t.spot_rates, t.lots(), market.latest, status, as_of)
+
+
+def explain_value_changes(
+    spark: SparkSession, tables_dir: str, start=D.DAY_BEFORE, end=D.VALUATION_TIME, max_age_hours=D.MAX_AGE_HOURS
+) -> DataFrame:
+    """What new lots, held pairs and dollar rates added to each book's value over a day."""
+    t = Tables(spark, tables_dir)
+    return PS.explain_value_changes(t.investor, t.lots(), t.spot_rates, start, end, max_age_hours)
+
+
+def value_at_risk(
+    spark: SparkSession, tables_dir: str, as_of=D.VALUATION_TIME, since=D.REPLAY_SINCE, until=D.REPLAY_UNTIL
+) -> DataFrame:
+    """What each book would lose on the worst of sixty past days, and on the third worst."""
+    t = Tables(spark, tables_dir)
+    return PS.value_at_risk(t.investor, t.lots(), t.spot_rates, as_of, PV.closing_times(since, until))

@@ -16,11 +16,13 @@ from pyspark.sql.types import TimestampNTZType
 
 from fxledger.functions import money
 from fxledger.functions.names import tidy_name
-from fxledger.functions.parsing import base_currency, parse_plain_decimal, quote_currency
-from fxledger.functions.timeutil import instant, to_instant
+from fxledger.functions.parsing import base_currency, is_finite, parse_plain_decimal, quote_currency
+from fxledger.functions.timeutil import instant, to_instant, to_wall
+from fxledger.operators.asof import as_of_join
 from fxledger.operators.ordering import number_rows
 from fxledger.operators.rates import usable
 from fxledger.operators.skew import salted_join
+from fxledger.session import bounded_broadcast, materialize
 
 FX_SPOT = "FX_SPOT"
 REQUEST_FIELDS = [
@@ -293,17 +295,17 @@ def open_positions(allocations: DataFrame, rates: DataFrame, n: int = 3) -> Data
 
     Entry rate and date come from the quote (rate rounded half away from zero
     to 8 places); symbols without quotes open nothing.  The top-``n`` table
-    holds at most ``n`` rows per symbol; AQE broadcasts it when its runtime
-    size is under the broadcast threshold.
+    holds at most ``n`` rows per symbol, so it is written out, counted and
+    broadcast, and allocations of a hot symbol stay where they are.
     """
     w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    newest = (
+    newest = bounded_broadcast(materialize(
         rates.where(usable(F.col("rate")))
         .select("symbol", "date", "rate")
         .withColumn("k", F.row_number().over(w))
         .where(F.col("k") <= n)
         .drop("k")
-    )
+    ))
     wanted = allocations.where(F.col("amount").isNotNull()).distinct()
     return wanted.join(newest, "symbol").select(
         "investor_id",
@@ -324,3 +326,18 @@ def position_summary(lots: DataFrame) -> DataFrame:
         F.min("position_date").alias("first_date"),
         F.max("position_date").alias("last_date"),
     )
+
+
+def entry_rates_against_market(lots: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each lot's entry rate beside the market rate of its symbol when it was opened.
+
+    The market quote is the newest usable one of exactly the symbol, at or before
+    ``position_date`` and however old; without one, its columns and ``entry_ratio``
+    are null.
+    """
+    quotes = rates.where(usable(F.col("rate")) & is_finite(F.col("rate")))
+    opened = lots.select("id", "investor_id", "symbol", "entry_rate", to_wall(F.col("position_date")).alias("opened"))
+    return as_of_join(opened, quotes, "opened").select(
+        "id", "investor_id", "symbol", "entry_rate",
+        F.col("quote.date").alias("market_date"), F.col("quote.rate").alias("market_rate"),
+        (F.col("entry_rate").cast("double") / F.col("quote.rate")).alias("entry_ratio"))

@@ -21,6 +21,8 @@ from fxledger.functions.parsing import (
     symbol_key,
 )
 from fxledger.functions.timeutil import seconds_between
+from fxledger.operators.medians import lower_medians
+from fxledger.session import bounded_broadcast, materialize
 
 # Reject reasons of a raw quote, in the order they are checked.
 REJECT_REASONS = ["missing_symbol", "bad_date", "bad_rate", "non_positive_rate"]
@@ -203,3 +205,20 @@ def ignored_corrections(valid: DataFrame, stored: DataFrame) -> DataFrame:
     rates = kept.select("symbol", "date", F.explode("rates").alias("ignored_rate"), "kept_rate", "kept_source")
     lost = F.col("kept_rate").isNull() | (F.col("ignored_rate") != F.col("kept_rate"))
     return rates.where(lost).select("symbol", "date", "ignored_rate", "kept_rate", "kept_source")
+
+
+def implausible_quotes(stored: DataFrame, new: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Quotes more than ``factor`` times above or below the usual rate of their symbol and month.
+
+    ``stored`` is the rate history, of which finite rates above zero count, and
+    ``new`` the quotes about to be loaded (see :func:`new_quotes`). The usual rate is
+    the exact lower median of both, so single wild quotes do not move it.
+    """
+    good = stored.where(is_finite(F.col("rate")) & (F.col("rate") > 0))
+    quotes = good.select("symbol", "date", "rate", F.lit("stored").alias("source")).unionByName(
+        materialize(new).select("symbol", "date", "rate", F.lit("new").alias("source"))
+    ).withColumn("month", F.trunc(F.to_date("date"), "month"))
+    usual = bounded_broadcast(materialize(lower_medians(quotes, ["symbol", "month"], "rate")))
+    far = (F.col("rate") > F.col("median") * factor) | (F.col("rate") < F.col("median") / factor)
+    return quotes.join(usual, ["symbol", "month"]).where(far).select(
+        "symbol", "date", "rate", F.col("median").alias("usual_rate"), "source")

@@ -135,6 +135,7 @@ def assess_lots(
     as_of: datetime | str | Column,
     max_age_hours: float = 24,
     by: list[str] | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Every lot with its market data, the issues that stop its valuation, and its value.
 
@@ -145,7 +146,8 @@ def assess_lots(
     ``conversion_issue`` is 3 (no dollar quote) or 4 (stale dollar quote); both
     are null when fine.  Value, P&L and
     the rounded ``current_rate`` are filled for every lot with both rates
-    (``priced``), whatever the investor's status.
+    (``priced``), whatever the investor's status.  ``keep`` names further columns
+    of the lots to pass on.
     """
     by = list(by or [])
     now = as_of_column(as_of)
@@ -177,6 +179,7 @@ def assess_lots(
         .when(too_old(F.col("usd_date")), F.lit(4))
         .alias("conversion_issue"),
         priced.alias("priced"),
+        *(keep or []),
         F.col("rate").alias("rate_double"),
         "usd_rate",
     )

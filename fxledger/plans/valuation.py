@@ -207,6 +207,19 @@ def latest_rates_at(rates: DataFrame, moments: list[datetime]) -> DataFrame:
     )
 
 
+def market_at_closes(rates: DataFrame, times: list[datetime]) -> tuple[MarketData, Column]:
+    """Market data at one close a day, keyed by ``day``, and the close of column ``day`` as a wall time."""
+    days = F.array(*[F.lit(t.date().isoformat()).cast("date") for t in times])
+    k_to_day = F.element_at(days, F.col("k") + 1)
+    latest = latest_rates_at(rates, times).select(k_to_day.alias("day"), "symbol", "date", "rate")
+    close = times[0].time()
+    as_of = F.make_timestamp_ntz(
+        F.year("day"), F.month("day"), F.dayofmonth("day"),
+        F.lit(close.hour), F.lit(close.minute), F.lit(close.second),
+    )
+    return market_from_latest(latest, by=["day"]), as_of
+
+
 def end_of_day_valuations(
     investor: DataFrame,
     lots: DataFrame,
@@ -223,14 +236,8 @@ def end_of_day_valuations(
     ``(day, symbol)`` and broadcast.
     """
     times = closing_times(since, until, close)
+    market, as_of = market_at_closes(rates, times)
     days = F.array(*[F.lit(t.date().isoformat()).cast("date") for t in times])
-    k_to_day = F.element_at(days, F.col("k") + 1)
-    latest = latest_rates_at(rates, times).select(k_to_day.alias("day"), "symbol", "date", "rate")
-    market = market_from_latest(latest, by=["day"])
-    as_of = F.make_timestamp_ntz(
-        F.year("day"), F.month("day"), F.dayofmonth("day"),
-        F.lit(close.hour), F.lit(close.minute), F.lit(close.second),
-    )
     investors = investor.select(F.col("id").alias("investor_id")).distinct().select(
         "investor_id", F.explode(days).alias("day")
     )
