@@ -21,7 +21,7 @@ from fxledger.operators import rates as R
 from fxledger.operators import valuation as V
 from fxledger.operators.skew import salted_join
 from fxledger.plans.storage import save_valuation
-from fxledger.session import BROADCAST_MAX_ROWS, materialize, materialize_counted
+from fxledger.session import BROADCAST_MAX_ROWS, bounded_broadcast, materialize, materialize_counted
 from fxledger.sources.store import TableStore
 
 
@@ -250,6 +250,47 @@ def end_of_day_valuations(
     )
 
 
+def books_touched(lots: DataFrame, latest: DataFrame, previous: DataFrame) -> DataFrame:
+    """Investors whose value or status may differ between two latest-quote tables.
+
+    A book is touched if it holds a symbol whose latest quote is another one, or a
+    quote currency whose dollar pair is such a symbol. Returns distinct
+    ``investor_id``.
+    """
+    columns = ["symbol", "date", "rate"]
+    now, before = latest.select(*columns), previous.select(*columns)
+    changed = materialize(now.exceptAll(before).union(before.exceptAll(now)).select("symbol").distinct())
+    other = F.when(F.col("symbol").startswith("USD/"), F.substring_index("symbol", "/", -1)).when(
+        F.col("symbol").endswith("/USD"), F.substring_index("symbol", "/", 1))
+    currencies = changed.select(other.alias("quote_currency")).where(F.col("quote_currency").isNotNull())
+    held = lots.select("investor_id", "symbol", "quote_currency").distinct()
+    return (
+        held.join(bounded_broadcast(changed), "symbol", "left_semi").select("investor_id")
+        .union(held.join(bounded_broadcast(currencies), "quote_currency", "left_semi").select("investor_id"))
+        .distinct()
+    )
+
+
+def revalue_touched(
+    investors: DataFrame,
+    lots: DataFrame,
+    market: MarketData,
+    previous: DataFrame,
+    summary: DataFrame,
+    as_of: datetime | str,
+    max_age_hours: float = 24,
+) -> DataFrame:
+    """A valuation summary brought up to date by valuing only books that new quotes touch.
+
+    ``summary`` is the full result at the same ``as_of`` under the latest quotes
+    ``previous``. Equals valuing every book again.
+    """
+    touched = materialize(books_touched(lots, market.latest, previous).join(investors, "investor_id", "left_semi"))
+    theirs = salted_join(lots, touched, ["investor_id"], "left_semi", spread_by="id")
+    fresh = value_books(touched, theirs, market, as_of, max_age_hours).summary
+    return summary.join(touched, "investor_id", "left_anti").unionByName(fresh)
+
+
 # ---------------------------------------------------------------- storing runs
 
 

@@ -7,6 +7,7 @@ newest one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,16 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
     return versions.where(F.col(BATCH) == newest).drop(BATCH)
 
 
-def read_published_or_none(spark: SparkSession, out: str) -> DataFrame | None:
-    """The newest published version, or ``None`` before the first one."""
-    from pyspark.errors import AnalysisException
+def published_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """The newest version from before a micro-batch, or ``None`` if there is none.
 
+    A batch that is replayed so gets the version that it had the first time.
+    """
     try:
-        return read_published(spark, out)
-    except AnalysisException:
+        versions = spark.read.parquet(out)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    newest = versions.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
+    return None if newest is None else versions.where(F.col(BATCH) == newest).drop(BATCH)

@@ -21,9 +21,9 @@ from fxledger import schemas
 from fxledger.operators import quotes as Q
 from fxledger.plans.ingest import load_quotes
 from fxledger.operators import rates as R
-from fxledger.plans.valuation import market_from_latest, value_books
+from fxledger.plans.valuation import market_from_latest, revalue_touched, value_books
 from fxledger.sources.store import TableStore
-from fxledger.streaming.publish import publish, read_published_or_none
+from fxledger.streaming.publish import publish, published_before
 
 
 def quote_stream(spark: SparkSession, landing_uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -124,27 +124,29 @@ def stream_portfolio_values(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Load each micro-batch of quotes, then revalue every book and publish the summary.
+    """Load each micro-batch of quotes, then revalue the books it touches and publish all summaries.
 
     The latest quote per symbol is kept as a small published table beside the
     output: each micro-batch folds only its newly stored quotes into the
-    previous version (the newest quote per symbol is an associative maximum,
-    and folding the same rows twice changes nothing), so the rate history is
-    read whole only when the stream starts without a previous version.
+    previous version (the newest quote per symbol is an associative maximum),
+    so the rate history is read whole only when the stream starts without a
+    previous version.  Books that hold no symbol or currency with a new latest
+    quote keep their published summary.
     """
     latest_uri = out_uri.rstrip("/") + "_latest"
     investors = investor.select(F.col("id").alias("investor_id")).distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         report = load_quotes(batch, store, f"{name}-{batch_id:010d}")
-        previous = read_published_or_none(spark, latest_uri)
-        if previous is None:
-            latest = R.latest_rates(store.read("spot_rates"), as_of)
+        previous = published_before(spark, latest_uri, batch_id)
+        summary = published_before(spark, out_uri, batch_id)
+        if previous is None or summary is None:
+            market = market_from_latest(R.latest_rates(store.read("spot_rates"), as_of))
+            result = value_books(investors, lots, market, as_of, max_age_hours).summary
         else:
-            latest = R.latest_rates(previous.unionByName(report.inserted), as_of)
-        market = market_from_latest(latest)
+            market = market_from_latest(R.latest_rates(previous.unionByName(report.inserted), as_of))
+            result = revalue_touched(investors, lots, market, previous, summary, as_of, max_age_hours)
         publish(market.latest, latest_uri, batch_id)
-        result = value_books(investors, lots, market, as_of, max_age_hours)
-        publish(result.summary, out_uri, batch_id)
+        publish(result, out_uri, batch_id)
 
     return _start(quote_stream(spark, landing_uri, max_files_per_trigger), handle, checkpoint, available_now, interval)
