@@ -14,10 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.functions.timeutil import wall_time
 from fxledger.operators import quotes as Q
 from fxledger.sources.raw_files import read_raw_quotes
-from fxledger.sources.store import TableStore
+from fxledger.sources.store import TableStore, month_of
 
 RATES = "spot_rates"
 REJECTS = "quote_rejects"
@@ -30,45 +29,41 @@ class LoadReport:
     count: int
 
 
-def new_quote_batch(typed: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(batch of new quotes, rejected raw rows)`` for typed raw quotes.
-
-    The stored side of the novelty check is limited to dates at or after the
-    oldest valid quote of the batch (one small aggregate finds it); Parquet
-    row-group statistics then skip the older history instead of shuffling
-    it.
-    """
-    rejected = Q.rejected_quotes(typed).select(
+def rejected_rows(typed: DataFrame) -> DataFrame:
+    """The raw rows that a load refuses, as text, with the first rule they break."""
+    return Q.rejected_quotes(typed).select(
         "file_name",
         "symbol",
         F.col("raw_date").alias("date"),
         F.col("raw_rate").alias("rate"),
         "reject_reason",
     )
-    valid = Q.valid_quotes(typed)
-    batch = Q.dedupe_quotes(valid)
-    oldest = valid.agg(F.min("date")).first()[0]
-    if oldest is None:
-        return batch, rejected
-    recent = stored.where(F.col("date") >= wall_time(oldest))
-    return Q.new_quotes(batch, recent), rejected
+
+
+def new_quote_batch(typed: DataFrame, store: TableStore, load_id: str) -> DataFrame:
+    """The quotes of a load that the history, as it was before the load, does not hold.
+
+    Only the months of the load's own quotes are read, so one quote from years
+    ago opens one old month, not all that came after it.
+    """
+    batch = Q.dedupe_quotes(Q.valid_quotes(typed))
+    months = [r[0] for r in Q.valid_quotes(typed).select(month_of(F.col("date"))).distinct().collect()]
+    return Q.new_quotes(batch, store.read(RATES, without_load=load_id, months=sorted(months)))
 
 
 def load_quotes(raw: DataFrame, store: TableStore, load_id: str) -> LoadReport:
     """Load raw quote text into ``store`` as load ``load_id``; return what was inserted.
 
     The raw rows are parsed once and kept (memory, spilling to disk) for the
-    three uses of the load: the oldest-quote bound, the quarantine and the
-    new quotes.  Rejected rows are quarantined with their reason.  The
+    three uses of the load: its months, the quarantine and the new quotes.  Rejected rows are quarantined with their reason.  The
     novelty check reads every load but this one, so the write may replace
     this load's partition while reading the others.  The inserted rows are
     read back from the store, so the count is of the rows actually written.
     """
     typed = Q.typed_quotes(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch, rejected = new_quote_batch(typed, _stored_without(store, load_id))
-        store.write_load(rejected, REJECTS, load_id)
-        count = append_rates(batch, store, load_id)
+        store.write_load(rejected_rows(typed), REJECTS, load_id)
+        count = append_rates(new_quote_batch(typed, store, load_id), store, load_id)
     finally:
         typed.unpersist()
     return LoadReport(store.load(RATES, load_id), store.load(REJECTS, load_id), count)
@@ -84,6 +79,16 @@ def append_rates(new: DataFrame, store: TableStore, load_id: str) -> int:
     return store.load(RATES, load_id).count()
 
 
+def merge_loads(store: TableStore) -> None:
+    """Merge the small files that many loads leave in the rate history.
+
+    Afterwards each month has as few files as its size allows. All rows stay as
+    they are, and readers find either the old files or the new ones. The old files
+    are left for readers that have begun with them.
+    """
+    store.rewrite({RATES: store.read(RATES)})
+
+
 def _stored_without(store: TableStore, load_id: str) -> DataFrame:
     """The stored rate table as it was before load ``load_id``."""
     return store.read(RATES, without_load=load_id)

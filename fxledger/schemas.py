@@ -147,6 +147,9 @@ TABLES: dict[str, StructType] = {
 # Tables that only loads write; an earlier snapshot of the data has none.
 WRITTEN_TABLES = ["quote_rejects", "position_rejects"]
 
+# Tables that are stored by month, with the time column that decides the month.
+MONTHLY_TABLES = {"spot_rates": "date"}
+
 # Tables a database-to-files export copies.
 STORED_TABLES = [
     "investor",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -13,6 +14,7 @@ from fxledger.operators import quotes as Q
 from fxledger.plans import ingest
 from fxledger.sources import raw_files
 from fxledger.sources.store import TableStore
+from tests.conftest import table_dirs
 
 # Made-up landed records, clean and dirty.
 RAW = [
@@ -194,3 +196,28 @@ def test_numbers_are_read_as_the_text_written(spark):
         ],
         key=repr,
     )
+
+
+def test_history_is_stored_and_read_by_month(spark, tmp_path):
+    """Made-up quotes in two loads: a load reads its own months only, and merging leaves a file a month."""
+
+    def raw(*times: str):
+        return spark.createDataFrame(
+            [(f"f{i}", "EUR/USD", t, "1.5") for i, t in enumerate(times)],
+            "file_name string, symbol string, date string, rate string")
+
+    store = TableStore(spark, str(tmp_path), base=table_dirs()[0])
+    old = ["1999-12-31 23:59:59.999999", "2000-01-01 00:00:00", "9999-12-31 12:00:00"]
+    before = store.read("spot_rates").count()
+    for i in range(3):
+        assert ingest.load_quotes(raw(*old, f"2000-01-0{i + 2} 00:00:00"), store, f"load-{i}").count == (4 if i == 0 else 1)
+    december = store.read("spot_rates", months=["1999-12"])
+    assert [str(r.date) for r in december.collect()] == [old[0]]
+    plan = december._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 1999-12", plan)
+    rows = sorted(map(tuple, store.read("spot_rates").collect()), key=str)
+    ingest.merge_loads(store)
+    assert sorted(map(tuple, store.read("spot_rates").collect()), key=str) == rows and len(rows) == before + 6
+    files = store.appended("spot_rates").inputFiles()
+    assert len(files) == len({f.split("month=")[1][:7] for f in files})
+    assert ingest.load_quotes(raw(*old, "2000-02-01 00:00:00"), store, "later").count == 1
