@@ -33,3 +33,24 @@ def test_latest_rates_pushes_filters(spark):
 def test_recent_rates_limits_before_shuffle(spark):
     text = market.recent_rates(spark, table_dirs()[0])._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_lots_stored_together_join_without_a_shuffle(spark, tmp_path):
+    from fxledger.jobs.common import Tables
+    from fxledger.operators.valuation import fx_positions
+    from fxledger.sources.lots import store_lots_together
+
+    t = Tables(spark, table_dirs()[1])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.sql("CREATE DATABASE books LOCATION '" + str(tmp_path / "books") + "'")
+    # Tables this small would be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = store_lots_together(t.investor_position, t.fx_spot_position, str(tmp_path / "lots"), "books", buckets=8)
+        together, apart = fx_positions(*stored), fx_positions(t.investor_position, t.fx_spot_position)
+        assert "Exchange" in plan_text(apart) and "SortMergeJoin" in plan_text(together)
+        assert "Exchange" not in plan_text(together)
+        assert sorted(map(tuple, together.collect())) == sorted(map(tuple, apart.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sql("DROP DATABASE books CASCADE")
