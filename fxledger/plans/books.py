@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fxledger.operators import books as B
 from fxledger.operators.ordering import number_rows
+from fxledger.operators.valuation import fx_positions
 from fxledger.session import materialize
 from fxledger.sources.store import TableStore
 
@@ -173,3 +174,21 @@ def refresh_investor_lots(
         "removed_lots",
         F.coalesce("opened_lots", F.lit(0)).cast("long").alias("opened_lots"),
     )
+
+
+def rebuild_books(
+    allocations: DataFrame, store: TableStore, as_of: datetime | str, n: int = 3
+) -> tuple[DataFrame, DataFrame]:
+    """Refresh allocated investors' lots, then summarise all books as readers find them.
+
+    Returns the summary (see :func:`fxledger.operators.books.position_summary`) and a
+    report of every allocated investor: ``refreshed``, ``blocked`` by a valued lot, or
+    ``unknown``.
+    """
+    known = store.read("investor").select(F.col("id").alias("investor_id"))
+    unknown = allocations.where(F.col("investor_id").isNotNull()).select("investor_id").distinct().join(
+        known, "investor_id", "left_anti")
+    report = refresh_investor_lots(allocations, store, as_of, n).select("investor_id", "status").unionByName(
+        unknown.withColumn("status", F.lit("unknown")))
+    lots = fx_positions(store.read("investor_position"), store.read("fx_spot_position"))
+    return B.position_summary(lots), report

@@ -219,3 +219,16 @@ def test_refreshed_lots_take_no_id_of_an_orphan(spark):
     store.write_load(line, "position_valuation", "orphan")
     refresh_investor_lots(spark.read.parquet(f"{base}/allocations.parquet"), store, AS_OF)
     assert store.read("investor_position").where(f"id > {top}").agg(F.min("id")).first()[0] == top + 8
+
+
+def test_rebuilt_books_are_the_same_after_a_second_run(spark):
+    from fxledger.plans.books import rebuild_books
+
+    base = table_dirs()[1]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base=base)
+    # An investor made up for the test stands among the allocated ones.
+    allocations = store.read("allocations").unionByName(
+        spark.createDataFrame([(-1, "EUR/USD", None)], store.read("allocations").schema))
+    runs = [[sorted(map(tuple, df.collect()), key=str) for df in rebuild_books(allocations, store, AS_OF)] for _ in range(2)]
+    assert runs[0] == runs[1] and runs[0][0]
+    assert (-1, "unknown") in runs[0][1]
