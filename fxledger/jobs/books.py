@@ -8,6 +8,7 @@ from fxledger.jobs import defaults as D
 from fxledger.jobs.common import Tables
 from fxledger.operators import books as B
 from fxledger.operators import valuation as V
+from fxledger.operators.matching import match_lots
 
 
 def fx_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +61,8 @@ def entry_rates_against_market(spark: SparkSession, tables_dir: str) -> DataFram
     """Every lot's entry rate beside the market rate when it was opened, to find mistyped lots."""
     t = Tables(spark, tables_dir)
     return B.entry_rates_against_market(t.lots(), t.spot_rates)
+
+
+def realized_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bought and sold lots matched first in, first out: what was gained, and what is still open."""
+    return match_lots(Tables(spark, tables_dir).lots())

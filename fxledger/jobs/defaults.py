@@ -22,6 +22,8 @@ EOD_UNTIL = date(2024, 3, 29)
 # First and last of the weekday closes whose moves are replayed on today's books.
 REPLAY_SINCE = date(2024, 1, 4)
 REPLAY_UNTIL = date(2024, 3, 28)
+# Start of the month before the valuation time in which outages are looked for.
+OUTAGES_SINCE = datetime(2024, 3, 1)
 # Number of newest quotes used by the recent-rates report and new lots.
 RECENT_QUOTES = 3
 # Size of the largest-books report.

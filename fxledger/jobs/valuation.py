@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fxledger.jobs import defaults as D
 from fxledger.jobs.common import Tables
+from fxledger.operators import outages
 from fxledger.operators import valuation as V
 from fxledger.plans import scenarios as PS
 from fxledger.plans import valuation as PV
@@ -174,3 +175,11 @@ def value_at_risk(
     """What each book would lose on the worst of sixty past days, and on the third worst."""
     t = Tables(spark, tables_dir)
     return PS.value_at_risk(t.investor, t.lots(), t.spot_rates, as_of, PV.closing_times(since, until))
+
+
+def valuation_outages(
+    spark: SparkSession, tables_dir: str, since=D.OUTAGES_SINCE, until=D.VALUATION_TIME, max_age_hours=D.MAX_AGE_HOURS
+) -> DataFrame:
+    """When each book could not be valued during a month, and which market data began it."""
+    t = Tables(spark, tables_dir)
+    return outages.valuation_outages(t.investor, t.lots(), t.spot_rates, since, until, max_age_hours)

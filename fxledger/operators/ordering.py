@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from fxledger.session import materialize
 
 
+def in_ranges(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` in ranges of ``keys``, with each row's range in ``_part``; later ranges have higher numbers.
+
+    The rows are computed once: another pass would sample other range bounds,
+    and what was counted in the ranges would not fit these rows.
+    """
+    spark = df.sparkSession
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    n = partitions or (int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism)
+    return materialize(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
+
+
 def number_rows(
     df: DataFrame, order_by: str | list[str], name: str = "row_no", partitions: int | None = None
 ) -> DataFrame:
@@ -16,15 +28,10 @@ def number_rows(
     A global ``row_number()`` would pull every row into one task.  Instead the
     rows are range-partitioned on the key, numbered inside each partition, and
     shifted by the row counts of the partitions before them (one small row per
-    partition).  Ties in ``order_by`` are broken arbitrarily.  The partitioned
-    rows are computed once: another pass would sample other range bounds, and
-    its counts would not fit these rows.
+    partition).  Ties in ``order_by`` are broken arbitrarily.
     """
-    spark = df.sparkSession
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    n = partitions or (int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism)
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
-    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
+    ranged = in_ranges(df, keys, partitions)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*keys))
     )
