@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -52,10 +53,12 @@ def map_arrow(
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate tables: the session's checkpoint folder.
 
-    A cluster names one in ``spark.checkpoint.dir``. Where none is named (a
-    local run), a new temporary folder becomes the checkpoint folder.
+    A cluster must name one in ``spark.checkpoint.dir``. Where a local run names
+    none, a new temporary folder becomes the checkpoint folder.
     """
     if not checkpoint_dir(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     return checkpoint_dir(spark)
 
@@ -64,3 +67,14 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared folder, so that lost executors lose nothing."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to a table in the shared folder.
+
+    Unlike ``stored``, it suits rows with whole texts: a plan that needs a few
+    small columns reads only these.
+    """
+    path = f"{shared_folder(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.common import blank_split, computed, stored
+from fxledger.llm.common import blank_split, stored, written
 from fxledger.session import bounded_broadcast
 
 MIN_WORDS = 50
@@ -263,9 +263,13 @@ def rate(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with the columns they came with."""
+    """The documents that pass all rules, with the columns they came with.
+
+    Null and empty texts fail. Each text is counted once: the counts are written
+    beside the document, and the estimates read the counts alone.
+    """
     whole = docs.select(F.struct("*").alias("doc"))
-    counted = whole.select(
+    counted = written(whole.select(
         "doc", *[F.col(f"doc.{g}").alias(g) for g in GROUP],
-        *[c.alias(n) for n, c in text_counts(F.col("doc.text")).items()])
-    return judge(computed(counted), fit(stored(counted.drop("doc")))).where("kept").select("doc.*")
+        *[c.alias(n) for n, c in text_counts(F.col("doc.text")).items()]))
+    return judge(counted, fit(counted.drop("doc"))).where("kept").select("doc.*")

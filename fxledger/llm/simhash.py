@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.common import computed, map_arrow, stored
+from fxledger.llm.common import map_arrow, stored, written
 from fxledger.llm.components import connected_components
 
 SHINGLE = 4
@@ -113,8 +113,8 @@ def close(a: np.ndarray, b: np.ndarray, first: np.ndarray | int) -> np.ndarray:
     return result
 
 
-def _search(prints: np.ndarray, guest: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links that connect what a large cell holds, as a tree for each component.
+def _search(prints: np.ndarray, guest: np.ndarray, first: int) -> Iterator[tuple[int, int]]:
+    """Links that connect what a large cell of segment ``first`` holds, as a tree for each component.
 
     What has been reached is not compared again, so a dense group costs about
     its size, not its square.
@@ -128,7 +128,7 @@ def _search(prints: np.ndarray, guest: np.ndarray) -> Iterator[tuple[int, int]]:
         while reached:
             k = reached.pop()
             others = np.flatnonzero(left & ~guest if guest[k] else left)
-            near = others[np.bitwise_count(prints[others] ^ prints[k]) <= MAX_BITS]
+            near = others[close(prints[others], prints[k], first)]
             left[near] = False
             reached.extend(near.tolist())
             for other in near:
@@ -151,7 +151,7 @@ def link_cells(cell: np.ndarray, guest: np.ndarray, prints: np.ndarray) -> pa.Re
         b.append(prints[near + step])
     for k in np.flatnonzero((sizes > SMALL_CELL) & (residents > 0)):
         part = slice(starts[k], starts[k] + sizes[k])
-        found = np.array(list(_search(prints[part], guest[part])), np.int64).reshape(-1, 2)
+        found = np.array(list(_search(prints[part], guest[part], int(cell[starts[k]] >> 26))), np.int64).reshape(-1, 2)
         a.append(prints[part][found[:, 0]])
         b.append(prints[part][found[:, 1]])
     none = np.zeros(0, np.uint64)
@@ -218,9 +218,16 @@ def components(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with the columns it came with.
 
-    It is the one with the smallest ``doc_id``; of several rows with that id, any one.
+    It is the one with the smallest ``doc_id`` (rows without an id come last); of
+    several rows with that id, the one whose text has the smallest hash. Null and
+    empty texts are one group. Groups are decided on numbers alone; texts move
+    once, by the number of their row, so that copies do not meet in one task.
     """
-    whole = docs.select(F.struct("*").alias("doc"), fingerprint(F.col("text")).alias("print"))
-    groups = stored(near_duplicates(stored(whole.select("doc.doc_id", "print"))))
-    first = F.col("doc.doc_id").eqNullSafe(F.col("component_id"))
-    return computed(whole).join(groups, "print").where(first).dropDuplicates(["component"]).select("doc.*")
+    whole = written(docs.select(
+        F.monotonically_increasing_id().alias("row"), fingerprint(F.col("text")).alias("print"),
+        F.xxhash64("text").alias("hash"), F.struct("*").alias("doc")))
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "hash", "row")
+    firsts = whole.groupBy("print").agg(F.min(order).alias("first"))
+    groups = near_duplicates(whole.select("doc.doc_id", "print"))
+    kept = groups.join(firsts, "print").groupBy("component").agg(F.min("first").alias("first"))
+    return whole.join(stored(kept.select("first.row")), "row", "left_semi").select("doc.*")

@@ -121,7 +121,7 @@ def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> GBTClassificationModel
     share = min(1.0, rows / sum(found.values()))
     picked = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20))
     picked = stored(picked.select("features", (F.col("verdict") == BLOCK).cast("double").alias("label"))
-                    .coalesce(4))
+                    .repartition(4))
     return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(picked)
 
 
