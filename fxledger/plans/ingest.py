@@ -107,5 +107,5 @@ def ingest_new_files(spark: SparkSession, uri: str, store: TableStore, load_id:
     """
     marks = Q.high_water_marks(_stored_without(store, load_id)).where("last_processed is not null")
     oldest = marks.groupBy("symbol_key").agg(F.min("last_processed")).where("symbol_key is not null")
-    wanted = Q.is_unprocessed(F.col("_metadata.file_name"), dict(map(tuple, oldest.collect())))
-    return load_quotes(read_raw_quotes(spark, uri, wanted), store, load_id)
+    known = dict(map(tuple, oldest.collect()))
+    return load_quotes(read_raw_quotes(spark, uri, lambda name: Q.is_unprocessed(name, known)), store, load_id)

@@ -8,19 +8,28 @@ feed wrote, and nothing is cast before validation.  Paths are any Hadoop URI
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fxledger import schemas
 from fxledger.functions.parsing import QUOTE_TIME_TEXT
 
 JSON_FILES = "*.json"
+# Merged files: the field with a record's own file name, and the folders that hold
+# one feed key and day each, or all names of other forms.
+LANDED_FILE = "landed_file"
+MERGED = "merged"
+KEY_AND_DAY = r"^([A-Za-z0-9]+_[A-Za-z0-9]+_\d{8})\d{12}\.json\z"
+OTHER_NAMES = "other"
 
 
 def _reader(spark: SparkSession):
     # primitivesAsString keeps numbers as the text the feed wrote.
     return (
-        spark.read.schema(schemas.RAW_QUOTE)
+        spark.read.schema(StructType([*schemas.RAW_QUOTE, StructField(LANDED_FILE, StringType())]))
         .option("primitivesAsString", "true")
         .option("mode", "PERMISSIVE")
         .option("pathGlobFilter", JSON_FILES)
@@ -28,27 +37,52 @@ def _reader(spark: SparkSession):
     )
 
 
-def read_raw_quotes(spark: SparkSession, uri: str | list[str], wanted: Column | None = None) -> DataFrame:
+def read_raw_quotes(
+    spark: SparkSession, uri: str | list[str], wanted: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Every record of every ``*.json`` file under ``uri``, as text, with its file name.
 
     An empty folder gives no rows; a path that does not exist is an error.
-    ``wanted`` is a condition on ``_metadata.file_name``; files that fail it
-    are not opened.
+    ``wanted`` makes a condition of a file name. Files that fail it are not opened,
+    nor are merged files if the last name that they can hold fails it; so a name
+    that is wanted must not come before one of the same key and day that is not.
     """
     paths = [uri] if isinstance(uri, str) else list(uri)
     if not paths:
         return spark.createDataFrame([], _raw_schema())
     df = _reader(spark).json(paths)
+    source = F.col("_metadata.file_name")
+    group = F.regexp_extract("_metadata.file_path", f"/{MERGED}=([^/]*)/[^/]*$", 1)
     if wanted is not None:
-        df = df.where(wanted)
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"), "symbol", "date", "rate"
+        last = F.concat(group, F.lit("9" * 12 + ".json"))
+        df = df.where(wanted(F.when(group.isin("", OTHER_NAMES), source).otherwise(last)))
+    name = F.when(group == "", source).otherwise(F.col(LANDED_FILE))
+    rows = df.select(name.alias("file_name"), "symbol", "date", "rate")
+    return rows if wanted is None else rows.where(wanted(F.col("file_name")))
+
+
+def merge_quote_files(raw: DataFrame, uri: str) -> None:
+    """Append landed records ``(file_name, symbol, date, rate)`` to ``uri`` in few files.
+
+    The records of a feed key and day are kept together, so an incremental load
+    opens only the days it needs. Reading gives the same rows back; names that do not
+    end in ``.json`` are no quote files and are left out, as in any landing folder.
+    """
+    group = F.regexp_extract("file_name", KEY_AND_DAY, 1)
+    (
+        raw.where(F.col("file_name").endswith(JSON_FILES[1:]))
+        .select(
+            F.col("file_name").alias(LANDED_FILE), "symbol", "date", "rate",
+            F.when(group == "", OTHER_NAMES).otherwise(group).alias(MERGED),
+        )
+        .hint("rebalance", MERGED)
+        .write.mode("append")
+        .partitionBy(MERGED)
+        .json(uri)
     )
 
 
 def _raw_schema():
-    from pyspark.sql.types import StructType
-
     return StructType(schemas.RAW_QUOTES.fields[0:4])
 
 

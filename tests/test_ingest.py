@@ -221,3 +221,25 @@ def test_history_is_stored_and_read_by_month(spark, tmp_path):
     files = store.appended("spot_rates").inputFiles()
     assert len(files) == len({f.split("month=")[1][:7] for f in files})
     assert ingest.load_quotes(raw(*old, "2000-02-01 00:00:00"), store, "later").count == 1
+
+
+def test_merged_files_read_like_the_landed_ones(spark, tmp_path):
+    """A few files hold the records of many, names and skipping included."""
+    names = [f"EUR_USD_202401{day:02d}{hour:02d}0000000000.json" for day in range(1, 6) for hour in range(24)]
+    # Made-up records; one name is not the feed's, and one is no quote file.
+    rows = [(n, "EUR/USD", f"2024-01-{n[14:16]} {n[16:18]}:00:00", "1.1") for n in [*names, names[0], "manual.json"]]
+    rows.append(("EUR_USD_20240106000000000000.json", None, None, None))
+    raw = spark.createDataFrame([*rows, ("notes.txt", "EUR/USD", None, "1")], "file_name string, symbol string, date string, rate string")
+    folder = str(tmp_path / "landing")
+    raw_files.merge_quote_files(raw, folder)
+    found = raw_files.read_raw_quotes(spark, folder)
+    assert sorted(map(str, found.collect())) == sorted(map(str, raw.where("file_name != 'notes.txt'").collect()))
+    assert len(found.inputFiles()) < 20
+
+    mark = {"EUR_USD": "20240104120000000"}
+    for path in (tmp_path / "landing").glob("merged=EUR_USD_2024010[1-3]/*.json"):
+        # Not JSON any more: a reader that opens it finds a record without a name.
+        path.write_text("made up for the test\n" * 5)
+        (path.parent / f".{path.name}.crc").unlink(missing_ok=True)
+    new = raw_files.read_raw_quotes(spark, folder, lambda name: Q.is_unprocessed(name, mark))
+    assert sorted(r.file_name for r in new.collect()) == [*names[84:], "EUR_USD_20240106000000000000.json", "manual.json"]
