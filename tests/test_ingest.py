@@ -243,3 +243,18 @@ def test_merged_files_read_like_the_landed_ones(spark, tmp_path):
         (path.parent / f".{path.name}.crc").unlink(missing_ok=True)
     new = raw_files.read_raw_quotes(spark, folder, lambda name: Q.is_unprocessed(name, mark))
     assert sorted(r.file_name for r in new.collect()) == [*names[84:], "EUR_USD_20240106000000000000.json", "manual.json"]
+
+
+def _merged_landing(spark, folder) -> str:
+    raw_files.merge_quote_files(raw_df(spark), str(folder))
+    return str(folder)
+
+
+def test_ingest_of_merged_files(spark, tmp_path):
+    """Merged files load like the table of the same records, rejects and their names included."""
+    landing, table = _store(spark), _store(spark)
+    got = ingest.ingest_quotes(spark, _merged_landing(spark, tmp_path / "landing"), landing, "one")
+    want = ingest.load_quotes(raw_df(spark), table, "one")
+    assert got.count == want.count > 0
+    assert sorted(map(str, got.inserted.collect())) == sorted(map(str, want.inserted.collect()))
+    assert sorted(map(str, got.rejected.collect())) == sorted(map(str, want.rejected.collect()))
