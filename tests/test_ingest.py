@@ -258,3 +258,17 @@ def test_ingest_of_merged_files(spark, tmp_path):
     assert got.count == want.count > 0
     assert sorted(map(str, got.inserted.collect())) == sorted(map(str, want.inserted.collect()))
     assert sorted(map(str, got.rejected.collect())) == sorted(map(str, want.rejected.collect()))
+
+
+def test_incremental_load_of_merged_files(spark, tmp_path):
+    """Records whose own file names lie before the mark are skipped within a merged file too."""
+    rows = [  # Made-up records: the mark of EUR/USD is 2024-01-10 10:00:00.123.
+        ("EUR_USD_20240110100000123000.json", "EUR/USD", "2024-01-10 11:00:00", "1.3"),
+        ("EUR_USD_20240110095959000000.json", "EUR/USD", "2024-01-10 11:30:00", "1.3"),
+        ("EUR_USD_20240109095959000000.json", "EUR/USD", "2024-01-10 11:45:00", "1.3"),
+        ("manual.json", "EUR/USD", "2024-01-01 00:00:00", "1.0"),
+    ]
+    raw_files.merge_quote_files(
+        spark.createDataFrame(rows, "file_name string, symbol string, date string, rate string"), str(tmp_path))
+    report = ingest.ingest_new_files(spark, str(tmp_path), _store(spark), "inc")
+    assert {str(r.date) for r in report.inserted.collect()} == {"2024-01-10 11:00:00", "2024-01-01 00:00:00"}
