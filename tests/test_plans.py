@@ -54,3 +54,12 @@ def test_lots_stored_together_join_without_a_shuffle(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         spark.sql("DROP DATABASE books CASCADE")
+
+
+def test_many_valuations_get_more_tasks(spark):
+    from fxledger.plans.valuation import LOTS_PER_TASK, spread
+
+    lots = spark.range(100)
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread(lots, "id", lots=100).rdd.getNumPartitions() == default
+    assert spread(lots, "id", lots=LOTS_PER_TASK * 50).rdd.getNumPartitions() == 50
