@@ -10,20 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fxledger import schemas
 from fxledger.functions.parsing import QUOTE_TIME_TEXT
+from fxledger.session import bounded_broadcast, materialize
 
 JSON_FILES = "*.json"
 # Merged files: the field with a record's own file name, and the folders that hold
-# one feed key and day each, or all names of other forms.
+# consecutive days of one feed key, named by the last, or all names of other forms.
 LANDED_FILE = "landed_file"
 MERGED = "merged"
 KEY_AND_DAY = r"^([A-Za-z0-9]+_[A-Za-z0-9]+_\d{8})\d{12}\.json\z"
 OTHER_NAMES = "other"
+# A folder of merged files takes no further day once it has so many records.
+ROWS_PER_FOLDER = 250_000
 
 
 def _reader(spark: SparkSession):
@@ -45,7 +48,7 @@ def read_raw_quotes(
     An empty folder gives no rows; a path that does not exist is an error.
     ``wanted`` makes a condition of a file name. Files that fail it are not opened,
     nor are merged files if the last name that they can hold fails it; so a name
-    that is wanted must not come before one of the same key and day that is not.
+    that is wanted must not come before one of the same key that is not.
     """
     paths = [uri] if isinstance(uri, str) else list(uri)
     if not paths:
@@ -61,20 +64,22 @@ def read_raw_quotes(
     return rows if wanted is None else rows.where(wanted(F.col("file_name")))
 
 
-def merge_quote_files(raw: DataFrame, uri: str) -> None:
+def merge_quote_files(raw: DataFrame, uri: str, rows_per_folder: int = ROWS_PER_FOLDER) -> None:
     """Append landed records ``(file_name, symbol, date, rate)`` to ``uri`` in few files.
 
-    The records of a feed key and day are kept together, so an incremental load
-    opens only the days it needs. Reading gives the same rows back; names that do not
-    end in ``.json`` are no quote files and are left out, as in any landing folder.
+    A folder holds whole days of one feed key, as many as make ``rows_per_folder``
+    records, so an incremental load opens no folder that ends before the day it needs,
+    and the number of folders grows with the records, not with keys times days. Reading
+    gives the same rows back; names that do not end in ``.json`` are no quote files and
+    are left out, as in any landing folder.
     """
-    group = F.regexp_extract("file_name", KEY_AND_DAY, 1)
+    rows = raw.where(F.col("file_name").endswith(JSON_FILES[1:])).select(
+        F.col("file_name").alias(LANDED_FILE), "symbol", "date", "rate",
+        F.regexp_extract("file_name", KEY_AND_DAY, 1).alias("day"),
+    )
     (
-        raw.where(F.col("file_name").endswith(JSON_FILES[1:]))
-        .select(
-            F.col("file_name").alias(LANDED_FILE), "symbol", "date", "rate",
-            F.when(group == "", OTHER_NAMES).otherwise(group).alias(MERGED),
-        )
+        rows.join(bounded_broadcast(materialize(_merged_folders(rows, rows_per_folder))), "day")
+        .drop("day")
         .hint("rebalance", MERGED)
         .write.mode("append")
         .partitionBy(MERGED)
@@ -82,6 +87,18 @@ def merge_quote_files(raw: DataFrame, uri: str) -> None:
     )
 
 
+def _merged_folders(rows: DataFrame, rows_per_folder: int) -> DataFrame:
+    """The folder of each feed key and day (``KEY_yyyyMMdd``, empty for other names) in ``rows``."""
+    key = F.regexp_extract("day", r"^(.*)_\d{8}$", 1)
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.groupBy("day").agg(F.count(F.lit(1)).alias("n")).withColumn("key", key)
+        .withColumn("number", F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / rows_per_folder))
+        .withColumn("last", F.max("day").over(Window.partitionBy("key", "number")))
+        .select("day", F.when(F.col("day") == "", OTHER_NAMES).otherwise(F.col("last")).alias(MERGED))
+    )
+
+
 def _raw_schema():
     return StructType(schemas.RAW_QUOTES.fields[0:4])
 

@@ -231,13 +231,15 @@ def test_merged_files_read_like_the_landed_ones(spark, tmp_path):
     rows.append(("EUR_USD_20240106000000000000.json", None, None, None))
     raw = spark.createDataFrame([*rows, ("notes.txt", "EUR/USD", None, "1")], "file_name string, symbol string, date string, rate string")
     folder = str(tmp_path / "landing")
-    raw_files.merge_quote_files(raw, folder)
+    raw_files.merge_quote_files(raw, folder, rows_per_folder=24)
     found = raw_files.read_raw_quotes(spark, folder)
     assert sorted(map(str, found.collect())) == sorted(map(str, raw.where("file_name != 'notes.txt'").collect()))
     assert len(found.inputFiles()) < 20
 
     mark = {"EUR_USD": "20240104120000000"}
-    for path in (tmp_path / "landing").glob("merged=EUR_USD_2024010[1-3]/*.json"):
+    skipped = list((tmp_path / "landing").glob("merged=EUR_USD_2024010[1-3]/*.json"))
+    assert len(skipped) >= 3
+    for path in skipped:
         # Not JSON any more: a reader that opens it finds a record without a name.
         path.write_text("made up for the test\n" * 5)
         (path.parent / f".{path.name}.crc").unlink(missing_ok=True)
@@ -245,6 +247,21 @@ def test_merged_files_read_like_the_landed_ones(spark, tmp_path):
     assert sorted(r.file_name for r in new.collect()) == [*names[84:], "EUR_USD_20240106000000000000.json", "manual.json"]
 
 
+def test_merged_files_do_not_grow_with_the_days(spark, tmp_path):
+    """Days with few records share a folder, which is read if any of them is wanted."""
+    # Made-up records: two a day for each of two keys.
+    names = [f"{key}_202401{day:02d}{hour}0000000000.json" for key in ("EUR_USD", "USD_JPY") for day in range(1, 31) for hour in (10, 20)]
+    raw = spark.createDataFrame([(n, "X", "d", "1") for n in names], "file_name string, symbol string, date string, rate string")
+    raw_files.merge_quote_files(raw, str(tmp_path / "one"))
+    assert sorted(p.name for p in (tmp_path / "one").glob("merged=*")) == ["merged=EUR_USD_20240130", "merged=USD_JPY_20240130"]
+
+    raw_files.merge_quote_files(raw, str(tmp_path / "more"), rows_per_folder=20)
+    assert sorted(p.name for p in (tmp_path / "more").glob("merged=EUR*")) == [f"merged=EUR_USD_202401{d}" for d in (10, 20, 30)]
+    marks = {"EUR_USD": "20240115120000000", "USD_JPY": "20240130200000000"}
+    found = raw_files.read_raw_quotes(spark, str(tmp_path / "more"), lambda name: Q.is_unprocessed(name, marks))
+    assert sorted(r.file_name for r in found.collect()) == [*names[29:60], names[-1]]
+
+
 def _merged_landing(spark, folder) -> str:
     raw_files.merge_quote_files(raw_df(spark), str(folder))
     return str(folder)
