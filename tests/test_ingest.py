@@ -289,3 +289,15 @@ def test_incremental_load_of_merged_files(spark, tmp_path):
         spark.createDataFrame(rows, "file_name string, symbol string, date string, rate string"), str(tmp_path))
     report = ingest.ingest_new_files(spark, str(tmp_path), _store(spark), "inc")
     assert {str(r.date) for r in report.inserted.collect()} == {"2024-01-10 11:00:00", "2024-01-01 00:00:00"}
+
+
+def test_incremental_load_opens_few_merged_files(spark, tmp_path):
+    """Quotes of many days lie in one merged folder, and only those from the mark on are loaded."""
+    # Made-up records, one a day: the mark of EUR/USD is 2024-01-10 10:00:00.123.
+    days = [f"{day:02d}" for day in range(1, 29)]
+    rows = [(f"EUR_USD_202401{d}120000000000.json", "EUR/USD", f"2024-01-{d} 12:00:00", "1.2") for d in days]
+    raw_files.merge_quote_files(
+        spark.createDataFrame(rows, "file_name string, symbol string, date string, rate string"), str(tmp_path))
+    assert len(list(tmp_path.glob("merged=*"))) == 1
+    report = ingest.ingest_new_files(spark, str(tmp_path), _store(spark), "inc")
+    assert sorted(str(r.date) for r in report.inserted.collect()) == [f"2024-01-{d} 12:00:00" for d in days[9:]]
