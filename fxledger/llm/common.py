@@ -73,8 +73,9 @@ def written(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to a table in the shared folder.
 
     Unlike ``stored``, it suits rows with whole texts: a plan that needs a few
-    small columns reads only these.
+    small columns reads only these. The table stays as long as the folder, so it is
+    compressed well.
     """
     path = f"{shared_folder(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
