@@ -131,12 +131,15 @@ def unprocessed_files(files: DataFrame, marks: DataFrame) -> DataFrame:
 def is_unprocessed(file_name: Column, marks: dict[str, str]) -> Column:
     """The condition of :func:`unprocessed_files` for marks that are known beforehand.
 
-    ``marks`` maps file-name keys to 17-digit stamps.
+    ``marks`` maps file-name keys to 17-digit stamps. The name is used only twice, as
+    Spark repeats its expression each time, and the JVM does not compile long methods.
     """
-    key, stamp = feed_file_parts(file_name)
-    pairs = [F.lit(x) for pair in marks.items() for x in pair]
-    mark = F.element_at(F.create_map(*pairs), key) if pairs else F.lit(None).cast("string")
-    return key.isNull() | mark.isNull() | (stamp >= mark)
+    pairs = [F.lit(x) for key, mark in marks.items() if key for x in (key, mark)]
+    if not pairs:
+        return F.lit(True)
+    # Names of other forms have the key '', which has no mark.
+    mark = F.element_at(F.create_map(*pairs), F.regexp_extract(file_name, FEED_FILE_PATTERN, 1))
+    return F.coalesce(F.substring(file_name, -25, 17) >= mark, F.lit(True))
 
 
 def file_name_mismatches(raw: DataFrame) -> DataFrame:

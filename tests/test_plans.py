@@ -3,6 +3,8 @@ in valuation, and filters and column pruning reach the Parquet scans."""
 
 from __future__ import annotations
 
+import re
+
 from fxledger.jobs import market, valuation
 from tests.conftest import table_dirs
 
@@ -63,3 +65,19 @@ def test_many_valuations_get_more_tasks(spark):
     default = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spread(lots, "id", lots=100).rdd.getNumPartitions() == default
     assert spread(lots, "id", lots=LOTS_PER_TASK * 50).rdd.getNumPartitions() == 50
+
+
+def test_incremental_load_is_compiled(spark, tmp_path, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times longer."""
+    from fxledger.operators import quotes as Q
+    from fxledger.sources import raw_files
+
+    landed = spark.createDataFrame(
+        [("EUR_USD_20240105000000000000.json", "EUR/USD", "2024-01-05 00:00:00", "1.1")],
+        "file_name string, symbol string, date string, rate string")
+    raw_files.merge_quote_files(landed, str(tmp_path / "landing"))
+    marks = {"EUR_USD": "20240104000000000", "USD_JPY": "20240104000000000"}
+    rows = raw_files.read_raw_quotes(spark, str(tmp_path / "landing"), lambda name: Q.is_unprocessed(name, marks))
+    Q.typed_quotes(rows).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
