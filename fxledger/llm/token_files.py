@@ -151,15 +151,24 @@ class PieceMemo:
         """All ids of each text in order; none for null. New pieces are encoded in one call."""
         cut = [SAFE_PIECE.findall(text or "") for text in texts]
         known = self._known
-        new = list(set().union(*cut).difference(known))
-        known.update(zip(new, self._encode(new), strict=True))
-        encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
-        for piece in new:
-            if len(piece) > MEMO_PIECE_CHARS:
-                del known[piece]
+        found = [list(map(known.get, pieces)) for pieces in cut]
+        gaps = [(ids, at, pieces[at]) for pieces, ids in zip(cut, found, strict=True) for at in _gaps(ids)]
+        new = list({piece for _, _, piece in gaps})
+        encoded = dict(zip(new, self._encode(new), strict=True))
+        for ids, at, piece in gaps:
+            ids[at] = encoded[piece]
+        known.update((piece, ids) for piece, ids in encoded.items() if len(piece) <= MEMO_PIECE_CHARS)
         if len(known) >= MEMO_PIECES:
             known.clear()
-        return encoded
+        return [b"".join(ids) for ids in found]
+
+
+def _gaps(found: list[bytes | None]) -> Iterator[int]:
+    """Where ``found`` holds None."""
+    at = -1
+    for _ in range(found.count(None)):
+        at = found.index(None, at + 1)
+        yield at
 
 
 def joined_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
