@@ -72,7 +72,8 @@ def rejected_quotes(normalized: DataFrame) -> DataFrame:
 
 def dedupe_quotes(valid: DataFrame) -> DataFrame:
     """One quote per ``(symbol, date)``: the greatest rate wins, so reruns agree."""
-    return valid.groupBy("symbol", "date").agg(F.max("rate").alias("rate"))
+    # The key is in the order in which new_quotes joins on it.
+    return valid.groupBy("date", "symbol").agg(F.max("rate").alias("rate")).select("symbol", "date", "rate")
 
 
 def new_quotes(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -81,8 +82,9 @@ def new_quotes(batch: DataFrame, stored: DataFrame) -> DataFrame:
     A stored key blocks the batch quote whatever the stored rate (even null),
     and a late quote with a new key is accepted however old it is.
     """
-    keys = stored.select("symbol", "date")
-    return batch.join(keys, ["symbol", "date"], "left_anti")
+    # The date comes first: quotes share few symbols, and sorting by those first is slow.
+    keys = stored.select("date", "symbol")
+    return batch.join(keys, ["date", "symbol"], "left_anti").select(*batch.columns)
 
 
 def high_water_marks(rates: DataFrame) -> DataFrame:

@@ -43,24 +43,35 @@ def rejected_rows(typed: DataFrame) -> DataFrame:
 def new_quote_batch(typed: DataFrame, store: TableStore, load_id: str) -> DataFrame:
     """The quotes of a load that the history, as it was before the load, does not hold.
 
-    Only the months of the load's own quotes are read, so one quote from years
-    ago opens one old month, not all that came after it.
+    The load is compared only with stored quotes of its own days, and only their months
+    are read, so neither one quote from years ago nor a long history makes it slow.
     """
-    batch = Q.dedupe_quotes(Q.valid_quotes(typed))
-    months = [r[0] for r in Q.valid_quotes(typed).select(month_of(F.col("date"))).distinct().collect()]
-    return Q.new_quotes(batch, store.read(RATES, without_load=load_id, months=sorted(months)))
+    valid = Q.valid_quotes(typed)
+    # Days as numbers, since Python has no date for the year 0.
+    days = valid.select(F.to_date("date").alias("day")).distinct().select(F.unix_date("day"), month_of(F.col("day"))).collect()
+    stored = store.read(RATES, without_load=load_id, months=sorted({month for _, month in days}))
+    same_days = stored.where(F.unix_date(F.to_date("date")).isin([day for day, _ in days]))
+    return Q.new_quotes(Q.dedupe_quotes(valid), same_days)
+
+
+def without_valid_text(typed: DataFrame) -> DataFrame:
+    """Typed quotes that keep their file name and original text only where they are refused."""
+    refused = F.col("reject_reason").isNotNull()
+    text = [F.when(refused, F.col(c)).alias(c) for c in ("file_name", "raw_date", "raw_rate")]
+    return typed.select("symbol", "date", "rate", "reject_reason", *text)
 
 
 def load_quotes(raw: DataFrame, store: TableStore, load_id: str) -> LoadReport:
     """Load raw quote text into ``store`` as load ``load_id``; return what was inserted.
 
     The raw rows are parsed once and kept (memory, spilling to disk) for the
-    three uses of the load: its months, the quarantine and the new quotes.  Rejected rows are quarantined with their reason.  The
+    three uses of the load: its days, the quarantine and the new quotes.  Only the
+    quarantine needs their text.  Rejected rows are quarantined with their reason.  The
     novelty check reads every load but this one, so the write may replace
     this load's partition while reading the others.  The inserted rows are
     read back from the store, so the count is of the rows actually written.
     """
-    typed = Q.typed_quotes(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = without_valid_text(Q.typed_quotes(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_load(rejected_rows(typed), REJECTS, load_id)
         count = append_rates(new_quote_batch(typed, store, load_id), store, load_id)

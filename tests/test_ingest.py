@@ -85,6 +85,30 @@ def test_load_is_idempotent(spark):
     assert empty.count == 0
 
 
+def test_load_is_compared_with_stored_quotes_of_its_days(spark, monkeypatch):
+    """Other days of the same month are left out, and the text of valid quotes is not kept."""
+    compared = []
+    real = Q.new_quotes
+
+    def new_quotes(batch, stored):
+        compared.extend(str(r.date) for r in stored.collect())
+        return real(batch, stored)
+
+    monkeypatch.setattr(Q, "new_quotes", new_quotes)
+    store = _store(spark)
+    # Made-up quotes: one is stored already, the others are new on a stored day and on a new one.
+    times = ["2024-01-10 10:00:00.123456", "2024-01-10 23:59:59.999999", "2024-01-11 00:00:00"]
+    rows = [("f", "EUR/USD", t, "1.5") for t in times]
+    raw = spark.createDataFrame(rows, "file_name string, symbol string, date string, rate string")
+    report = ingest.load_quotes(raw, store, "one")
+    assert {str(r.date) for r in report.inserted.collect()} == set(times[1:])
+    assert compared == times[:1]
+
+    kept = ingest.without_valid_text(Q.typed_quotes(raw_df(spark))).collect()
+    text = [(r.file_name, r.raw_date, r.raw_rate) for r in kept]
+    assert text == [(r[0], r[2], r[3]) if r[4] else (None, None, None) for r in RAW]
+
+
 def test_landed_files_round_trip(spark):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name, symbol, date, rate, _ in RAW:
